@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playcast.football import MIN_YARDS
 from playcast.functions.arrow import to_matrix
+from playcast.functions.numbers import each_entry
 
 MAX_BINS = 32
 
@@ -28,7 +29,7 @@ def find_cuts(matrix: DataFrame, width: int) -> list[np.ndarray]:
     plays are partitioned. At most ``width * MAX_BINS`` numbers reach the driver.
     """
     cells = (
-        matrix.selectExpr("posexplode(features) as (feature, value)")
+        matrix.select(each_entry("features", "feature", "value"))
         .groupBy("feature", F.expr(f"floor(value * {_CELLS_PER_UNIT} + {_GRID_SHIFT}D) as cell"))
         .count()
     )

@@ -80,7 +80,7 @@ def _runs(items: Sequence, length: int) -> list[Sequence]:
 def _children(nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.ndarray]) -> Iterator[OpenNode]:
     """The nodes below the splits of one pass, of which there is at most one per tree and open node."""
     parents = {(node.forest, tree, node.number): index for index, node in enumerate(nodes) for tree in node.trees}
-    splits = decided.where("feature is not null").select("forest", "tree", "node", "feature", "threshold", "right_plays")
+    splits = decided.select("forest", "tree", "node", "feature", "threshold", "right_plays").dropna()
     agreeing = defaultdict(list)
     for forest, tree, number, *split in sorted(splits.collect()):
         agreeing[(parents[forest, tree, number], *split)].append(tree)

@@ -26,8 +26,8 @@ class ForestSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if self.trees < 1 or self.min_leaf < 1:
-            raise ValueError("trees and min_leaf must be at least 1")
+        if self.trees < 1 or self.min_leaf < 1 or self.seed < 0:
+            raise ValueError("trees and min_leaf must be at least 1, and seed at least 0")
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}")
         if not 0 < self.feature_share <= 1:

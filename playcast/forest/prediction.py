@@ -1,6 +1,7 @@
 """Forecasting with saved forests. Trees are sent to the plays, so the plays are never shuffled."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 _NODE_BYTES = 32
 _ENTRY_BYTES = 9
 _DESCENTS_AT_ONCE = 1 << 13
+_LINKING_THREADS = 4
 _TREE_ID = "shiftleft(bigint(forest), 32) + tree"
 
 
@@ -58,10 +60,10 @@ class Forecaster:
         """One broadcast per forest, so that a task loads only the forests that its plays ask for."""
         bundle = self.nodes.where(f"{_TREE_ID} between {first_tree} and {last_tree}")
         table = bundle.drop("right_plays", "gain").toArrow()
-        return {
-            forest: self.nodes.sparkSession.sparkContext.broadcast(_link(table.filter(pc.equal(table["forest"], forest))))
-            for forest in sorted(pc.unique(table["forest"]).to_pylist())
-        }
+        numbers = sorted(pc.unique(table["forest"]).to_pylist())
+        with ThreadPoolExecutor(_LINKING_THREADS) as pool:
+            linked = pool.map(lambda number: _link(table.filter(pc.equal(table["forest"], number))), numbers)
+            return dict(zip(numbers, map(self.nodes.sparkSession.sparkContext.broadcast, linked)))
 
     def _add_leaves(
         self, plays: DataFrame, forests: dict[int, Broadcast], forest_column: str | None, dropped: tuple[str, ...]
@@ -95,8 +97,8 @@ def _link(nodes: pa.Table) -> dict[str, np.ndarray]:
         "depth": int(number.max()).bit_length() - 1,
         "feature": nodes["feature"].fill_null(0).to_numpy(),
         "threshold": nodes["threshold"].fill_null(np.inf).to_numpy(),
-        "left": address.searchsorted(np.where(entries > 0, address, address + number)),
-        "first_entry": np.concatenate([[0], np.cumsum(entries)]),
+        "left": address.searchsorted(np.where(entries > 0, address, address + number)).astype(np.int32),
+        "first_entry": np.concatenate([[0], np.cumsum(entries)]).astype(np.int32),
         "yard_bin": (pc.list_flatten(nodes["yards"]).to_numpy().astype(np.int16) - MIN_YARDS).astype(np.uint8),
         "chance": pc.list_flatten(nodes["counts"]).to_numpy() / nodes["plays"].to_numpy().repeat(entries),
     }

@@ -38,12 +38,14 @@ class CellLayout:
 
     def __init__(self, cuts: Sequence[np.ndarray]):
         bins = np.array([len(thresholds) + 1 for thresholds in cuts])
-        self.features = np.argsort(-bins, kind="stable")
-        self.places = np.argsort(self.features).astype(np.int32)
-        self.widths = (bins > np.arange(bins.max())[:, None]).sum(axis=1)
-        self.starts = (np.cumsum(self.widths) - self.widths).astype(np.int32)
-        self.slabs = list(zip(self.starts.tolist(), self.widths.tolist()))
-        self.size = int(self.widths.sum()) + 1
+        order = np.argsort(-bins, kind="stable")
+        exists = bins[order] > np.arange(bins.max())[:, None]
+        widths = exists.sum(axis=1)
+        self.size = int(widths.sum()) + 1
+        self.starts, self.places = np.cumsum(widths) - widths, np.argsort(order)
+        self.slabs = list(zip(self.starts.tolist(), widths.tolist()))
+        self.bin_at, self.feature_at = np.nonzero(exists)[0], order[np.nonzero(exists)[1]]
+        self.cells_of = np.where(exists.T[self.places], self.starts + self.places[:, None], 0)
 
 
 class Block:
@@ -66,6 +68,7 @@ class Block:
     def histograms(self, nodes: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
         """For each node's rows and each cell: the count and rank sum of the rows in that bin or a higher one."""
         words = np.zeros((len(nodes), self.layout.size), np.int64)
+        tallies = tallies.view(np.int64).ravel()
         per_row, step = self.cells.shape[1], 512
         for histogram, rows in zip(words, nodes):
             for start in range(0, len(rows), step):
@@ -83,8 +86,8 @@ class Splitter:
     def __init__(self, spec: ForestSpec, outcomes: np.ndarray, layout: CellLayout):
         self.settings, self.held_out, self.layout = spec.settings, spec.held_out, layout
         ranks = np.rint(_TOP_RANK * (np.cumsum(outcomes) - outcomes / 2) / outcomes.sum())
-        self.tallies = np.column_stack([np.ones_like(ranks), ranks]).astype(np.int32).view(np.int64).ravel()
-        width = len(layout.features)
+        self.tallies = np.column_stack([np.ones_like(ranks), ranks]).astype(np.int32)
+        width = len(layout.places)
         drawn = max(1, int(spec.settings.feature_share * width))
         remaining = np.arange(width, drawn - 1, -1)
         self._chance_within = 1 - np.cumprod(1 - drawn / remaining)
@@ -102,36 +105,31 @@ class Splitter:
         return self._chance_within.searchsorted((state >> 11) / 2**53, side="right")
 
     def _merits(self, histograms: np.ndarray) -> np.ndarray:
-        """Each cell's fall in squared error times the node's size; 0 where a child would be too small."""
-        right, ranks = histograms[..., 0].astype(float), histograms[..., 1].astype(float)
-        plays, all_ranks = right[:, -1:].copy(), ranks[:, -1:].copy()
-        sizes = plays - right
-        sizes *= right
-        ranks *= plays
-        ranks -= np.multiply(right, all_ranks, out=right)
-        ranks *= ranks
-        ranks *= sizes >= self.settings.min_leaf * (plays - self.settings.min_leaf)
-        return np.divide(ranks, np.maximum(sizes, 1, out=sizes), out=ranks)
+        """Each cell's fall in mean squared error; 0 where a child would be too small."""
+        right = np.ascontiguousarray(histograms[..., 0])
+        left = right[:, -1:] - right
+        sizes, excess = right.astype(np.float32), histograms[..., 1].astype(np.float32)
+        excess -= sizes * (excess[:, -1:] / sizes[:, -1:])
+        excess *= excess
+        excess *= np.minimum(left, right) >= self.settings.min_leaf
+        sizes *= left.astype(np.float32)
+        return np.divide(excess, np.maximum(sizes, 1, out=sizes), out=excess)
 
     def choose(self, histograms: np.ndarray, seats: Sequence[tuple[int, int, int]]) -> list[Split | None]:
         """For each ``(histogram index, tree, node)``, the best split among its random features, if any helps."""
         layout = self.layout
         which, trees, nodes = np.array(seats).T
-        merits = self._merits(histograms)
-        merits[:, : len(layout.features)] = 0
-        best = np.zeros((len(merits), len(layout.features)))
-        for start, width in layout.slabs[1:]:
-            np.maximum(best[:, :width], merits[:, start : start + width], out=best[:, :width])
-
         passed_over = self.passed_over(trees, nodes)
-        by_merit = np.empty((passed_over.max() + 1, len(best)), np.intp)
-        for winners in by_merit:
-            best[np.arange(len(best)), best.argmax(axis=1, out=winners)] = -1
-        places = by_merit[passed_over, which][:, None]
-
-        cells = np.where(places < layout.widths, layout.starts + places, 0)
-        first_right = merits[which[:, None], cells].argmax(axis=1)
-        cell = cells[np.arange(len(cells)), first_right]
-        gains = merits[which, cell] / histograms[which, -1, 0] / _TOP_RANK**2
-        found = (layout.features[places[:, 0]], first_right, histograms[which, cell, 0], gains)
+        merits = self._merits(histograms)
+        merits[:, : len(layout.places)] = 0
+        each = np.arange(len(merits))
+        cells, gains = [], []
+        for _ in range(passed_over.max() + 1):
+            best = merits.argmax(axis=1)
+            cells.append(best)
+            gains.append(merits[each, best])
+            merits[each[:, None], layout.cells_of[layout.feature_at[best]]] = 0
+        cell, gain = np.array(cells)[passed_over, which], np.array(gains, float)[passed_over, which]
+        gain *= histograms[which, -1, 0] / _TOP_RANK**2
+        found = (layout.feature_at[cell], layout.bin_at[cell], histograms[which, cell, 0], gain)
         return [Split(*split) if split[-1] > 0 else None for split in zip(*(part.tolist() for part in found))]

@@ -39,3 +39,12 @@ def unit_vector(index: Column, length: int, element_type: str) -> Column:
     zeros = f"array_repeat(0, {length})"
     track = F.expr(f"cast(concat({zeros}, array(1), {zeros}) as array<{element_type}>)")
     return F.slice(track, length + 1 - index, length)
+
+
+def each_entry(array: str, place: str, entry: str) -> Column:
+    """One row per entry of an array that is never empty, with its place from 0.
+
+    For a plain ``posexplode`` the optimizer adds a filter on the array's size, which computes the
+    array a second time. The outer form gets none.
+    """
+    return F.expr(f"posexplode_outer({array}) as ({place}, {entry})")

@@ -57,10 +57,13 @@ def first_keyword(text: Column, rules: Iterable[tuple[str, float]], default: flo
     return choice.otherwise(default)
 
 
+def text_sql(value: str) -> str:
+    """SQL for exactly this text, which may come from the data. A hex literal needs no escaping."""
+    return f"cast(X'{value.encode().hex()}' as string)"
+
+
 def _text_array_sql(values: Iterable[str]) -> str:
-    """Values may come from the data. As hex literals they need no escaping, whatever they hold."""
-    literals = ", ".join(f"X'{value.encode().hex()}'" for value in values)
-    return f"cast(array({literals}) as array<string>)"
+    return f"cast(array({', '.join(map(text_sql, values))}) as array<string>)"
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -33,7 +33,8 @@ def mean_pmf(forecasts: DataFrame) -> DataFrame:
 def _line_up(forecasts: DataFrame, truths: DataFrame, models: Sequence[str]) -> DataFrame:
     """Per play with a truth: its ``yards`` and its usable ``forecasts``, each with its model's ``place`` from 0."""
     placed = forecast_ops.usable(forecasts).withColumn("place", place_in("model_name", models) - 1)
-    lined_up = placed.where("place >= 0").groupBy("play_id").agg(F.expr("collect_list(struct(place, pmf)) as forecasts"))
+    together = F.expr("collect_list(struct(place, pmf)) as forecasts")
+    lined_up = placed.where("place >= 0").groupBy("play_id").agg(together)
     return lined_up.join(truths, "play_id").select("yards", "forecasts")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playcast.football import FIELD_LENGTH, FIELD_WIDTH, FORMATIONS
 from playcast.functions import field, labels
 from playcast.functions.numbers import finite, flag
+from playcast.operators.grouping import spread
 from playcast.operators.lookups import Lookup, Lookups
-from playcast.operators.sides import CARRIES_BALL, with_sides
+from playcast.operators.sides import CARRIES_BALL, rusher_teams, with_sides
 from playcast.sources import schemas
 
 TEAM_COLUMNS = ("possession_team", "home_team", "visitor_team")
@@ -142,10 +143,10 @@ def on_field(rows: DataFrame, team_codes: Lookup) -> DataFrame:
 
 
 def clean_players(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFrame:
-    """Every cleaning step, on the snapshots that have exactly one rusher row.
+    """Every cleaning step, on the snapshots of a stored table that have exactly one rusher row.
 
     Rusher rows are counted before impossible outcomes are dropped, and the join comes first so that
     a shuffle, if there is one, does not carry the derived columns.
     """
-    placed = on_field(with_sides(rows, keys), lookups.team_codes)
+    placed = on_field(with_sides(spread(rows), keys, rusher_teams(rows, keys)), lookups.team_codes)
     return with_formation_flags(with_build(with_conditions(placed, lookups.surfaces)))

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcast.functions.numbers import double_sql, unit_vector
-from playcast.functions.text import place_in
+from playcast.functions.numbers import double_sql, each_entry, unit_vector
+from playcast.functions.text import place_in, text_sql
 from playcast.sources.folders import materialize
 from playcast.sources.small import collect_at_most, small_table
 
@@ -43,7 +43,7 @@ def vector_moments(rows: DataFrame) -> DataFrame:
     """The ``mean`` and population ``std`` at each ``feature_index`` of ``features``, both exact for a constant."""
     constant = f"max(value) - min(value) < {SAME_VALUE}"
     return (
-        rows.selectExpr("posexplode(features) as (feature_index, value)")
+        rows.select(each_entry("features", "feature_index", "value"))
         .groupBy("feature_index")
         .agg(
             F.expr(f"if({constant}, min(value), avg(value)) as mean"),
@@ -61,6 +61,14 @@ class Feature(NamedTuple):
     mean: float | None = None
     std: float | None = None
 
+    def sql(self) -> str:
+        """The feature's entry in the vector. A constant feature is centred but not divided."""
+        if self.value is None:
+            entry = f"coalesce(double({self.column}), 0D)"
+        else:
+            entry = f"if({self.column} = {text_sql(self.value)}, 1D, 0D)"
+        return entry if self.mean is None else f"({entry} - {double_sql(self.mean)}) / {double_sql(self.std or 1)}"
+
 
 class Encoder:
     """The fitted layout of the feature vector. It encodes any table the same way and learns nothing from it."""
@@ -97,14 +105,6 @@ class Encoder:
 
     def encode(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The kept columns and ``features``. A null or absent number counts as 0, an unseen value sets nothing."""
-        vocabularies, entries = {}, []
-        for _, column, value, mean, std in self.features:
-            if value is None:
-                entry = f"coalesce(double({column}), 0D)"
-            else:
-                vocabularies.setdefault(column, []).append(value)
-                entry = f"if(_{column}_place = {len(vocabularies[column])}, 1D, 0D)"
-            entries.append(entry if mean is None else f"({entry} - {double_sql(mean)}) / {double_sql(std or 1)}")
         sources = {feature.column: "double" if feature.value is None else "string" for feature in self.features}
-        places = {f"_{column}_place": place_in(column, values) for column, values in vocabularies.items()}
-        return conform(rows, sources, keep).withColumns(places).selectExpr(*keep, f"array({', '.join(entries)}) as features")
+        entries = ", ".join(feature.sql() for feature in self.features)
+        return conform(rows, sources, keep).selectExpr(*keep, f"array({entries}) as features")

@@ -1,11 +1,26 @@
-"""Joins and reductions that hold up when one key owns a large share of the rows."""
+"""Spreading work evenly: joins and reductions that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from playcast.session import tune
+
+_ROWS_KEPT_TOGETHER = 2048
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out over all cores before costly row work, if it would leave most of them idle.
+
+    A scan of any real size has enough partitions and is returned as it is. Rows move in runs by their
+    place in the file, which is the same on a retry and does not depend on any key.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    run = f"int(pmod(monotonically_increasing_id() div {_ROWS_KEPT_TOGETHER}, {cores})) as _run"
+    return scan.selectExpr("*", run).repartitionById(cores, "_run").drop("_run")
 
 
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -23,12 +38,9 @@ def join_skewed(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     """Join detail rows to a table that grows with them, splitting hot keys over many tasks.
 
     There is no hint: Spark broadcasts the summary only while it is under the session's size limit.
-    Beyond it Spark is allowed, unless the session says otherwise, to split a hot partition even when
-    a later aggregate then needs a shuffle of its own.
+    Beyond it both sides are shuffled and adaptive execution, as ``tune`` sets it up, cuts up hot partitions.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_FORCE_SKEW_SPLIT, None) is None:
-        settings.set(_FORCE_SKEW_SPLIT, "true")
+    tune(rows.sparkSession)
     return rows.join(summary, list(keys), how)
 
 

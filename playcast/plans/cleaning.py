@@ -131,7 +131,8 @@ def body_mass_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the at most seventeen wind bearings by their number of rows. Each spelling is cleaned only once."""
     spellings = Inputs(spark, data_dir).tracking.groupBy("wind_direction").count()
-    bearings = cleaning.with_wind_direction(spellings).groupBy("wind_direction_clean").agg(F.sum("count").alias("n_rows"))
+    encoded = cleaning.with_wind_direction(spellings)
+    bearings = encoded.groupBy("wind_direction_clean").agg(F.sum("count").alias("n_rows"))
     return bearings.selectExpr("row_number() over (order by n_rows desc, wind_direction_clean) as frequency_rank", "*")
 
 

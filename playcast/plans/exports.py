@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.jobs import ingest, scoring
+from playcast.operators.grouping import spread
 from playcast.plans.common import empty_if_too_few_plays
 from playcast.sources import exports
 from playcast.sources.folders import new_folder, scratch_folder
@@ -28,14 +29,14 @@ def forecast_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export's lines by what loading does with them, so that none goes missing unnoticed."""
-    return exports.account_for_lines(Inputs(spark, data_dir).export_lines)
+    return exports.account_for_lines(spread(Inputs(spark, data_dir).export_lines))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export lines that loading would quarantine, with the reason, for repair at the source."""
-    return exports.rejected_lines(Inputs(spark, data_dir).export_lines)
+    return exports.rejected_lines(spread(Inputs(spark, data_dir).export_lines))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the narrowest type of each export column, with the counts of the values that force it."""
-    return exports.infer_types(Inputs(spark, data_dir).export_lines)
+    return exports.infer_types(spread(Inputs(spark, data_dir).export_lines))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.distributions import cumulative
+from playcast.functions.numbers import each_entry
 from playcast.functions.text import text_array
 from playcast.operators import blending, forecasts
 from playcast.operators.grouping import join_skewed
@@ -69,9 +70,9 @@ def write_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each play's average forecast as a CSV line, and return the files' cells one per row."""
     path = new_folder(spark, "published")
     forecast_files.write_forecast_files(ensemble_mean(spark, data_dir).withColumn("cdf", cumulative("pmf")), path)
-    cells = forecast_files.read_forecast_files(spark, path).selectExpr("play_id", "posexplode(cdf) as (place, probability)")
+    cells = forecast_files.read_forecast_files(spark, path).select("play_id", each_entry("cdf", "place", "chance"))
     name = F.get(text_array(forecast_files.YARD_COLUMNS), "place").alias("column_name")
-    return cells.select("play_id", name, "probability")
+    return cells.select("play_id", name, F.col("chance").alias("probability"))
 
 
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

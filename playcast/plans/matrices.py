@@ -23,7 +23,8 @@ def _encoded_feed(inputs: Inputs) -> tuple[encoding.Encoder, DataFrame]:
     """Fit and save the cleaning and encoding state on the history, load it, and encode the feed with it."""
     spark, folder = inputs.spark, new_folder(inputs.spark, "encoding")
     with scratch_folder(spark, "plays") as scratch:
-        matrix.fit_encoder(training_plays(inputs.tracking, lookups_of(inputs).save(folder), scratch)).save(spark, folder)
+        plays = training_plays(inputs.tracking, lookups_of(inputs).save(folder), scratch)
+        matrix.fit_encoder(plays).save(spark, folder)
     saved = Model(spark, folder)
     return saved.encoder, saved.encoder.encode(spread_arrays(saved.plays(inputs.feed)), DELIVERY_KEY)
 
@@ -34,7 +35,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = {"offense_formation": "formation_vector", "player_position": "position_vector"}
     vocabularies = encoding.learn_vocabularies(inputs.tracking, list(vectors))
     encoding.Encoder.of([], vocabularies).save(spark, new_folder(spark, "vocabularies"))
-    indicators = (encoding.indicator_vector(column, vocabularies[column]).alias(name) for column, name in vectors.items())
+    indicators = (encoding.indicator_vector(raw, vocabularies[raw]).alias(name) for raw, name in vectors.items())
     return inputs.feed.select(*DELIVERY_KEY, "player_id", *vectors, *indicators)
 
 
@@ -61,7 +62,8 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training play's scaled features, target and fold, beside the state that encoded them."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "matrix")
     with scratch_folder(spark, "plays") as scratch:
-        fitted = matrix.TrainingMatrix.fit(training_plays(inputs.tracking, lookups_of(inputs).save(output), scratch), FOLDS)
+        plays = training_plays(inputs.tracking, lookups_of(inputs).save(output), scratch)
+        fitted = matrix.TrainingMatrix.fit(plays, FOLDS)
         fitted.encoder.save(spark, output)
         return store(fitted.rows.withColumn("target", point_mass(F.col("yards"))), f"{output}/matrix")
 
@@ -75,8 +77,8 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's mean and spread in the feed, in training units: 0 and 1 mean no drift."""
     encoder, vectors = _encoded_feed(Inputs(spark, data_dir))
-    name = F.get(text_array(feature.name for feature in encoder.features), "feature_index")
-    drift = encoding.vector_moments(vectors).select("feature_index", name, "mean", "std")
+    name = F.get(text_array(feature.name for feature in encoder.features if feature.mean is not None), "feature_index")
+    drift = encoding.vector_moments(vectors).where(name.isNotNull()).select("feature_index", name, "mean", "std")
     return drift.toDF("feature_index", "feature", "mean_shift", "spread_ratio")
 
 

@@ -75,7 +75,8 @@ def side_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average speed and acceleration per play and side."""
     both = motion.side_motion(motion.team_totals(Inputs(spark, data_dir).tracking, PLAY_KEY), PLAY_KEY)
     values = ", ".join(f"'{side}', {side}_rows, {side}_mean_speed, {side}_mean_accel" for side in SIDES)
-    return both.selectExpr("play_id", f"stack(2, {values}) as (side, n_rows, mean_speed, mean_accel)").where("n_rows > 0")
+    stacked = both.selectExpr("play_id", f"stack(2, {values}) as (side, n_rows, mean_speed, mean_accel)")
+    return stacked.where("n_rows > 0")
 
 
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ WITH split AS (
     SELECT
         *,
         regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw,
-        [nullif(nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'NA') FOR field IN raw] AS fields,
+        [
+            nullif(nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'NA') FOR field IN raw
+        ] AS fields,
         (SELECT list(column_type ORDER BY place) FROM export_columns) AS types,
         (SELECT string_agg(column_name, ',' ORDER BY place) FROM export_columns) AS header_line
     FROM tracking_csv

@@ -23,7 +23,8 @@ WITH plays AS (
     SELECT batch_id, play_id, name || '_' || category, 1
     FROM plays UNPIVOT (category FOR name IN (offense_team_code, defense_team_code, rusher_position))
 ), expected AS (
-    SELECT batch_id, play_id, yards, unnest((SELECT list(DISTINCT feature) FROM stated WHERE batch_id IS NULL)) AS feature
+    SELECT
+        batch_id, play_id, yards, unnest((SELECT list(DISTINCT feature) FROM stated WHERE batch_id IS NULL)) AS feature
     FROM plays
 )
 SELECT e.*, coalesce(s.value, 0) AS value

@@ -1,8 +1,8 @@
 -- Each feed row's formation and position as indicators of the history's values.
 SELECT
     batch_id, play_id, player_id, offense_formation, player_position,
-    [if(value = offense_formation, 1, 0) FOR value IN coalesce(formations, []) IF value IS NOT NULL] AS formation_vector,
-    [if(value = player_position, 1, 0) FOR value IN coalesce(positions, []) IF value IS NOT NULL] AS position_vector
+    [if(name = offense_formation, 1, 0) FOR name IN coalesce(formations, []) IF name IS NOT NULL] AS formation_vector,
+    [if(name = player_position, 1, 0) FOR name IN coalesce(positions, []) IF name IS NOT NULL] AS position_vector
 FROM (
     SELECT
         *,

@@ -5,7 +5,7 @@ SELECT
     regexp_replace(replace(lower(wind_speed), 'mph', ''), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') AS reading,
     [
         try_cast(regexp_extract(piece, '^[\pZ\t-\r\x{85}]*([0-9]{1,6})[\pZ\t-\r\x{85}]*$', 1) AS INTEGER)
-        FOR piece IN if(reading LIKE '%-%', string_split(reading, '-'), string_split_regex(reading, '[\pZ\t-\r\x{85}]+'))
+        FOR piece IN string_split_regex(reading, if(reading LIKE '%-%', '-', '[\pZ\t-\r\x{85}]+'))
     ] AS numbers,
     coalesce(CASE
         WHEN reading LIKE '%-%' THEN (numbers[1] + numbers[2]) / 2

@@ -8,7 +8,9 @@ SELECT
     sum(plays) OVER (PARTITION BY down, defenders_in_box ORDER BY yards)
         / sum(plays) OVER (PARTITION BY down, defenders_in_box) AS cumulative
 FROM (
-    SELECT min(down) AS down, min(defenders_in_box) AS defenders_in_box, min(yards) AS yards FROM tracking GROUP BY play_id
+    SELECT min(down) AS down, min(defenders_in_box) AS defenders_in_box, min(yards) AS yards
+    FROM tracking
+    GROUP BY play_id
 )
 WHERE yards BETWEEN -99 AND 99
 GROUP BY down, defenders_in_box, yards

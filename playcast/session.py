@@ -1,22 +1,38 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that must be chosen when a session is created.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that any running session can take on. They change how fast results come, never the results.
+RUNTIME_SETTINGS = {
+    # Split a hot join partition even if the aggregate after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, which the cleaning rules exceed when fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply each of the ``RUNTIME_SETTINGS`` that the session has not set for itself."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``settings`` or from spark-submit."""
-    return SparkSession.builder.appName("playcast").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("playcast").config(map={**START_SETTINGS, **(settings or {})})
+    return tune(builder.getOrCreate())
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

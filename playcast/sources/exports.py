@@ -5,7 +5,8 @@ line. So the files are read as lines, each line is held against RFC 4180 and the
 only the sound ones go to the CSV parser. No record spans lines, so large files split freely.
 """
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ _PLAIN_LINE = "(?=[0-9]++,[0-9])" + ",".join(_PLAIN_FIELDS[kind] for kind in sch
 
 _CSV_OPTIONS = {"escape": '"', "nullValue": MISSING, "emptyValue": MISSING}
 
+# The CSV parser drops the first of these characters and ends a record at the second, spilling the rest
+# into the next line. The rare lines that hold one are split by pattern instead.
+_PARSER_SENTINELS = ("\x00", "\uffff")
+
 
 def read_export_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` and ``line_text`` of the CSV files under a path. By default any usual line end ends a line.
@@ -58,9 +63,14 @@ def _raw_fields(line: Column) -> Column:
 
 
 def _bare(field: Column) -> Column:
-    """The field without its outer quotes, or null if it is missing. Inner quotes stay doubled."""
-    unquoted = F.when(field.startswith('"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
-    return F.when(~field.isin("", '""', MISSING, f'"{MISSING}"'), unquoted)
+    """The field without its quoting, or null if it is missing."""
+    inner = text.respell(field.substr(F.lit(2), F.length(field) - 2), [('""', '"')])
+    missing = field.isin("", '""', MISSING, f'"{MISSING}"')
+    return F.when(missing, None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _values(line: Column) -> Column:
+    return F.transform(_raw_fields(line), _bare)
 
 
 def _numbers_are_valid(line: Column) -> Column:
@@ -72,8 +82,7 @@ def _numbers_are_valid(line: Column) -> Column:
             .otherwise(text.parse_integer(value, "bigint").isNotNull())
         )
 
-    values = F.transform(_raw_fields(line), _bare)
-    return F.array_min(F.zip_with(values, text.text_array(schemas.TRACKING.values()), is_valid))
+    return F.array_min(F.zip_with(_values(line), text.text_array(schemas.TRACKING.values()), is_valid))
 
 
 @cache
@@ -93,13 +102,20 @@ def line_status() -> Column:
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """A typed tracking row for each sound line."""
-    record = F.from_csv("line_text", schemas.ddl(schemas.TRACKING), _CSV_OPTIONS)
-    return lines.where(line_status() == ACCEPTED).select(record.alias("record")).select("record.*")
+    line = F.col("line_text")
+    misread = reduce(or_, map(line.contains, _PARSER_SENTINELS))
+    accepted = lines.where(line_status() == ACCEPTED).withColumn("fields", F.when(misread, _values(line)))
+    columns = enumerate(schemas.TRACKING.items())
+    casts = (f"cast(fields[{place}] as {kind}) as {name}" for place, (name, kind) in columns)
+    parsed = F.from_csv(line, schemas.ddl(schemas.TRACKING), _CSV_OPTIONS)
+    record = F.when(F.isnull("fields"), parsed).otherwise(F.expr(f"struct({', '.join(casts)})"))
+    return accepted.select(record.alias("record")).select("record.*")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line_text`` and ``reason`` of each line that is neither sound nor to be skipped."""
-    return lines.select("file_name", "line_text", line_status().alias("reason")).where(F.col("reason").isin(*REJECTIONS))
+    judged = lines.select("file_name", "line_text", line_status().alias("reason"))
+    return judged.where(F.col("reason").isin(*REJECTIONS))
 
 
 def account_for_lines(lines: DataFrame) -> DataFrame:
@@ -123,7 +139,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
     kinds = fields.select("place", _bare(F.col("field")).alias("value")).groupBy("place", kind.alias("kind")).count()
 
     places = lines.sparkSession.range(0, len(schemas.TRACKING), 1, 1).selectExpr("int(id) as place")
-    totals = (F.expr(f"sum(if(kind = '{kind}', count, 0)) as n_{kind}") for kind in ("missing", "integer", "decimal", "text"))
+    totals = (
+        F.expr(f"sum(if(kind = '{kind}', count, 0)) as n_{kind}") for kind in ("missing", "integer", "decimal", "text")
+    )
     name = F.get(text.text_array(schemas.TRACKING), "place").alias("column_name")
     inferred = (
         F.when(F.col("column_name").isin(*ALWAYS_TEXT) | F.expr("n_text > 0 or n_integer + n_decimal = 0"), "string")

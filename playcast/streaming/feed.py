@@ -55,7 +55,8 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.hours = MergedTable(spark, f"{output}/hours", partial(latest_per_key, keys=["hour_start"], version="n_rows"))
+        newest = partial(latest_per_key, keys=["hour_start"], version="n_rows")
+        self.hours = MergedTable(spark, f"{output}/hours", newest)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         incomplete = " or ".join(f"{name} is null" for name in schemas.names_of_type(schemas.PLAYER_COLUMNS, "double"))
