@@ -6,10 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playcast.forest.model import ForestSettings
-from playcast.jobs import ingest, scoring, training
+from playcast.jobs import features, ingest, publishing, scoring, training
 from playcast.jobs.model import Model
 from playcast.operators.lookups import Lookups
 from playcast.operators.matrix import TooFewPlays
@@ -19,6 +19,7 @@ from playcast.session import build_session
 from playcast.sources import schemas
 from playcast.sources.exports import read_export_files
 from playcast.sources.inputs import Inputs, read_parquet
+from playcast.sources.tables import StoredTable
 from playcast.streaming.base import StreamJob
 from playcast.streaming.deliveries import CurrentPlays, LiveForecasts
 from playcast.streaming.feed import FeedArchive, FeedHealth, SideMotion
@@ -52,6 +53,13 @@ def _settings(options: argparse.Namespace) -> ForestSettings:
     return ForestSettings(**{field.name: getattr(options, field.name) for field in fields(ForestSettings)})
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, Lookups]:
+    """The tracking rows, from plain Parquet or from a table that another job published, and their lookups."""
+    published, tables = StoredTable(spark, options.tracking), Inputs(spark, options.lookups)
+    tracking = published.read() if published.exists() else read_parquet(spark, options.tracking, schemas.TRACKING)
+    return tracking, Lookups.learn(tracking, tables.team_aliases, tables.turf_types)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write it as Parquet."""
     result = named_queries()[options.name](spark, options.data)
@@ -78,11 +86,38 @@ def _grow_history(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.grow_history(inputs.tracking, inputs.feed, inputs.results, options.output).groupBy("origin").count().show()
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the clean player rows and the lookups that cleaned them."""
+    print(features.store_players(*_history(spark, options), options.output).count(), "rows stored")
+
+
+def _plays(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the wide play table."""
+    print(features.store_plays(*_history(spark, options), options.output).count(), "plays stored")
+
+
+def _matrix(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the scaled training table and the state that encoded it."""
+    print(features.store_matrix(*_history(spark, options), options.output).count(), "plays stored")
+
+
+def _blend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the five best outside models and their blended forecasts."""
+    published = read_parquet(spark, options.forecasts, schemas.MODEL_FORECASTS)
+    outcomes = read_parquet(spark, options.results, schemas.PLAY_RESULTS)
+    print(publishing.store_best_blend(published, outcomes, options.output).count(), "plays forecast")
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the mean of all outside models' forecasts as CSV."""
+    published = read_parquet(spark, options.forecasts, schemas.MODEL_FORECASTS)
+    print(publishing.publish_mean_forecasts(published, options.output).count(), "plays forecast")
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cross-validate the forests and publish the best as the next model version."""
-    tracking, tables = read_parquet(spark, options.tracking, schemas.TRACKING), Inputs(spark, options.lookups)
-    lookups = Lookups.learn(tracking, tables.team_aliases, tables.turf_types)
-    training.train_ensemble(tracking, lookups, options.model, _settings(options)).fold_scores.orderBy("fold").show()
+    model = training.train_ensemble(*_history(spark, options), options.model, _settings(options))
+    model.fold_scores.orderBy("fold").show()
 
 
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -150,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", _load_csv, "csv", "output")
     add("load-results", _load_results, "results", "output")
     add("grow-history", _grow_history, "data", "output")
+    add("clean", _clean, "tracking", "lookups", "output")
+    add("plays", _plays, "tracking", "lookups", "output")
+    add("matrix", _matrix, "tracking", "lookups", "output")
+    add("blend", _blend, "forecasts", "results", "output")
+    add("publish", _publish, "forecasts", "output")
     add("score", _score, "model", "feed", "output")
     for trainer in (
         add("train", _train, "tracking", "lookups", "model"),

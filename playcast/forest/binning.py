@@ -1,6 +1,6 @@
 """Candidate thresholds for every feature, and plays reduced to one byte per feature."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,6 @@ def pack_plays(matrix: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
     return matrix.select("fold", "yards", "features").mapInArrow(pack, "packed binary")
 
 
-def unpack_plays(values: list[bytes], width: int) -> np.ndarray:
+def unpack_plays(values: Sequence[bytes], width: int) -> np.ndarray:
     """Packed plays, given singly or in runs, as one row of bytes per play."""
     return np.frombuffer(b"".join(values), np.uint8).reshape(-1, FIRST_FEATURE_BYTE + width)

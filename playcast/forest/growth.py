@@ -2,82 +2,85 @@
 
 Roots, and all nodes too large for one task, are split level by level without moving any play: each
 partition counts histograms, a shuffle adds them up per node, and only the chosen splits come back.
-Once a node is small enough, its plays are shuffled to a task that finishes the trees below it. Both
-ways use every play and give the same trees, so the size limit only decides what is shuffled.
+Once a node's plays are few enough, and lighter than the histograms still to come below it, they are
+shuffled to a task that finishes its subtrees. Both ways use every play and give the same trees, so
+the limits only decide what is shuffled.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import count, islice
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from playcast.football import YARD_BINS
-from playcast.forest.binning import FIRST_FEATURE_BYTE, FOLD_BYTE, find_cuts, pack_plays, unpack_plays
-from playcast.forest.model import NODE_SCHEMA, ForestSpec, read_nodes
-from playcast.forest.splitting import MAX_BLOCK_PLAYS, Block, CellLayout, Splitter
-from playcast.forest.subtrees import NodeRows, finish_subtrees
+from playcast.forest.binning import FIRST_FEATURE_BYTE, find_cuts, pack_plays
+from playcast.forest.model import ForestSpec, read_nodes
+from playcast.forest.passes import OpenNode, Passes
+from playcast.forest.splitting import MAX_BLOCK_PLAYS, CellLayout, Splitter
 from playcast.operators.matrix import TrainingMatrix
-from playcast.sources.folders import materialize
+from playcast.session import dropping_used_shuffles
+from playcast.sources.folders import materialize, scratch_folder
 
-# Limits on what one task holds: packed plays, and the histograms of one pass.
+# What one task may hold: packed plays, and the histograms of one pass.
 TASK_PLAY_BYTES = 64 << 20
-PASS_HISTOGRAM_BYTES = 256 << 20
-SUBTREES_PER_PASS = 20_000
+TASK_HISTOGRAM_BYTES = 256 << 20
 TREES_PER_TASK = 32
 
-
-class OpenNode(NamedTuple):
-    """A node still to be split. Without bootstrap, all trees that took the same path share its plays."""
-
-    forest: int
-    trees: tuple[int, ...]
-    number: int
-    plays: int
-    path: tuple[tuple[int, int, bool], ...] = ()
+# What one pass may hand over to tasks. These bound the shuffle files on disk at any time.
+PASS_BYTES_PER_CORE = 512 << 20
+PASS_SUBTREES = 20_000
 
 
 def grow_forests(
     matrix: TrainingMatrix, specs: Sequence[ForestSpec], path: str, task_bytes: int = TASK_PLAY_BYTES
 ) -> DataFrame:
     """Grow one forest per spec, numbered from 0, and write their node table to a new folder."""
+    spark = matrix.plays.sparkSession
+    outcomes = [matrix.outcomes_outside(spec.held_out) for spec in specs]
     cuts = find_cuts(matrix.rows, matrix.width)
     layout = CellLayout(cuts)
-    outcomes = [matrix.outcomes_outside(spec.held_out) for spec in specs]
-    task_plays = min(MAX_BLOCK_PLAYS, max(1, task_bytes // (FIRST_FEATURE_BYTE + matrix.width)))
-    passes = _Passes(cuts, [Splitter(*pair, layout) for pair in zip(specs, outcomes)], task_plays)
-    nodes_per_pass = max(1, PASS_HISTOGRAM_BYTES // (16 * layout.size + 8 * YARD_BINS))
-    folders = (f"{path}/pass-{number}" for number in count())
-
-    large = [
-        OpenNode(forest, tuple(range(spec.settings.trees)), 1, int(outcomes[forest].sum()))
+    splitters = [Splitter(spec, seen, layout) for spec, seen in zip(specs, outcomes)]
+    play_bytes = FIRST_FEATURE_BYTE + matrix.width
+    passes = Passes(cuts, splitters, task_plays=min(MAX_BLOCK_PLAYS, max(1, task_bytes // play_bytes)))
+
+    # Every counting task sends a histogram per node, so beyond a handful each must have plays to justify it.
+    cores = spark.sparkContext.defaultParallelism
+    counters = min(cores, max(8, 4 * int(matrix.outcomes.sum()) // passes.task_plays))
+    nodes_per_pass = max(1, TASK_HISTOGRAM_BYTES // passes.histogram_bytes)
+
+    def is_worth_moving(node: OpenNode) -> bool:
+        levels_left = specs[node.forest].settings.max_depth - len(node.path)
+        histogram_bytes = (2**levels_left - 1) * len(node.trees) * counters * passes.histogram_bytes / 2
+        moved_bytes = node.plays * play_bytes * math.ceil(len(node.trees) / TREES_PER_TASK)
+        return node.plays <= passes.task_plays and moved_bytes <= histogram_bytes
+
+    staying = [
+        OpenNode(forest, tuple(range(spec.settings.trees)), int(outcomes[forest].sum()))
         for forest, spec in enumerate(specs)
     ]
-    small = []
+    moving, histograms, folders = [], [], (f"{path}/pass-{number}" for number in count())
     plays = pack_plays(matrix.rows, cuts).persist()
     try:
-        while large:
-            nodes, large = large[:nodes_per_pass], large[nodes_per_pass:]
-            decided = materialize(passes.split_in_place(plays, nodes), next(folders))
-            for child in _children(nodes, decided, cuts):
-                (large if child.plays > task_plays else small).append(child)
-        for nodes in _runs(small, SUBTREES_PER_PASS):
-            passes.finish_in_tasks(plays, nodes).write.parquet(next(folders))
+        with scratch_folder(spark, "histograms") as scratch, dropping_used_shuffles(spark):
+            while staying:
+                nodes, staying, number = staying[:nodes_per_pass], staying[nodes_per_pass:], len(histograms)
+                counted = passes.count_in_place(plays.coalesce(counters), nodes, histograms)
+                histograms.append(materialize(counted, f"{scratch}/{number}"))
+                decided = materialize(passes.decide(histograms[number], nodes), next(folders))
+                for child in _children(nodes, decided, cuts, number):
+                    (moving if is_worth_moving(child) else staying).append(child)
+            for jobs in _in_waves(moving, cores * PASS_BYTES_PER_CORE // play_bytes):
+                passes.finish_in_tasks(plays, jobs).write.parquet(next(folders))
     finally:
         plays.unpersist()
-    return read_nodes(plays.sparkSession, path)
-
+    return read_nodes(spark, path)
 
-def _runs(items: Sequence, length: int) -> list[Sequence]:
-    return [items[start : start + length] for start in range(0, len(items), length)]
 
-
-def _children(nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.ndarray]) -> Iterator[OpenNode]:
+def _children(
+    nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.ndarray], pass_number: int
+) -> Iterator[OpenNode]:
     """The nodes below the splits of one pass, of which there is at most one per tree and open node."""
     parents = {(node.forest, tree, node.number): index for index, node in enumerate(nodes) for tree in node.trees}
     splits = decided.select("forest", "tree", "node", "feature", "threshold", "right_plays").dropna()
@@ -88,100 +91,20 @@ def _children(nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.n
         parent = nodes[index]
         first_right = int(cuts[feature].searchsorted(threshold)) + 1
         for right, plays in ((False, parent.plays - right_plays), (True, right_plays)):
+            is_larger = right == (2 * right_plays >= parent.plays)
             path = (*parent.path, (feature, first_right, right))
-            yield OpenNode(parent.forest, tuple(trees), 2 * parent.number + right, plays, path)
-
-
-class _Passes:
-    """The two kinds of Spark job that turn open nodes into rows of the node table."""
-
-    def __init__(self, cuts: Sequence[np.ndarray], splitters: Sequence[Splitter], task_plays: int):
-        self.cuts, self.splitters, self.task_plays = cuts, splitters, task_plays
-        self.schema = to_arrow_schema(StructType.fromDDL(NODE_SCHEMA))
-
-    def split_in_place(self, plays: DataFrame, nodes: Sequence[OpenNode]) -> DataFrame:
-        """Decide each node from histograms. The shuffle grows with nodes and cores, not with plays."""
-        cells = self.splitters[0].layout.size
-
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((len(nodes), YARD_BINS + 2 * cells), np.int64)
-            for packed, rows_of in self._blocks(batches):
-                block = Block(packed, self.splitters[0].layout)
-                for total, node in zip(totals, nodes):
-                    rows, splitter = rows_of(node), self.splitters[node.forest]
-                    total[:YARD_BINS] += block.outcomes(rows)
-                    if len(rows) and splitter.settings.may_split(node.number, node.plays):
-                        total[YARD_BINS:] += block.histograms([rows], splitter.tallies).ravel()
-            for some in _runs(np.flatnonzero(totals[:, :YARD_BINS].any(axis=1)), 256):
-                yield pa.record_batch({"index": some, "counts": [totals[index].tobytes() for index in some]})
-
-        def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            node = nodes[key[0].as_py()]
-            splitter, out = self.splitters[node.forest], NodeRows(node.forest, self.cuts, self.schema)
-            total = sum(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["counts"])
-            splits = [None] * len(node.trees)
-            if splitter.settings.may_split(node.number, node.plays):
-                seats = [(0, tree, node.number) for tree in node.trees]
-                splits = splitter.choose(total[YARD_BINS:].reshape(1, cells, 2), seats)
-            for tree, split in zip(node.trees, splits):
-                if split:
-                    out.add_split(tree, node.number, node.plays, split)
-                else:
-                    out.add_leaf([tree], node.number, total[:YARD_BINS])
-            yield from out.batches()
-
-        cores = plays.sparkSession.sparkContext.defaultParallelism
-        partial = plays.coalesce(cores).mapInArrow(count_partition, "index bigint, counts binary")
-        return partial.groupBy("index").applyInArrow(decide, NODE_SCHEMA)
-
-    def finish_in_tasks(self, plays: DataFrame, nodes: Sequence[OpenNode]) -> DataFrame:
-        """Shuffle each node's plays, at most ``task_plays`` of them, to tasks that grow its subtrees."""
-        jobs = [node._replace(trees=trees) for node in nodes for trees in _runs(node.trees, TREES_PER_TASK)]
-        # Numbering the jobs by size deals the heavy ones out evenly over the partitions.
-        by_size = np.argsort([-job.plays * len(job.trees) for job in jobs], kind="stable")
-        numbers = np.argsort(by_size).astype(np.int32)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed, rows_of in self._blocks(batches):
-                for number, job in zip(numbers, jobs):
-                    if len(rows := rows_of(job)):
-                        pieces = [packed.take(some, 0).tobytes() for some in _runs(rows, 1024)]
-                        yield pa.record_batch({"job": np.full(len(pieces), number), "packed": pieces})
-
-        def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            job = jobs[by_size[key[0].as_py()]]
-            packed = unpack_plays([piece for batch in batches for piece in batch["packed"].to_pylist()], len(self.cuts))
-            out = NodeRows(job.forest, self.cuts, self.schema)
-            finish_subtrees(packed, job.number, job.trees, self.splitters[job.forest], out)
-            yield from out.batches()
-
-        partitions = min(len(jobs), 2 * plays.sparkSession.sparkContext.defaultParallelism)
-        routed = plays.mapInArrow(route, "job int, packed binary").repartitionById(partitions, "job")
-        return routed.groupBy("job").applyInArrow(finish, NODE_SCHEMA)
-
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Callable]]:
-        """A partition in blocks of at most ``task_plays`` plays, each with a way to find a node's rows in it."""
-        values = (value for batch in batches for value in batch["packed"].to_numpy(zero_copy_only=False))
-        while some := list(islice(values, self.task_plays)):
-            packed = unpack_plays(some, len(self.cuts))
-            yield packed, self._row_finder(np.ascontiguousarray(packed.T))
-
-    def _row_finder(self, columns: np.ndarray) -> Callable[[OpenNode], np.ndarray]:
-        trail = {}
-
-        def rows_of(node: OpenNode) -> np.ndarray:
-            """Neighbouring nodes share most of their path, so the last rows found at each depth are kept."""
-            rows = None
-            for depth in range(len(node.path) + 1):
-                place = (node.forest, node.path[:depth])
-                if depth in trail and trail[depth][0] == place:
-                    rows = trail[depth][1]
-                elif depth == 0:
-                    rows = np.flatnonzero(columns[FOLD_BYTE] != self.splitters[node.forest].held_out)
-                else:
-                    feature, first_right, right = node.path[depth - 1]
-                    rows = rows.compress((columns[FIRST_FEATURE_BYTE + feature].take(rows) >= first_right) == right)
-                trail[depth] = place, rows
-            return rows
-
-        return rows_of
+            yield OpenNode(parent.forest, tuple(trees), plays, path, (pass_number, index) if is_larger else None)
+
+
+def _in_waves(nodes: Sequence[OpenNode], max_plays: int) -> Iterator[list[OpenNode]]:
+    """The nodes with few enough trees each for one task, in runs that one pass can move."""
+    wave, plays = [], 0
+    for node in nodes:
+        for trees in batched(node.trees, TREES_PER_TASK):
+            if wave and (plays + node.plays > max_plays or len(wave) == PASS_SUBTREES):
+                yield wave
+                wave, plays = [], 0
+            wave.append(node._replace(trees=trees))
+            plays += node.plays
+    if wave:
+        yield wave

@@ -27,8 +27,8 @@ class Forecaster:
     """Averages the leaves that a play reaches in the trees of a node table.
 
     The trees are measured and cut into bundles of about ``max_bytes``. One bundle is broadcast once and
-    reused. More are applied one after another, with the running sums written out in between, so neither
-    a task nor the session ever holds more than one.
+    reused. More are applied one after another, with the running sums written out in between, so no task
+    ever holds more than one.
     """
 
     def __init__(self, nodes: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):

@@ -83,6 +83,12 @@ def point_mass(yards: Column) -> Column:
     return F.when(has_yard_bin(yards), unit_vector(yards - MIN_YARDS, YARD_BINS, "double"))
 
 
+def expected_yards(pmf: str) -> Column:
+    """The mean of the distribution."""
+    terms = f"transform({pmf}, (chance, place) -> chance * (place + {MIN_YARDS}))"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+
+
 def chance_of_at_most(cdf: str, yards: Column) -> Column:
     """The cdf at any whole number of yards: 0 below the first bin and its last value above the last."""
     return F.when(yards < MIN_YARDS, 0.0).when(

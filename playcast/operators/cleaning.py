@@ -14,6 +14,8 @@ from playcast.operators.sides import CARRIES_BALL, rusher_teams, with_sides
 from playcast.sources import schemas
 
 TEAM_COLUMNS = ("possession_team", "home_team", "visitor_team")
+PERSONNEL_COLUMNS = ("offense_personnel", "defense_personnel", "defenders_in_box")
+ROLE_FLAGS = ("home_possession", "home_field", "is_rusher", "to_right", "to_left")
 FORMATION_FLAGS = tuple(f"formation_{name.lower()}" for name in FORMATIONS)
 
 
@@ -150,3 +152,45 @@ def clean_players(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> Dat
     """
     placed = on_field(with_sides(spread(rows), keys, rusher_teams(rows, keys)), lookups.team_codes)
     return with_formation_flags(with_build(with_conditions(placed, lookups.surfaces)))
+
+
+def player_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFrame:
+    """``clean_players`` in its stored layout: raw values in groups, then what was derived from them."""
+    clean = clean_players(rows, keys, lookups)
+    return clean.selectExpr(
+        *keys,
+        "player_id",
+        "team",
+        "player_position",
+        "struct(x, y, heading, player_weight) as raw_player",
+        "speed",
+        "accel",
+        "struct(rusher_id, game_clock, field_position, yard_line, play_direction) as raw_play",
+        "struct(season, game_week, game_quarter, down, distance, home_score, visitor_score) as situation",
+        "home_team",
+        "visitor_team",
+        "possession_team",
+        f"struct({', '.join(PERSONNEL_COLUMNS)}) as personnel",
+        "struct(stadium_type, turf, game_weather, wind_speed, wind_direction) as raw_conditions",
+        "temperature",
+        "humidity",
+        *(["yards"] if "yards" in clean.columns else []),
+        "stadium_type_clean",
+        "weather_score",
+        "turf_natural",
+        "wind_speed_clean",
+        "wind_direction_clean",
+        "clock_seconds",
+        "height_inches",
+        "bmi",
+        *ROLE_FLAGS,
+        "rusher_team",
+        "is_on_offense",
+        "yards_left",
+        "yard_line_std",
+        "x_std",
+        "y_std",
+        "dir_rad",
+        "dir_std",
+        f"array({', '.join(cleaning.FORMATION_FLAGS)}) as formation",
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playcast.football import POSITION_METRICS, RUN_POSITIONS, SIDES
 from playcast.functions.text import place_in
 from playcast.operators import cleaning
-from playcast.operators.cleaning import FORMATION_FLAGS
+from playcast.operators.cleaning import FORMATION_FLAGS, PERSONNEL_COLUMNS
 from playcast.operators.grouping import join_skewed
 from playcast.operators.lookups import Lookup, Lookups
 from playcast.operators.motion import SIDE_MEANS, motion_totals, side_motion_means
@@ -42,8 +42,7 @@ CONTEXT_COLUMNS = (
     "clock_seconds",
     "yard_line_std",
 )
-PERSONNEL_COLUMNS = ("offense_personnel", "defense_personnel", "defenders_in_box")
-TEAM_COLUMNS = ("score", "team_code", *PERSONNEL_COLUMNS)
+SIDE_COLUMNS = ("score", "team_code", *PERSONNEL_COLUMNS)
 RUSHER_COLUMNS = {
     "rusher_x_rel": "x_rel",
     "rusher_y_std": "y_std",
@@ -89,7 +88,7 @@ def team_versions(rows: DataFrame, keys: Sequence[str], team_codes: Lookup) -> D
     raw = ["team", "home_score", "visitor_score", "home_team", "visitor_team", "offense_formation", *PERSONNEL_COLUMNS]
     sided = with_sides(rows.select(*keys, *raw).distinct(), keys, rusher_teams(rows, keys))
     described = cleaning.with_formation_flags(with_own_team(cleaning.with_team_codes(sided, team_codes)))
-    return described.select(*keys, side_name(), *TEAM_COLUMNS, *FORMATION_FLAGS).distinct()
+    return described.select(*keys, side_name(), *SIDE_COLUMNS, *FORMATION_FLAGS).distinct()
 
 
 def pair_sides(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,7 +138,7 @@ def _side_minima(side: str) -> list[str]:
         return f"min(if({ON_SIDE[side]}, {column}, null))"
 
     formation = f"array({', '.join(map(minimum, FORMATION_FLAGS))}) as {side}_formation"
-    return [*(f"{minimum(name)} as {side}_{name}" for name in TEAM_COLUMNS), formation]
+    return [*(f"{minimum(name)} as {side}_{name}" for name in SIDE_COLUMNS), formation]
 
 
 def play_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFrame:
@@ -163,7 +162,7 @@ def play_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFr
     ]
     context = with_sides(versions, keys, rushers).groupBy(*keys).agg(*map(F.expr, aggregates)).where("has_rusher = 1")
 
-    teams = [f"{side}_{name}" for side in SIDES for name in (*TEAM_COLUMNS, "formation")]
+    teams = [f"{side}_{name}" for side in SIDES for name in (*SIDE_COLUMNS, "formation")]
     plays = context.join(measurements, list(keys))
     return plays.selectExpr(*keys, *situation, "position_pivot", *SIDE_MEANS, *teams, *RUSHER_COLUMNS)
 

@@ -4,70 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.text import parse_double, parse_integer, strip
+from playcast.jobs import features
 from playcast.operators import cleaning, sides
-from playcast.operators.plays import PERSONNEL_COLUMNS, with_own_team
+from playcast.operators.plays import with_own_team
 from playcast.plans.common import lookups_of
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
-from playcast.sources.tables import store
 
 _IDS = ("play_id", "player_id")
-_ROLE_FLAGS = ("home_possession", "home_field", "is_rusher", "to_right", "to_left")
-
-
-def _player_table(clean: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The layout of clean player rows: raw values in groups, then what was derived from them."""
-    return clean.selectExpr(
-        *keys,
-        "player_id",
-        "team",
-        "player_position",
-        "struct(x, y, heading, player_weight) as raw_player",
-        "speed",
-        "accel",
-        "struct(rusher_id, game_clock, field_position, yard_line, play_direction) as raw_play",
-        "struct(season, game_week, game_quarter, down, distance, home_score, visitor_score) as situation",
-        "home_team",
-        "visitor_team",
-        "possession_team",
-        f"struct({', '.join(PERSONNEL_COLUMNS)}) as personnel",
-        "struct(stadium_type, turf, game_weather, wind_speed, wind_direction) as raw_conditions",
-        "temperature",
-        "humidity",
-        *(["yards"] if "yards" in clean.columns else []),
-        "stadium_type_clean",
-        "weather_score",
-        "turf_natural",
-        "wind_speed_clean",
-        "wind_direction_clean",
-        "clock_seconds",
-        "height_inches",
-        "bmi",
-        *_ROLE_FLAGS,
-        "rusher_team",
-        "is_on_offense",
-        "yards_left",
-        "yard_line_std",
-        "x_std",
-        "y_std",
-        "dir_rad",
-        "dir_std",
-        f"array({', '.join(cleaning.FORMATION_FLAGS)}) as formation",
-    )
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean player rows of the history, without rusherless plays and impossible outcomes."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "clean")
-    clean = cleaning.clean_players(inputs.tracking, PLAY_KEY, lookups_of(inputs).save(output))
-    return store(_player_table(clean, PLAY_KEY), f"{output}/players")
+    inputs = Inputs(spark, data_dir)
+    return features.store_players(inputs.tracking, lookups_of(inputs), new_folder(spark, "clean"))
 
 
 def preprocess_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each feed delivery that has one rusher row, with the team codes learned from the history."""
     inputs = Inputs(spark, data_dir)
-    return _player_table(cleaning.clean_players(inputs.feed, DELIVERY_KEY, lookups_of(inputs)), DELIVERY_KEY)
+    return cleaning.player_table(inputs.feed, DELIVERY_KEY, lookups_of(inputs))
 
 
 def classify_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +96,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag home possession, the home half, the ball carrier and the direction of play."""
     inputs = Inputs(spark, data_dir)
-    return cleaning.with_roles(inputs.tracking, lookups_of(inputs).team_codes).select(*_IDS, *_ROLE_FLAGS)
+    return cleaning.with_roles(inputs.tracking, lookups_of(inputs).team_codes).select(*_IDS, *cleaning.ROLE_FLAGS)
 
 
 def filter_valid_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +129,6 @@ def attach_rusher_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store offense and defense players as two tables with prefixed columns, and return both stacked."""
     columns = (*_IDS, "team", "player_position", "x", "y", "speed", "accel")
-    sided = cleaning.with_finite_numbers(sides.with_sides(Inputs(spark, data_dir).tracking, PLAY_KEY))
-    output = new_folder(spark, "sides")
-    stored = {side: store(rows, f"{output}/{side}") for side, rows in sides.split_by_side(sided, columns).items()}
+    stored = features.store_sides(Inputs(spark, data_dir).tracking, columns, new_folder(spark, "sides"))
     offense, defense = (rows.toDF(*columns).selectExpr(f"'{side}' as side", "*") for side, rows in stored.items())
     return offense.unionByName(defense)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playcast.functions.distributions import cumulative
 from playcast.functions.numbers import each_entry
 from playcast.functions.text import text_array
+from playcast.jobs import publishing
 from playcast.operators import blending, forecasts
 from playcast.operators.grouping import join_skewed
 from playcast.operators.results import newest_situation, truths
@@ -13,9 +14,6 @@ from playcast.sources import forecast_files
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import PLAY_KEY
-from playcast.sources.tables import store
-
-MODELS_KEPT = 5
 
 
 def validate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def crps_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five models with the best scores."""
-    return forecasts.best_models(crps_by_model(spark, data_dir), MODELS_KEPT)
+    return forecasts.best_models(crps_by_model(spark, data_dir), publishing.MODELS_KEPT)
 
 
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +57,14 @@ def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_five_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five best models and, for every play, the cumulative form of their average forecast."""
-    output = new_folder(spark, "best-models")
-    best = store(top_models(spark, data_dir), f"{output}/models")
-    chosen = Inputs(spark, data_dir).forecasts.join(F.broadcast(best), "model_name", "left_semi")
-    blends = blending.mean_pmf(chosen).select("play_id", "n_models", cumulative("pmf").alias("cdf"))
-    return store(blends, f"{output}/forecasts")
+    inputs = Inputs(spark, data_dir)
+    return publishing.store_best_blend(inputs.forecasts, inputs.results, new_folder(spark, "best-models"))
 
 
 def write_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each play's average forecast as a CSV line, and return the files' cells one per row."""
-    path = new_folder(spark, "published")
-    forecast_files.write_forecast_files(ensemble_mean(spark, data_dir).withColumn("cdf", cumulative("pmf")), path)
-    cells = forecast_files.read_forecast_files(spark, path).select("play_id", each_entry("cdf", "place", "chance"))
+    published = publishing.publish_mean_forecasts(Inputs(spark, data_dir).forecasts, new_folder(spark, "published"))
+    cells = published.select("play_id", each_entry("cdf", "place", "chance"))
     name = F.get(text_array(forecast_files.YARD_COLUMNS), "place").alias("column_name")
     return cells.select("play_id", name, F.col("chance").alias("probability"))
 

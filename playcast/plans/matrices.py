@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playcast.functions.distributions import point_mass, yard_bin
 from playcast.functions.text import text_array
+from playcast.jobs.features import store_matrix, training_plays
 from playcast.jobs.model import Model
-from playcast.jobs.training import training_plays
 from playcast.operators import encoding, matrix
 from playcast.operators.folds import FOLDS, with_folds
 from playcast.operators.outcomes import play_outcomes
@@ -16,7 +16,6 @@ from playcast.plans.plays import distinct_outcomes
 from playcast.sources.folders import materialize, new_folder, scratch_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY
-from playcast.sources.tables import store
 
 
 def _encoded_feed(inputs: Inputs) -> tuple[encoding.Encoder, DataFrame]:
@@ -60,12 +59,8 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training play's scaled features, target and fold, beside the state that encoded them."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "matrix")
-    with scratch_folder(spark, "plays") as scratch:
-        plays = training_plays(inputs.tracking, lookups_of(inputs).save(output), scratch)
-        fitted = matrix.TrainingMatrix.fit(plays, FOLDS)
-        fitted.encoder.save(spark, output)
-        return store(fitted.rows.withColumn("target", point_mass(F.col("yards"))), f"{output}/matrix")
+    inputs = Inputs(spark, data_dir)
+    return store_matrix(inputs.tracking, lookups_of(inputs), new_folder(spark, "matrix"))
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.football import POSITION_METRICS, SIDES
+from playcast.jobs import features
 from playcast.operators import cleaning, motion, outcomes, plays, sides
 from playcast.plans.common import lookups_of
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
-from playcast.sources.tables import store
 
 
 def _in_standard_frame(tracking: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ def _measured_players(tracking: DataFrame) -> DataFrame:
 def play_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as one wide row per play: outcome, context, position means, teams and rusher."""
     inputs = Inputs(spark, data_dir)
-    flat = plays.spread_arrays(plays.play_table(inputs.tracking, PLAY_KEY, lookups_of(inputs)))
-    return plays.gather_arrays(store(flat, new_folder(spark, "plays")))
+    return plays.gather_arrays(features.store_plays(inputs.tracking, lookups_of(inputs), new_folder(spark, "plays")))
 
 
 def feed_play_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,18 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def dropping_used_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files at once, for loops whose passes never reuse them."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``settings`` or from spark-submit."""
     builder = SparkSession.builder.appName("playcast").config(map={**START_SETTINGS, **(settings or {})})

@@ -50,3 +50,12 @@ def test_scoring_without_a_model_fails_plainly(odd, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("score", model=tmp_path, feed=odd.path("tracking_feed"), output=tmp_path / "out")
     assert "Nothing has been published" in capsys.readouterr().err
+
+
+def test_a_published_table_feeds_the_next_job_and_a_rerun_replaces_its_output(spark, tiny_dir, tmp_path):
+    plays = StoredTable(spark, str(tmp_path / "plays"))
+    run("grow-history", data=tiny_dir, output=tmp_path / "history")
+    run("plays", tracking=tmp_path / "history", lookups=tiny_dir, output=tmp_path / "plays")
+    with_feed = plays.read().count()
+    run("plays", tracking=f"{tiny_dir}/tracking.parquet", lookups=tiny_dir, output=tmp_path / "plays")
+    assert with_feed > plays.read().count() == stated("play_features", tiny_dir).num_rows

@@ -7,10 +7,11 @@ import pytest
 
 from playcast.functions.distributions import cumulative
 from playcast.operators import blending, forecasts
+from playcast.operators.outcomes import rushers_against_forecasts
 from playcast.plans.forecasts import fit_blend_weights
 from playcast.sources.schemas import MODEL_FORECASTS
 from playcast.sources.small import small_table
-from tests.builders import forecast, frame
+from tests.builders import forecast, frame, play, pmf
 from tests.compare import stated
 
 
@@ -34,6 +35,16 @@ def test_ties_between_models_go_to_the_earlier_name(spark):
     assert [row.model_name for row in sorted(forecasts.best_models(scores, 3).collect())] == ["B", "c", "d"]
 
 
+def test_carriers_are_rated_against_the_mean_of_their_forecasts(spark):
+    tracking = frame(spark, play(1) + play(2) + play(3, rusher_id=4) + play(4) * 2)
+    held_out = [(1, 6, pmf({0: 0.5, 4: 0.5})), (2, -1, pmf({-3: 1.0})), (3, 0, pmf({99: 1.0})), (4, 9, pmf({0: 1.0}))]
+    judged = small_table(spark, held_out, "play_id bigint, yards int, pmf array<double>")
+    assert sorted(rushers_against_forecasts(tracking, judged).collect()) == [
+        (0, 2, 2.5, -0.5, 3, pytest.approx(1)),
+        (4, 1, 0, 99, -99, None),
+    ]
+
+
 def test_no_mix_of_models_beats_the_fitted_weights(spark, tiny_dir):
     fitted = sorted(fit_blend_weights(spark, tiny_dir).collect())
     cdfs = {(row["play_id"], row["model_name"]): row["cdf"] for row in stated("pmf_to_cdf", tiny_dir).to_pylist()}

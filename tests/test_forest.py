@@ -108,8 +108,8 @@ def test_with_all_features_drawn_each_split_is_the_best_candidate(matrix):
 
 @pytest.mark.parametrize("task_bytes", [150, 2_000], ids=["no node fits a task", "deep nodes fit a task"])
 def test_trees_do_not_depend_on_partitions_or_on_what_fits_a_task(matrix, nodes, monkeypatch, task_bytes):
-    monkeypatch.setattr(growth, "PASS_HISTOGRAM_BYTES", 300_000)
-    monkeypatch.setattr(growth, "SUBTREES_PER_PASS", 40)
+    monkeypatch.setattr(growth, "TASK_HISTOGRAM_BYTES", 300_000)
+    monkeypatch.setattr(growth, "PASS_SUBTREES", 40)
     shuffled = replace(matrix, plays=matrix.plays.repartition(7))
     assert_same_rows(grow(shuffled, *(ForestSpec(SETTINGS, fold) for fold in range(3)), task_bytes=task_bytes), nodes)
 

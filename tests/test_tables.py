@@ -62,7 +62,7 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_only_it_is_removed(spar
     assert kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
