@@ -26,8 +26,8 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
         return []
     # Joined inside the JVM, a long listing costs one call rather than several per entry.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "//\n")
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("//\n") if entry)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
