@@ -192,5 +192,5 @@ def player_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> Data
         "y_std",
         "dir_rad",
         "dir_std",
-        f"array({', '.join(cleaning.FORMATION_FLAGS)}) as formation",
+        f"array({', '.join(FORMATION_FLAGS)}) as formation",
     )

@@ -44,6 +44,29 @@ def join_skewed(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return rows.join(summary, list(keys), how)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 512) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many rows on both sides.
+
+    The output of such a key dwarfs its input, which is all that adaptive execution measures. So both sides
+    of a large key are salted into blocks, and every pairing of two blocks is a join key of its own.
+    """
+    tables = {"left": left, "right": right}
+    tagged = left.selectExpr(*keys, "'left' as _from").unionByName(right.selectExpr(*keys, "'right' as _from"))
+    counts = (F.expr(f"ceil(count_if(_from = '{name}') / {block_rows}) as _{name}_blocks") for name in tables)
+    large = summarize_for_join(tagged, keys, *counts).where("_left_blocks * _right_blocks > 1")
+
+    def salted(own: str, other: str) -> DataFrame:
+        columns = tables[own].columns
+        return join_skewed(tables[own], large, keys, "left").selectExpr(
+            *columns,
+            f"pmod(xxhash64({', '.join(columns)}), coalesce(_{own}_blocks, 1)) as _{own}_block",
+            f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) as _{other}_block",
+        )
+
+    blocks = ["_left_block", "_right_block"]
+    return salted("left", "right").join(salted("right", "left"), [*keys, *blocks]).drop(*blocks)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """For each key, the row with the highest version. Rows that share both must be copies.
 

@@ -3,8 +3,8 @@
 The play table is built from two narrow reductions over mostly different columns, joined at the end:
 
 * measurements are summed per side and position, and only the few sums of a snapshot are pivoted;
-* play columns are reduced to their distinct versions first, so text is cleaned about three times per
-  snapshot rather than once per player.
+* play columns are reduced to their distinct versions first, so text is cleaned once per snapshot
+  rather than once per player.
 
 Both aggregate before they shuffle and neither gathers a snapshot's rows, so an oversized snapshot
 does not end up in one task.
@@ -19,7 +19,7 @@ from playcast.football import POSITION_METRICS, RUN_POSITIONS, SIDES
 from playcast.functions.text import place_in
 from playcast.operators import cleaning
 from playcast.operators.cleaning import FORMATION_FLAGS, PERSONNEL_COLUMNS
-from playcast.operators.grouping import join_skewed
+from playcast.operators.grouping import join_in_blocks
 from playcast.operators.lookups import Lookup, Lookups
 from playcast.operators.motion import SIDE_MEANS, motion_totals, side_motion_means
 from playcast.operators.sides import CARRIES_BALL, ON_SIDE, rusher_teams, side_name, with_sides
@@ -92,13 +92,16 @@ def team_versions(rows: DataFrame, keys: Sequence[str], team_codes: Lookup) -> D
 
 
 def pair_sides(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the offense and defense rows of each snapshot side by side, under prefixed names."""
+    """Put the offense and defense rows of each snapshot side by side, under prefixed names.
+
+    ``versions`` is read several times, so pass a stored table.
+    """
     columns = [name for name in versions.columns if name not in (*keys, "side")]
     offense, defense = (
         versions.where(F.col("side") == side).selectExpr(*keys, *(f"{name} as {side}_{name}" for name in columns))
         for side in SIDES
     )
-    return join_skewed(offense, defense, keys)
+    return join_in_blocks(offense, defense, keys)
 
 
 def pivot_positions(players: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,12 +128,23 @@ def pivot_positions(players: DataFrame, keys: Sequence[str]) -> DataFrame:
     return two_sided.selectExpr(*keys, f"array({cells}) as position_pivot", *SIDE_MEANS)
 
 
-def _snapshot_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows once all but the rusher are anonymous: normally the rusher and one row per team."""
+def _clean_versions(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFrame:
+    """One cleaned row per snapshot, version of the play columns and team.
+
+    Home and away rows are merged for the cleaning and parted again after it. A version that has the
+    rusher row carries that row's measurements; other versions carry nulls.
+    """
     present = set(rows.columns)
-    shared = [*keys, "team", *(name for name in schemas.PLAY_COLUMNS if name in present)]
-    personal = (name for name in schemas.PLAYER_COLUMNS if name not in (*shared, "player_height", "player_weight"))
-    return rows.selectExpr(*shared, *(f"if({CARRIES_BALL}, {name}, null) as {name}" for name in personal)).distinct()
+    shared = [*keys, *(name for name in schemas.PLAY_COLUMNS if name in present)]
+    of_rusher = ["player_id", *schemas.names_of_type(schemas.PLAYER_COLUMNS, "double")]
+    versions = rows.groupBy(*shared, F.expr("if(team = 'away', 'home', team) as other_team")).agg(
+        F.expr("any(team <=> 'away') as has_away"),
+        F.expr("every(team <=> 'away') as only_away"),
+        *(F.expr(f"max({name}) filter (where {CARRIES_BALL}) as {name}") for name in of_rusher),
+    )
+    clean = cleaning.with_conditions(cleaning.on_field(versions, lookups.team_codes), lookups.surfaces)
+    teams = "if(only_away, array('away'), if(has_away, array('away', other_team), array(other_team)))"
+    return with_own_team(cleaning.with_formation_flags(clean).selectExpr("*", f"explode_outer({teams}) as team"))
 
 
 def _side_minima(side: str) -> list[str]:
@@ -147,12 +161,10 @@ def play_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFr
     Labelled rows keep their ``yards`` and lose impossible outcomes first. Where a snapshot's rows
     disagree on a value, the smallest wins, so the result does not depend on row order.
     """
-    rushers = rusher_teams(rows, keys)
     players = cleaning.with_build(cleaning.on_field(rows, lookups.team_codes))
-    measurements = pivot_positions(with_sides(players, keys, rushers), keys)
+    measurements = pivot_positions(with_sides(players, keys, rusher_teams(rows, keys)), keys)
 
-    versions = cleaning.on_field(_snapshot_versions(rows, keys), lookups.team_codes)
-    versions = cleaning.with_formation_flags(with_own_team(cleaning.with_conditions(versions, lookups.surfaces)))
+    versions = with_sides(_clean_versions(rows, keys, lookups), keys, rusher_teams(rows, keys, "player_position"))
     situation = [*(["yards"] if "yards" in rows.columns else []), *CONTEXT_COLUMNS]
     aggregates = [
         "max(is_rusher) as has_rusher",
@@ -160,7 +172,7 @@ def play_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFr
         *(minimum for side in SIDES for minimum in _side_minima(side)),
         *(f"min(if(is_rusher = 1, {source}, null)) as {name}" for name, source in RUSHER_COLUMNS.items()),
     ]
-    context = with_sides(versions, keys, rushers).groupBy(*keys).agg(*map(F.expr, aggregates)).where("has_rusher = 1")
+    context = versions.groupBy(*keys).agg(*map(F.expr, aggregates)).where("has_rusher = 1")
 
     teams = [f"{side}_{name}" for side in SIDES for name in (*SIDE_COLUMNS, "formation")]
     plays = context.join(measurements, list(keys))

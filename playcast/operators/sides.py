@@ -27,9 +27,9 @@ def sole_rushers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return rushers.where("_rows = 1").drop("_rows")
 
 
-def rusher_teams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rusher_team`` for each snapshot that has exactly one rusher row."""
-    return sole_rushers(rows, keys, ["team"]).withColumnRenamed("team", "rusher_team")
+def rusher_teams(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
+    """``rusher_team`` and any other columns of the rusher row, for each snapshot that has exactly one."""
+    return sole_rushers(rows, keys, ["team", *others]).withColumnRenamed("team", "rusher_team")
 
 
 def with_sides(rows: DataFrame, keys: Sequence[str], rushers: DataFrame | None = None) -> DataFrame:

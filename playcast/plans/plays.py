@@ -7,7 +7,7 @@ from playcast.football import POSITION_METRICS, SIDES
 from playcast.jobs import features
 from playcast.operators import cleaning, motion, outcomes, plays, sides
 from playcast.plans.common import lookups_of
-from playcast.sources.folders import new_folder
+from playcast.sources.folders import materialize, new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
 
@@ -60,7 +60,7 @@ def team_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the offense's and the defense's team context of each play in one row."""
-    return plays.pair_sides(team_context(spark, data_dir), PLAY_KEY)
+    return plays.pair_sides(materialize(team_context(spark, data_dir)), PLAY_KEY)
 
 
 def position_means(spark: SparkSession, data_dir: str) -> DataFrame:

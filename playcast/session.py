@@ -11,6 +11,8 @@ START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One training run generates more classes than the default keeps, and an evicted class runs cold again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that any running session can take on. They change how fast results come, never the results.

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playcast.operators.grouping import spread
+from playcast.operators.grouping import join_in_blocks, spread
 from playcast.plans import cleaning, forecasts, matrices, plays
 from playcast.sources.inputs import Inputs
 from tests.compare import TABLES, assert_same_rows
@@ -70,6 +70,16 @@ def test_feature_vectors_can_be_filtered_and_joined_further(spark, tiny_dir):
     assert entries.join(Inputs(spark, tiny_dir).results, "play_id").where("pos = 0 and col is not null").count() > 0
 
 
+def test_a_key_with_many_rows_on_both_sides_is_paired_in_full_by_many_tasks(spark, configure):
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    left = spark.range(300).selectExpr("if(id < 200, 0, id) as key", "id as a")
+    right = spark.range(260).selectExpr("case when id < 90 then 0 when id < 190 then -1 else id end as key", "id as b")
+    paired = join_in_blocks(left, right, ["key"], block_rows=16)
+    assert_same_rows(paired, left.join(right, "key"))
+    sizes = [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     narrow, wide = spark.range(0, 40_000, 1, 1), spark.range(0, 40_000, 1, 8)
     assert spread(wide) is wide
