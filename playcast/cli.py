@@ -6,13 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.forest.model import ForestSettings
 from playcast.jobs import features, ingest, publishing, scoring, training
 from playcast.jobs.model import Model
 from playcast.operators.lookups import Lookups
-from playcast.operators.matrix import TooFewPlays
 from playcast.plans import cleaning, exports, forecasts, matrices, models, plays, quality, results, streams
 from playcast.plans.common import Query
 from playcast.session import build_session
@@ -217,5 +217,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("playcast").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (FileNotFoundError, TooFewPlays) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"playcast: {error}\n")

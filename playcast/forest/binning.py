@@ -10,46 +10,50 @@ from pyspark.sql import functions as F
 from playcast.football import MIN_YARDS
 from playcast.functions.arrow import to_matrix
 from playcast.functions.numbers import each_entry
+from playcast.operators.matrix import TrainingMatrix
 
 MAX_BINS = 32
 
-# Scaled values are counted on a grid of this many cells per standard deviation. The odd shift keeps
-# cell edges, and with them all thresholds, away from round values such as 0 and 1.
-_CELLS_PER_UNIT = 256
-_GRID_SHIFT = 0.3819660113
+# Values are counted on a grid. The first term is fine relative to the feature's spread. The second is fine
+# relative to the value itself, for when an absurd reading has inflated that spread. The odd shift keeps
+# cell edges away from round values, which rounding noise would otherwise scatter over two cells.
+_GRID_CELL = "floor(128 * value + 64 * asinh(unscaled) + 0.3819660113D)"
+
+# A threshold lies nearly halfway to the next value. Exactly halfway, it could meet an unseen whole number.
+_INTO_GAP = 0.4858682718
 
 # A packed play is a run of bytes: its fold, its yard bin, then the bin of each feature.
 FOLD_BYTE, YARDS_BYTE, FIRST_FEATURE_BYTE = range(3)
 
 
-def find_cuts(matrix: DataFrame, width: int) -> list[np.ndarray]:
+def find_cuts(matrix: TrainingMatrix) -> list[np.ndarray]:
     """Rising thresholds for each scaled feature: between all of a few values, else at quantiles.
 
     The quantiles come from exact counts rather than from a sketch, so they do not depend on how the
-    plays are partitioned. At most ``width * MAX_BINS`` numbers reach the driver.
+    plays are partitioned. Fewer than ``MAX_BINS`` numbers per feature are collected.
     """
     cells = (
-        matrix.select(each_entry("features", "feature", "value"))
-        .groupBy("feature", F.expr(f"floor(value * {_CELLS_PER_UNIT} + {_GRID_SHIFT}D) as cell"))
-        .count()
+        matrix.rows.select(each_entry("features", "feature", "value"))
+        .withColumn("unscaled", matrix.encoder.unscale("feature", "value"))
+        .groupBy("feature", F.expr(f"{_GRID_CELL} as cell"))
+        .agg(F.count("*").alias("plays"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
     ranked = cells.selectExpr(
         "*",
-        "lead(cell) over (partition by feature order by cell) as next_cell",
-        "sum(count) over (partition by feature order by cell) as up_to_here",
-        "sum(count) over (partition by feature) as total",
+        "lead(lowest) over (partition by feature order by cell) - highest as gap",
+        "sum(plays) over (partition by feature order by cell) as up_to_here",
+        "sum(plays) over (partition by feature) as total",
         "count(*) over (partition by feature) as cells",
     )
-    ends_quantile = f"(up_to_here * {MAX_BINS}) div total > ((up_to_here - count) * {MAX_BINS}) div total"
-    chosen = ranked.where(f"next_cell is not null and (cells <= {MAX_BINS} or {ends_quantile})")
-    midway = f"((cell + 1 + next_cell) / 2 - {_GRID_SHIFT}D) / {_CELLS_PER_UNIT}"
-    cuts = [[] for _ in range(width)]
-    for feature, threshold in chosen.selectExpr("feature", midway).collect():
+    ends_quantile = f"(up_to_here * {MAX_BINS}) div total > ((up_to_here - plays) * {MAX_BINS}) div total"
+    chosen = ranked.where(f"gap is not null and (cells <= {MAX_BINS} or {ends_quantile})")
+    cuts = [[] for _ in range(matrix.width)]
+    for feature, threshold in chosen.selectExpr("feature", f"highest + {_INTO_GAP}D * gap").collect():
         cuts[feature].append(threshold)
     return [np.sort(thresholds) for thresholds in cuts]
 
 
-def pack_plays(matrix: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
+def pack_plays(matrix: TrainingMatrix, cuts: list[np.ndarray]) -> DataFrame:
     """Each play as one ``packed`` value. A feature's bin is the number of its cuts below the value."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def pack_plays(matrix: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
                 packed[:, FIRST_FEATURE_BYTE + feature] = thresholds.searchsorted(features[:, feature])
             yield pa.record_batch({"packed": pa.array(map(bytes, packed), pa.binary())})
 
-    return matrix.select("fold", "yards", "features").mapInArrow(pack, "packed binary")
+    return matrix.rows.select("fold", "yards", "features").mapInArrow(pack, "packed binary")
 
 
 def unpack_plays(values: Sequence[bytes], width: int) -> np.ndarray:

@@ -39,7 +39,7 @@ def grow_forests(
     """Grow one forest per spec, numbered from 0, and write their node table to a new folder."""
     spark = matrix.plays.sparkSession
     outcomes = [matrix.outcomes_outside(spec.held_out) for spec in specs]
-    cuts = find_cuts(matrix.rows, matrix.width)
+    cuts = find_cuts(matrix)
     layout = CellLayout(cuts)
     splitters = [Splitter(spec, seen, layout) for spec, seen in zip(specs, outcomes)]
     play_bytes = FIRST_FEATURE_BYTE + matrix.width
@@ -61,7 +61,7 @@ def grow_forests(
         for forest, spec in enumerate(specs)
     ]
     moving, histograms, folders = [], [], (f"{path}/pass-{number}" for number in count())
-    plays = pack_plays(matrix.rows, cuts).persist()
+    plays = pack_plays(matrix, cuts).persist()
     try:
         with scratch_folder(spark, "histograms") as scratch, dropping_used_shuffles(spark):
             while staying:

@@ -47,8 +47,8 @@ def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def size_curve(forecasts: DataFrame, truths: DataFrame) -> DataFrame:
     """The score of the equal blend of the best ``n_models``, for every number of models."""
-    scores = forecast_ops.mean_scores(forecast_ops.score(forecasts, truths)).select("crps", "model_name")
-    models = [name for _, name in sorted(collect_at_most(scores, MAX_MODELS, "models"))]
+    ranking = forecast_ops.best_models(forecast_ops.mean_scores(forecast_ops.score(forecasts, truths)), MAX_MODELS + 1)
+    models = [row.model_name for row in sorted(collect_at_most(ranking, MAX_MODELS, "models"))]
 
     def score_blends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plays, total = np.zeros(len(models), np.int64), np.zeros(len(models))

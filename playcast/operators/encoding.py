@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcast.functions.numbers import double_sql, each_entry, unit_vector
+from playcast.functions.numbers import double_array, double_sql, each_entry, unit_vector
 from playcast.functions.text import place_in, text_sql
 from playcast.sources.folders import materialize
 from playcast.sources.small import collect_at_most, small_table
@@ -108,3 +108,9 @@ class Encoder:
         sources = {feature.column: "double" if feature.value is None else "string" for feature in self.features}
         entries = ", ".join(feature.sql() for feature in self.features)
         return conform(rows, sources, keep).selectExpr(*keep, f"array({entries}) as features")
+
+    def unscale(self, index: str, entry: str) -> Column:
+        """The value behind an entry of a scaled vector, given the column that holds the entry's index."""
+        divisors = double_array(feature.std or 1 for feature in self.features)
+        means = double_array(feature.mean or 0 for feature in self.features)
+        return F.col(entry) * F.get(divisors, index) + F.get(means, index)

@@ -31,7 +31,8 @@ def test_clipping_does_not_feed_back_into_the_running_sum(spark):
 
 
 def test_ties_between_models_go_to_the_earlier_name(spark):
-    scores = small_table(spark, [("a", 0.3), ("c", 0.1), ("B", 0.1), ("d", 0.2)], "model_name string, crps double")
+    by_model = {"a": 0.5, "c": 0.3, "B": 0.1 + 0.2, "d": 0.4}
+    scores = small_table(spark, by_model.items(), "model_name string, crps double")
     assert [row.model_name for row in sorted(forecasts.best_models(scores, 3).collect())] == ["B", "c", "d"]
 
 

@@ -92,7 +92,7 @@ def test_trees_differ(trees):
 def test_with_all_features_drawn_each_split_is_the_best_candidate(matrix):
     yards, _, features = arrays_of(matrix)
     ranks = np.rint([1024 * ((yards < own).mean() + (yards == own).mean() / 2) for own in yards])
-    cuts = find_cuts(matrix.rows, matrix.width)
+    cuts = find_cuts(matrix)
 
     def error(plays, feature, threshold):
         sides = [ranks[plays & ((features[:, feature] <= threshold) == left)] for left in (True, False)]
@@ -129,12 +129,20 @@ def test_drawing_the_winner_is_like_drawing_half_of_the_features():
 def test_cuts_separate_few_values_and_balance_many(matrix):
     *_, features = arrays_of(matrix)
     names = [feature.name for feature in matrix.encoder.features]
-    cuts = dict(zip(names, find_cuts(matrix.rows, matrix.width)))
+    cuts = dict(zip(names, find_cuts(matrix)))
     assert (len(cuts["level"]), len(cuts["rusher_position_RB"]), len(cuts["box"])) == (0, 1, 4)
     sizes = np.bincount(cuts["speed"].searchsorted(features[:, names.index("speed")]))
     assert len(sizes) == MAX_BINS and sizes.max() < 1.5 * len(features) / MAX_BINS
 
 
+def test_absurd_readings_neither_hide_a_feature_nor_fail_the_forest(spark):
+    plays = made_up_plays()
+    plays[5][2], plays[6][4], plays[7][4] = 1e7, 1e308, 1e308
+    spoilt = matrix_of(spark, plays, folds=1)
+    ranked = rank_features(grow(spoilt, ForestSpec(SETTINGS)), spoilt.encoder.table(spark))
+    assert min(ranked.collect()).feature == "speed"
+
+
 @pytest.mark.parametrize("max_bytes", [1 << 30, 12_000], ids=["one broadcast", "several bundles"])
 def test_forecasts_are_the_mean_of_the_leaves_reached(matrix, nodes, trees, max_bytes):
     _, folds, features = arrays_of(matrix)
