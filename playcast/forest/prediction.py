@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from playcast.football import MIN_YARDS, YARD_BINS
 from playcast.functions.arrow import to_lists, to_matrix
 from playcast.sources.folders import materialize
 
-MAX_BROADCAST_BYTES = 192 << 20
+BUNDLE_BYTES = 256 << 20
 
-_NODE_BYTES = 32
+_NODE_BYTES = 20
 _ENTRY_BYTES = 9
 _DESCENTS_AT_ONCE = 1 << 13
 _LINKING_THREADS = 4
@@ -26,64 +27,72 @@ _TREE_ID = "shiftleft(bigint(forest), 32) + tree"
 class Forecaster:
     """Averages the leaves that a play reaches in the trees of a node table.
 
-    The trees are measured and cut into bundles of about ``max_bytes``. One bundle is broadcast once and
-    reused. More are applied one after another, with the running sums written out in between, so no task
-    ever holds more than one.
+    The settings bound a forest's size, however many plays it was grown on, but the bound is large. So
+    the trees are measured and broadcast in bundles of about ``bundle_bytes``. Several bundles are applied
+    one after another, with the running sums written out in between, and no task holds more than one.
     """
 
-    def __init__(self, nodes: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
-        self.nodes = nodes
+    def __init__(self, nodes: DataFrame, bundle_bytes: int = BUNDLE_BYTES):
         size = f"sum({_NODE_BYTES} + {_ENTRY_BYTES} * coalesce(array_size(yards), 0))"
         trees = sorted(nodes.groupBy("forest", F.expr(_TREE_ID)).agg(F.expr(size)).collect())
         forests, ids, sizes = np.array(trees).T
+        bundle_of = (np.cumsum(sizes) - sizes) // bundle_bytes
         self.trees_in = np.bincount(forests)
-        bundle = (np.cumsum(sizes) - sizes) // max_bytes
-        self.bundles = [(ids[bundle == number].min(), ids[bundle == number].max()) for number in np.unique(bundle)]
-        self._resident = None
+        self.bundles = [_broadcast(nodes, ids[bundle_of == number]) for number in np.unique(bundle_of)]
 
     def predict(self, plays: DataFrame, forest_column: str | None = None) -> DataFrame:
         """Replace ``features`` by ``pmf``, the chance of each yard bin.
 
         The forecast is the unweighted mean of all forests or, given a ``forest_column``, that of the one
-        forest which the column names for the play.
+        forest which the column names for the play. Such a play meets only the bundles with that forest.
         """
-        *earlier, last = self.bundles
-        for bundle in earlier:
-            forests = self._broadcast(*bundle)
-            plays = materialize(self._add_leaves(plays, forests, forest_column, dropped=()))
-            for forest in forests.values():
-                forest.destroy()
-        self._resident = self._resident or self._broadcast(*last)
-        return self._add_leaves(plays, self._resident, forest_column, dropped=("features",))
-
-    def _broadcast(self, first_tree: int, last_tree: int) -> dict[int, Broadcast]:
-        """One broadcast per forest, so that a task loads only the forests that its plays ask for."""
-        bundle = self.nodes.where(f"{_TREE_ID} between {first_tree} and {last_tree}")
-        table = bundle.drop("right_plays", "gain").toArrow()
-        numbers = sorted(pc.unique(table["forest"]).to_pylist())
-        with ThreadPoolExecutor(_LINKING_THREADS) as pool:
-            linked = pool.map(lambda number: _link(table.filter(pc.equal(table["forest"], number))), numbers)
-            return dict(zip(numbers, map(self.nodes.sparkSession.sparkContext.broadcast, linked)))
-
-    def _add_leaves(
-        self, plays: DataFrame, forests: dict[int, Broadcast], forest_column: str | None, dropped: tuple[str, ...]
-    ) -> DataFrame:
-        kept = [name for name in plays.columns if name not in ("pmf", *dropped)]
         voters = self.trees_in * (1 if forest_column else np.count_nonzero(self.trees_in))
-
-        def add_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                features = to_matrix(batch["features"], len(batch["features"][0]))
-                pmf = np.zeros((len(batch), YARD_BINS))
-                if "pmf" in batch.schema.names:
-                    pmf += to_matrix(batch["pmf"], YARD_BINS)
-                for number, forest in forests.items():
-                    served = batch[forest_column].to_numpy() == number if forest_column else np.ones(len(batch), bool)
-                    if served.any():
-                        pmf[served] += _sum_leaves(features[served], **forest.value) / voters[number]
-                yield batch.select(kept).append_column("pmf", to_lists(pmf))
-
-        return plays.mapInArrow(add_leaves, plays.selectExpr(*kept, "cast(null as array<double>) as pmf").schema)
+        *earlier, last = self.bundles
+        finished = []
+        for bundle, following in zip(earlier, self.bundles[1:]):
+            if forest_column:
+                forest = F.col(forest_column)
+                summed = materialize(_add_leaves(plays.where(forest <= max(bundle)), bundle, voters, forest_column))
+                finished.append(summed.where(forest < min(following)).drop("features"))
+                waiting = plays.where(forest > max(bundle)).withColumn("pmf", F.array_repeat(F.lit(0.0), YARD_BINS))
+                plays = summed.where(forest >= min(following)).unionByName(waiting)
+            else:
+                plays = materialize(_add_leaves(plays, bundle, voters))
+        return reduce(DataFrame.unionByName, finished, _add_leaves(plays, last, voters, forest_column, is_last=True))
+
+
+def _broadcast(nodes: DataFrame, tree_ids: np.ndarray) -> dict[int, Broadcast]:
+    """A run of trees as one broadcast per forest, so that a task loads only the forests that its plays ask for."""
+    table = nodes.where(f"{_TREE_ID} between {tree_ids[0]} and {tree_ids[-1]}").drop("right_plays", "gain").toArrow()
+    numbers = sorted(pc.unique(table["forest"]).to_pylist())
+    with ThreadPoolExecutor(_LINKING_THREADS) as pool:
+        linked = pool.map(lambda number: _link(table.filter(pc.equal(table["forest"], number))), numbers)
+        return dict(zip(numbers, map(nodes.sparkSession.sparkContext.broadcast, linked)))
+
+
+def _add_leaves(
+    plays: DataFrame,
+    bundle: dict[int, Broadcast],
+    voters: np.ndarray,
+    forest_column: str | None = None,
+    is_last: bool = False,
+) -> DataFrame:
+    """Add the bundle's share to each play's ``pmf``. Each tree of forest ``n`` is one of ``voters[n]``."""
+    kept = [name for name in plays.columns if name != "pmf" and not (is_last and name == "features")]
+
+    def add_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            features = to_matrix(batch["features"], len(batch["features"][0]))
+            pmf = np.zeros((len(batch), YARD_BINS))
+            if "pmf" in batch.schema.names:
+                pmf += to_matrix(batch["pmf"], YARD_BINS)
+            for number, forest in bundle.items():
+                served = batch[forest_column].to_numpy() == number if forest_column else np.ones(len(batch), bool)
+                if served.any():
+                    pmf[served] += _sum_leaves(features[served], **forest.value) / voters[number]
+            yield batch.select(kept).append_column("pmf", to_lists(pmf))
+
+    return plays.mapInArrow(add_leaves, plays.selectExpr(*kept, "cast(null as array<double>) as pmf").schema)
 
 
 def _link(nodes: pa.Table) -> dict[str, np.ndarray]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playcast.functions.field import has_yard_bin
 from playcast.operators.folds import run_number
+from playcast.operators.grouping import spread
 from playcast.operators.results import current_results, merge_labelled_plays
 from playcast.sources import exports
 from playcast.sources.tables import MergedTable, StoredTable, store
@@ -45,4 +46,5 @@ def backfill_results(results: DataFrame, path: str, loads: int = 3) -> DataFrame
 def grow_history(tracking: DataFrame, feed: DataFrame, results: DataFrame, path: str) -> DataFrame:
     """Merge labelled feed plays into the stored history at ``path``, which starts as a copy of ``tracking``."""
     table = StoredTable(tracking.sparkSession, path)
-    return table.replace(merge_labelled_plays(table.read() if table.exists() else tracking, feed, results))
+    history = spread(table.read() if table.exists() else tracking)
+    return table.replace(merge_labelled_plays(history, feed, results))

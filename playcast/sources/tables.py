@@ -44,14 +44,13 @@ class Versions:
             if label == _FULL:
                 folders.clear()
             folders.append(folder)
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been published under {self.path}")
         return folders
 
     def newest(self) -> str:
         """The folder of the last finished write."""
-        folders = self.current()
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been published under {self.path}")
-        return folders[-1]
+        return self.current()[-1]
 
     @contextmanager
     def publish(self, label: str = _FULL) -> Iterator[str]:
@@ -68,19 +67,18 @@ class Versions:
 class StoredTable:
     """A Parquet table that is replaced as a whole or grows load by load."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = Versions(spark, path)
-        self.schema = schema
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self.versions.current())
+        return bool(self.versions.committed())
 
     def read(self) -> DataFrame:
-        """The committed rows. A table of known schema that was never written reads as empty."""
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*self.versions.current())
-        return self.spark.read.parquet(*(self.versions.current() or [self.versions.newest()]))
+        """The committed rows."""
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*self.versions.current())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""
@@ -94,9 +92,9 @@ class StoredTable:
             self._write(rows, label)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        self.schema = rows.schema
         with self.versions.publish(label) as folder:
             rows.write.parquet(folder)
+        self._schema = rows.schema
 
 
 class MergedTable(StoredTable):
@@ -107,20 +105,17 @@ class MergedTable(StoredTable):
     up they are folded into a new full version.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        schema: StructType | None = None,
-        max_loads: int = 64,
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_loads: int = 64):
+        super().__init__(spark, path)
         self.combine = combine
         self.max_loads = max_loads
 
     def read(self) -> DataFrame:
-        return self.combine(super().read())
+        return self.combine(self.read_uncombined())
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all loads, for a reader that picks a few keys before it combines them."""
+        return super().read()
 
     def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert new keys and update known ones, unless a load with the given id is already in."""

@@ -1,25 +1,29 @@
 """A stream of results that keeps each model's daily score current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.field import has_yard_bin
-from playcast.operators import forecasts as forecast_ops
-from playcast.operators.grouping import latest_per_key
+from playcast.operators.forecasts import score
+from playcast.operators.grouping import join_skewed
 from playcast.operators.results import current_results
 from playcast.sources import schemas
-from playcast.sources.tables import MergedTable, StoredTable
+from playcast.sources.folders import materialize, scratch_folder
+from playcast.sources.tables import MergedTable
 from playcast.streaming.base import BatchwiseJob
 
 
+def _add_up_days(totals: DataFrame) -> DataFrame:
+    days = totals.groupBy("model_name", "result_date")
+    return days.agg(F.sum("plays").alias("plays"), F.sum("crps_sum").alias("crps_sum"))
+
+
 class DailyScores(BatchwiseJob):
-    """Scores fixed forecasts as their results arrive, and keeps the means per model in ``<output>/daily``.
+    """Scores fixed forecasts as their results arrive, and keeps totals per model and day in ``<output>/daily``.
 
-    ``<output>/ledger`` holds each forecast's score under its play's highest result, null after a void. A
-    micro-batch scores only the plays that it names, and the daily means are summed anew from the ledger,
-    so revisions, voids and late results need no subtraction.
+    ``<output>/results`` remembers each play's current result. A micro-batch scores only the results that it
+    adds and those that they displace, and the latter are subtracted. The sums are decimals, so a revision
+    or void takes back exactly what was added.
     """
 
     columns = schemas.PLAY_RESULTS
@@ -27,21 +31,26 @@ class DailyScores(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, forecasts: DataFrame):
         super().__init__(spark, output)
         self.forecasts = forecasts
-        newest = partial(latest_per_key, keys=forecast_ops.FORECAST_KEY, version="result_id")
-        self.ledger = MergedTable(spark, f"{output}/ledger", newest)
-        self.daily = StoredTable(spark, f"{output}/daily")
+        self.results = MergedTable(spark, f"{output}/results", current_results)
+        self.daily = MergedTable(spark, f"{output}/daily", _add_up_days)
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The valid results that become current (``sign`` 1) and those that cease to be (``sign`` -1)."""
+        known = self.results.read_uncombined() if self.results.exists() else arrived.limit(0)
+        before = current_results(join_skewed(known, arrived, schemas.PLAY_KEY, "left_semi"))
+        after = current_results(before.unionByName(arrived))
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        net = signed.groupBy("play_id", "yards", F.expr("cast(received_at as date) as result_date"))
+        return net.agg(F.sum("sign").alias("sign")).where(has_yard_bin(F.col("yards")) & F.expr("sign != 0"))
 
     def process(self, rows: DataFrame, load_id: str) -> None:
-        results = current_results(rows).select(
-            "play_id",
-            "result_id",
-            F.expr("cast(received_at as date) as result_date"),
-            has_yard_bin(F.col("yards")).alias("stands"),
-            F.expr("coalesce(yards, 0) as yards"),
-        )
-        scores = forecast_ops.score(self.forecasts, results)
-        self.ledger.merge(scores.withColumn("crps", F.expr("if(stands, crps, null)")).drop("stands", "yards"), load_id)
-        self.daily.replace(forecast_ops.mean_scores(self.ledger.read().where("crps is not null"), "result_date"))
+        # The totals go first: should the job stop in between, the repeated micro-batch skips them.
+        with scratch_folder(self.spark, "changes") as scratch:
+            scores = score(self.forecasts, materialize(self._changes(current_results(rows)), scratch))
+            totals = scores.selectExpr("*", "sign as plays", "cast(sign * crps as decimal(38, 22)) as crps_sum")
+            self.daily.merge(totals, load_id)
+        self.results.merge(rows, load_id)
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        days = self.daily.read().where("plays > 0")
+        return days.selectExpr("model_name", "result_date", "plays", "double(crps_sum) / plays as crps")

@@ -143,15 +143,15 @@ def test_absurd_readings_neither_hide_a_feature_nor_fail_the_forest(spark):
     assert min(ranked.collect()).feature == "speed"
 
 
-@pytest.mark.parametrize("max_bytes", [1 << 30, 12_000], ids=["one broadcast", "several bundles"])
-def test_forecasts_are_the_mean_of_the_leaves_reached(matrix, nodes, trees, max_bytes):
+@pytest.mark.parametrize("bundle_bytes", [1 << 30, 5_000], ids=["one broadcast", "several bundles"])
+def test_forecasts_are_the_mean_of_the_leaves_reached(matrix, nodes, trees, bundle_bytes):
     _, folds, features = arrays_of(matrix)
     by_forest = np.zeros((3, len(features), 199))
     for tree in trees:
         for leaf in tree.leaves:
             by_forest[tree.forest, reaches(leaf, features)] += np.array(leaf.pmf) / SETTINGS.trees
-    forecaster = Forecaster(nodes, max_bytes)
-    assert (len(forecaster.bundles) > 1) == (max_bytes == 12_000)
+    forecaster = Forecaster(nodes, bundle_bytes)
+    assert (len(forecaster.bundles) > 3) == (bundle_bytes == 5_000)
     for column, expected in ((None, by_forest.mean(axis=0)), ("fold", by_forest[folds, np.arange(len(folds))])):
         forecasts = sorted(forecaster.predict(matrix.rows, column).select("play_id", "pmf").collect())
         np.testing.assert_allclose([row.pmf for row in forecasts], expected, atol=1e-12)
