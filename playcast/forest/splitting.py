@@ -18,6 +18,7 @@ from playcast.forest.model import ForestSpec
 # A block's count and rank sum share one 64-bit word, so MAX_BLOCK_PLAYS * _TOP_RANK must fit 31 bits.
 MAX_BLOCK_PLAYS = 1 << 20
 _TOP_RANK = 1 << 10
+_ROWS_AT_ONCE = 512
 
 
 class Split(NamedTuple):
@@ -33,7 +34,9 @@ class CellLayout:
     """Where each bin of each feature lies in a flat histogram, whose last cell holds the node's totals.
 
     Cells are grouped in one slab per bin number, features with the most bins first. Every slab thus
-    lines up with the start of the one before it, and sums or maxima across bins are slice operations.
+    lines up with the start of the one before it, and sums across bins are slice operations. A cell is
+    ``starts[bin] + places[feature]``; ``bin_at`` and ``feature_at`` invert that, and ``cells_of`` lists a
+    feature's cells, padded with cell 0.
     """
 
     def __init__(self, cuts: Sequence[np.ndarray]):
@@ -68,11 +71,12 @@ class Block:
     def histograms(self, nodes: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
         """For each node's rows and each cell: the count and rank sum of the rows in that bin or a higher one."""
         words = np.zeros((len(nodes), self.layout.size), np.int64)
+        # The view must be taken here: ``np.add.at`` is twenty times slower on a dtype that has been pickled.
         tallies = tallies.view(np.int64).ravel()
-        per_row, step = self.cells.shape[1], 512
+        per_row = self.cells.shape[1]
         for histogram, rows in zip(words, nodes):
-            for start in range(0, len(rows), step):
-                some = rows[start : start + step]
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                some = rows[start : start + _ROWS_AT_ONCE]
                 np.add.at(histogram, self.cells.take(some, 0).ravel(), tallies[self.yard_bins[some]].repeat(per_row))
         slabs = self.layout.slabs
         for (start, width), (lower, _) in zip(slabs[:1:-1], slabs[-2:0:-1]):
@@ -122,6 +126,7 @@ class Splitter:
         passed_over = self.passed_over(trees, nodes)
         merits = self._merits(histograms)
         merits[:, : len(layout.places)] = 0
+        # Strike out each node's best feature in turn, until the furthest place that any tree drew is reached.
         each = np.arange(len(merits))
         cells, gains = [], []
         for _ in range(passed_over.max() + 1):

@@ -31,9 +31,9 @@ _FALLBACKS = {
 
 
 def _count_rows(rows: DataFrame) -> DataFrame:
-    """Row counts per play. A 64-bit digest stands in for the bulky play columns when finding repeats."""
-    digest = ", ".join(f"{name} is null, {name}" for name in schemas.PLAY_COLUMNS)
-    slim = rows.selectExpr(*schemas.PLAYER_COLUMNS, "rusher_id", f"xxhash64({digest}) as digest")
+    """Row counts per play. A 64-bit digest tells a player's rows apart, so the shuffles stay narrow."""
+    digest = ", ".join(f"{name} is null, {name}" for name in schemas.TRACKING)
+    slim = rows.selectExpr("play_id", "player_id", "team", "rusher_id", f"xxhash64({digest}) as digest")
     copies = slim.groupBy(slim.columns).count()
     counts = (
         "sum(count) as n_rows",

@@ -1,6 +1,8 @@
 """From play rows to numeric vectors: vocabularies, indicators, one feature order and scaling."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,13 +63,33 @@ class Feature(NamedTuple):
     mean: float | None = None
     std: float | None = None
 
-    def sql(self) -> str:
-        """The feature's entry in the vector. A constant feature is centred but not divided."""
-        if self.value is None:
-            entry = f"coalesce(double({self.column}), 0D)"
-        else:
-            entry = f"if({self.column} = {text_sql(self.value)}, 1D, 0D)"
-        return entry if self.mean is None else f"({entry} - {double_sql(self.mean)}) / {double_sql(self.std or 1)}"
+    @property
+    def centre(self) -> float:
+        return self.mean or 0.0
+
+    @property
+    def divisor(self) -> float:
+        """A constant feature is centred but not divided."""
+        return self.std or 1.0
+
+
+def _numbers_sql(features: Iterable[Feature]) -> str:
+    """An array of scaled numeric columns."""
+    entries = (
+        f"(coalesce(double({feature.column}), 0D) - {double_sql(feature.centre)}) / {double_sql(feature.divisor)}"
+        for feature in features
+    )
+    return f"array({', '.join(entries)})"
+
+
+def _indicators_sql(column: str, features: Iterable[Feature]) -> str:
+    """An array of one column's scaled indicators. They are a single constant, so many do not bloat the plan."""
+    levels = [
+        {"value": it.value, "hit": (1 - it.centre) / it.divisor, "miss": (0 - it.centre) / it.divisor}
+        for it in features
+    ]
+    constant = f"from_json({text_sql(json.dumps(levels))}, 'array<struct<value: string, hit: double, miss: double>>')"
+    return f"transform({constant}, _level -> if({column} = _level.value, _level.hit, _level.miss))"
 
 
 class Encoder:
@@ -106,11 +128,12 @@ class Encoder:
     def encode(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The kept columns and ``features``. A null or absent number counts as 0, an unseen value sets nothing."""
         sources = {feature.column: "double" if feature.value is None else "string" for feature in self.features}
-        entries = ", ".join(feature.sql() for feature in self.features)
-        return conform(rows, sources, keep).selectExpr(*keep, f"array({entries}) as features")
+        runs = groupby(self.features, lambda feature: None if feature.value is None else feature.column)
+        arrays = (_indicators_sql(category, run) if category else _numbers_sql(run) for category, run in runs)
+        return conform(rows, sources, keep).selectExpr(*keep, f"concat({', '.join(arrays)}) as features")
 
     def unscale(self, index: str, entry: str) -> Column:
         """The value behind an entry of a scaled vector, given the column that holds the entry's index."""
-        divisors = double_array(feature.std or 1 for feature in self.features)
-        means = double_array(feature.mean or 0 for feature in self.features)
+        divisors = double_array(feature.divisor for feature in self.features)
+        means = double_array(feature.centre for feature in self.features)
         return F.col(entry) * F.get(divisors, index) + F.get(means, index)

@@ -6,8 +6,8 @@ The play table is built from two narrow reductions over mostly different columns
 * play columns are reduced to their distinct versions first, so text is cleaned once per snapshot
   rather than once per player.
 
-Both aggregate before they shuffle and neither gathers a snapshot's rows, so an oversized snapshot
-does not end up in one task.
+Raw rows meet their rusher's team in a join that splits hot keys, and every later step aggregates before
+it shuffles, so an oversized snapshot does not end up in one task.
 """
 
 from collections.abc import Sequence

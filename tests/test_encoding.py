@@ -39,6 +39,12 @@ def test_unseen_values_and_absent_columns_count_as_missing(spark, encoder):
     assert (vectors(encoder, small_table(spark, [(9, 2)], "unexpected int, rising int")) == missing).all()
 
 
+def test_thousands_of_categories_each_get_their_indicator(spark):
+    rows = spark.range(3_000).selectExpr("id", "lpad(string(id), 4, '0') as kind")
+    encoded = Encoder.of([], encoding.learn_vocabularies(rows, ["kind"])).encode(rows, ["id"])
+    assert encoded.where("size(features) = 3000 and array_position(features, 1D) = id + 1").count() == 3_000
+
+
 def test_an_encoder_survives_saving(spark, encoder, tmp_path):
     encoder.save(spark, str(tmp_path))
     assert Encoder.load(spark, str(tmp_path)).features == encoder.features
