@@ -25,6 +25,8 @@ _INTO_GAP = 0.4858682718
 # A packed play is a run of bytes: its fold, its yard bin, then the bin of each feature.
 FOLD_BYTE, YARDS_BYTE, FIRST_FEATURE_BYTE = range(3)
 
+_ROWS_PER_RUN = 512
+
 
 def find_cuts(matrix: TrainingMatrix) -> list[np.ndarray]:
     """Rising thresholds for each scaled feature: between all of a few values, else at quantiles.
@@ -72,3 +74,16 @@ def pack_plays(matrix: TrainingMatrix, cuts: list[np.ndarray]) -> DataFrame:
 def unpack_plays(values: Sequence[bytes], width: int) -> np.ndarray:
     """Packed plays, given singly or in runs, as one row of bytes per play."""
     return np.frombuffer(b"".join(values), np.uint8).reshape(-1, FIRST_FEATURE_BYTE + width)
+
+
+def in_runs(rows: np.ndarray) -> list[np.ndarray]:
+    """Views of consecutive rows, few enough that the work on one stays in the processor's cache."""
+    return [rows[start : start + _ROWS_PER_RUN] for start in range(0, len(rows), _ROWS_PER_RUN)]
+
+
+def by_column(packed: np.ndarray) -> np.ndarray:
+    """Packed plays with one contiguous row per byte position, for testing many plays on one feature."""
+    columns = np.empty(packed.shape[::-1], packed.dtype)
+    for source, target in zip(in_runs(packed), in_runs(columns.T)):
+        target[:] = source
+    return columns

@@ -10,14 +10,14 @@ the limits only decide what is shuffled.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched, count
+from itertools import accumulate, batched, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from playcast.forest.binning import FIRST_FEATURE_BYTE, find_cuts, pack_plays
 from playcast.forest.model import ForestSpec, read_nodes
-from playcast.forest.passes import OpenNode, Passes
+from playcast.forest.passes import OpenNode, Passes, counts_per_node
 from playcast.forest.splitting import MAX_BLOCK_PLAYS, CellLayout, Splitter
 from playcast.operators.matrix import TrainingMatrix
 from playcast.session import dropping_used_shuffles
@@ -41,20 +41,8 @@ def grow_forests(
     outcomes = [matrix.outcomes_outside(spec.held_out) for spec in specs]
     cuts = find_cuts(matrix)
     layout = CellLayout(cuts)
-    splitters = [Splitter(spec, seen, layout) for spec, seen in zip(specs, outcomes)]
-    play_bytes = FIRST_FEATURE_BYTE + matrix.width
-    passes = Passes(cuts, splitters, task_plays=min(MAX_BLOCK_PLAYS, max(1, task_bytes // play_bytes)))
-
-    # Every counting task sends a histogram per node, so beyond a handful each must have plays to justify it.
-    cores = spark.sparkContext.defaultParallelism
-    counters = min(cores, max(8, 4 * int(matrix.outcomes.sum()) // passes.task_plays))
-    nodes_per_pass = max(1, TASK_HISTOGRAM_BYTES // passes.histogram_bytes)
-
-    def is_worth_moving(node: OpenNode) -> bool:
-        levels_left = specs[node.forest].settings.max_depth - len(node.path)
-        histogram_bytes = (2**levels_left - 1) * len(node.trees) * counters * passes.histogram_bytes / 2
-        moved_bytes = node.plays * play_bytes * math.ceil(len(node.trees) / TREES_PER_TASK)
-        return node.plays <= passes.task_plays and moved_bytes <= histogram_bytes
+    limits = _Limits(matrix, specs, layout, task_bytes)
+    passes = Passes(cuts, [Splitter(spec, seen, layout) for spec, seen in zip(specs, outcomes)], limits.task_plays)
 
     staying = [
         OpenNode(forest, tuple(range(spec.settings.trees)), int(outcomes[forest].sum()))
@@ -65,19 +53,62 @@ def grow_forests(
     try:
         with scratch_folder(spark, "histograms") as scratch, dropping_used_shuffles(spark):
             while staying:
-                nodes, staying, number = staying[:nodes_per_pass], staying[nodes_per_pass:], len(histograms)
-                counted = passes.count_in_place(plays.coalesce(counters), nodes, histograms)
+                nodes, staying, number = staying[: limits.pass_nodes], staying[limits.pass_nodes :], len(histograms)
+                counted = passes.count_in_place(plays.coalesce(limits.counting_tasks), nodes, histograms)
                 histograms.append(materialize(counted, f"{scratch}/{number}"))
                 decided = materialize(passes.decide(histograms[number], nodes), next(folders))
                 for child in _children(nodes, decided, cuts, number):
-                    (moving if is_worth_moving(child) else staying).append(child)
-            for jobs in _in_waves(moving, cores * PASS_BYTES_PER_CORE // play_bytes):
-                passes.finish_in_tasks(plays, jobs).write.parquet(next(folders))
+                    (moving if limits.is_worth_moving(child) else staying).append(child)
+                if limits.can_move_at_once(staying):
+                    moving, staying = moving + staying, []
+            for nodes in limits.in_waves(moving):
+                passes.finish_in_tasks(plays, nodes).write.parquet(next(folders))
     finally:
         plays.unpersist()
     return read_nodes(spark, path)
 
 
+class _Limits:
+    """What fits a task and a pass, and whether a node's plays or its histograms are cheaper to shuffle."""
+
+    def __init__(self, matrix: TrainingMatrix, specs: Sequence[ForestSpec], layout: CellLayout, task_bytes: int):
+        cores = matrix.plays.sparkSession.sparkContext.defaultParallelism
+        self.specs = specs
+        self.play_bytes = FIRST_FEATURE_BYTE + matrix.width
+        self.histogram_bytes = 8 * counts_per_node(layout)
+        self.task_plays = min(MAX_BLOCK_PLAYS, max(1, task_bytes // self.play_bytes))
+        self.pass_nodes = max(1, TASK_HISTOGRAM_BYTES // self.histogram_bytes)
+        self.pass_bytes = cores * PASS_BYTES_PER_CORE
+        # Every counting task sends a histogram per node, so beyond a handful each must have plays to justify it.
+        self.counting_tasks = min(cores, max(8, 4 * int(matrix.outcomes.sum()) // self.task_plays))
+
+    def _bytes_if_moved(self, node: OpenNode) -> float:
+        copies = math.ceil(len(node.trees) / TREES_PER_TASK)
+        return node.plays * self.play_bytes * copies if node.plays <= self.task_plays else math.inf
+
+    def is_worth_moving(self, node: OpenNode) -> bool:
+        """If it stays, only every other node below it is counted, and histograms compress to half or less."""
+        splits = len(node.trees) * (2 ** (self.specs[node.forest].settings.max_depth - len(node.path)) - 1)
+        return self._bytes_if_moved(node) <= splits * self.counting_tasks * self.histogram_bytes / 4
+
+    def can_move_at_once(self, nodes: Sequence[OpenNode]) -> bool:
+        """What a single pass can move is not worth a pass per level."""
+        return all(total <= self.pass_bytes for total in accumulate(map(self._bytes_if_moved, nodes)))
+
+    def in_waves(self, nodes: Sequence[OpenNode]) -> Iterator[list[OpenNode]]:
+        """The nodes with few enough trees each for one task, in runs that one pass can move."""
+        wave, plays = [], 0
+        for node in nodes:
+            for trees in batched(node.trees, TREES_PER_TASK):
+                if wave and ((plays + node.plays) * self.play_bytes > self.pass_bytes or len(wave) == PASS_SUBTREES):
+                    yield wave
+                    wave, plays = [], 0
+                wave.append(node._replace(trees=trees))
+                plays += node.plays
+        if wave:
+            yield wave
+
+
 def _children(
     nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.ndarray], pass_number: int
 ) -> Iterator[OpenNode]:
@@ -94,17 +125,3 @@ def _children(
             is_larger = right == (2 * right_plays >= parent.plays)
             path = (*parent.path, (feature, first_right, right))
             yield OpenNode(parent.forest, tuple(trees), plays, path, (pass_number, index) if is_larger else None)
-
-
-def _in_waves(nodes: Sequence[OpenNode], max_plays: int) -> Iterator[list[OpenNode]]:
-    """The nodes with few enough trees each for one task, in runs that one pass can move."""
-    wave, plays = [], 0
-    for node in nodes:
-        for trees in batched(node.trees, TREES_PER_TASK):
-            if wave and (plays + node.plays > max_plays or len(wave) == PASS_SUBTREES):
-                yield wave
-                wave, plays = [], 0
-            wave.append(node._replace(trees=trees))
-            plays += node.plays
-    if wave:
-        yield wave

@@ -14,19 +14,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playcast.football import YARD_BINS
-from playcast.forest.binning import FIRST_FEATURE_BYTE, FOLD_BYTE, unpack_plays
+from playcast.forest.binning import FIRST_FEATURE_BYTE, FOLD_BYTE, by_column, in_runs, unpack_plays
 from playcast.forest.model import NODE_SCHEMA
-from playcast.forest.splitting import Block, Splitter
+from playcast.forest.splitting import Block, CellLayout, Splitter
 from playcast.forest.subtrees import NodeRows, finish_subtrees
 from playcast.sources.small import small_table
 
 # The splits from the root down, each as its feature, the first bin that goes right, and whether the path does.
 Path = tuple[tuple[int, int, bool], ...]
 
-_PLAYS_PER_PIECE = 1024
 _HISTOGRAMS_PER_BATCH = 256
 
 
+def counts_per_node(layout: CellLayout) -> int:
+    """A node's counts are its plays per yard bin, then the number of plays and their rank sum for each cell."""
+    return YARD_BINS + 2 * layout.size
+
+
 class OpenNode(NamedTuple):
     """A node still to be decided. Without bootstrap, all trees that took the same path share its plays.
 
@@ -58,7 +62,6 @@ class Passes:
     def __init__(self, cuts: Sequence[np.ndarray], splitters: Sequence[Splitter], task_plays: int):
         self.cuts, self.splitters, self.task_plays = cuts, splitters, task_plays
         self.layout = splitters[0].layout
-        self.histogram_bytes = 8 * (YARD_BINS + 2 * self.layout.size)
         self.schema = to_arrow_schema(StructType.fromDDL(NODE_SCHEMA))
 
     def _may_split(self, node: OpenNode) -> bool:
@@ -74,7 +77,7 @@ class Passes:
             siblings[node.forest, node.counted_path].append(index)
         families = list(siblings.values())
         lengths = [
-            self.histogram_bytes // 8 if any(self._may_split(nodes[index]) for index in family) else YARD_BINS
+            counts_per_node(self.layout) if any(self._may_split(nodes[index]) for index in family) else YARD_BINS
             for family in families
         ]
 
@@ -142,8 +145,7 @@ class Passes:
             for packed, rows_on in self._blocks(batches):
                 for job, node in zip(jobs, nodes):
                     if len(rows := rows_on(node.forest, node.path)):
-                        runs = np.array_split(rows, 1 + len(rows) // _PLAYS_PER_PIECE)
-                        pieces = [packed.take(run, 0).tobytes() for run in runs]
+                        pieces = [packed.take(run, 0).tobytes() for run in in_runs(rows)]
                         yield pa.record_batch({"job": np.full(len(pieces), job), "packed": pieces})
 
         def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,7 @@ class Passes:
         values = (value for batch in batches for value in batch["packed"].to_numpy(zero_copy_only=False))
         for some in batched(values, self.task_plays):
             packed = unpack_plays(some, len(self.cuts))
-            yield packed, self._row_finder(np.ascontiguousarray(packed.T))
+            yield packed, self._row_finder(by_column(packed))
 
     def _row_finder(self, columns: np.ndarray) -> Callable[[int, Path], np.ndarray]:
         last_at_depth = {}

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,12 @@ from playcast.football import MIN_YARDS, YARD_BINS
 from playcast.functions.arrow import to_lists, to_matrix
 from playcast.sources.folders import materialize
 
-BUNDLE_BYTES = 256 << 20
+BUNDLE_BYTES = 384 << 20
+
+# The most that a node, and each yard bin in a leaf, take up once linked.
+_NODE_BYTES = 24
+_ENTRY_BYTES = 16
 
-_NODE_BYTES = 20
-_ENTRY_BYTES = 9
 _DESCENTS_AT_ONCE = 1 << 13
 _LINKING_THREADS = 4
 _TREE_ID = "shiftleft(bigint(forest), 32) + tree"
@@ -89,40 +92,63 @@ def _add_leaves(
             for number, forest in bundle.items():
                 served = batch[forest_column].to_numpy() == number if forest_column else np.ones(len(batch), bool)
                 if served.any():
-                    pmf[served] += _sum_leaves(features[served], **forest.value) / voters[number]
+                    pmf[served] += _sum_leaves(forest.value, features[served]) / voters[number]
             yield batch.select(kept).append_column("pmf", to_lists(pmf))
 
     return plays.mapInArrow(add_leaves, plays.selectExpr(*kept, "cast(null as array<double>) as pmf").schema)
 
 
-def _link(nodes: pa.Table) -> dict[str, np.ndarray]:
-    """One forest's nodes as arrays in which a split points to its left child and a leaf to itself."""
+def _link(nodes: pa.Table) -> SimpleNamespace:
+    """One forest's nodes as arrays in which a split points to its left child and a leaf to itself.
+
+    The chances of yard bins that most leaves have form a dense table; the others are listed leaf by leaf.
+    """
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    number = nodes["node"].to_numpy()
+    number, is_leaf = nodes["node"].to_numpy(), nodes["feature"].is_null().to_numpy()
     address = nodes["tree"].to_numpy().astype(np.int64) << 32 | number
-    entries = pc.list_value_length(nodes["yards"]).fill_null(0).to_numpy()
-    return {
-        "roots": np.flatnonzero(number == 1),
-        "depth": int(number.max()).bit_length() - 1,
-        "feature": nodes["feature"].fill_null(0).to_numpy(),
-        "threshold": nodes["threshold"].fill_null(np.inf).to_numpy(),
-        "left": address.searchsorted(np.where(entries > 0, address, address + number)).astype(np.int32),
-        "first_entry": np.concatenate([[0], np.cumsum(entries)]).astype(np.int32),
-        "yard_bin": (pc.list_flatten(nodes["yards"]).to_numpy().astype(np.int16) - MIN_YARDS).astype(np.uint8),
-        "chance": pc.list_flatten(nodes["counts"]).to_numpy() / nodes["plays"].to_numpy().repeat(entries),
-    }
-
-
-def _sum_leaves(features, roots, depth, feature, threshold, left, first_entry, yard_bin, chance) -> np.ndarray:
+    leaf_of, leaves = np.cumsum(is_leaf, dtype=np.int32) - 1, int(is_leaf.sum())
+
+    owner = pc.list_parent_indices(nodes["yards"]).to_numpy()
+    yard_bin = (pc.list_flatten(nodes["yards"]).to_numpy().astype(np.int16) - MIN_YARDS).astype(np.uint8)
+    leaf, chance = leaf_of[owner], pc.list_flatten(nodes["counts"]).to_numpy() / nodes["plays"].to_numpy()[owner]
+    is_common = 2 * np.bincount(yard_bin, minlength=YARD_BINS) >= leaves
+    common = is_common[yard_bin]
+    common_chances = np.zeros((leaves, is_common.sum()))
+    common_chances[leaf[common], np.cumsum(is_common)[yard_bin[common]] - 1] = chance[common]
+    return SimpleNamespace(
+        roots=np.flatnonzero(number == 1),
+        depth=int(number.max()).bit_length() - 1,
+        feature=nodes["feature"].fill_null(0).to_numpy(),
+        threshold=nodes["threshold"].fill_null(np.inf).to_numpy(),
+        left=address.searchsorted(np.where(is_leaf, address, address + number)).astype(np.int32),
+        leaf_of=leaf_of,
+        common_bins=np.flatnonzero(is_common),
+        common_chances=common_chances,
+        first_rare=leaf[~common].searchsorted(np.arange(leaves + 1)).astype(np.int32),
+        rare_bins=yard_bin[~common],
+        rare_chances=chance[~common],
+    )
+
+
+def _reach_leaves(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray:
+    """For each play and tree, the number of the leaf that the play falls into."""
+    first_feature = np.arange(len(features))[:, None] * features.shape[1]
+    at = np.tile(forest.roots, (len(features), 1))
+    for _ in range(forest.depth):
+        at = forest.left.take(at) + (features.take(first_feature + forest.feature.take(at)) > forest.threshold.take(at))
+    return forest.leaf_of.take(at)
+
+
+def _sum_leaves(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray:
     """For each play, the sum over the trees, always in the same order, of the leaf distributions it reaches."""
-    sums = []
-    for plays in np.array_split(features, min(len(features), 1 + len(features) * len(roots) // _DESCENTS_AT_ONCE)):
-        play = np.arange(len(plays))[:, None]
-        at = np.tile(roots, (len(plays), 1))
-        for _ in range(depth):
-            at = left.take(at) + (plays.take(play * plays.shape[1] + feature.take(at)) > threshold.take(at))
-        first, sizes = first_entry.take(at), first_entry.take(at + 1) - first_entry.take(at)
-        entry = (first.ravel() - sizes.cumsum() + sizes.ravel()).repeat(sizes.ravel()) + np.arange(sizes.sum())
-        cell = (play * YARD_BINS).repeat(sizes.sum(axis=1)) + yard_bin.take(entry)
-        sums.append(np.bincount(cell, chance.take(entry), len(plays) * YARD_BINS))
-    return np.concatenate(sums).reshape(-1, YARD_BINS)
+    sums = np.zeros((len(features), YARD_BINS))
+    step = max(1, _DESCENTS_AT_ONCE // len(forest.roots))
+    for start in range(0, len(features), step):
+        leaf, some = _reach_leaves(forest, features[start : start + step]), sums[start : start + step]
+        some[:, forest.common_bins] = forest.common_chances.take(leaf, axis=0).sum(axis=1)
+        ends = forest.first_rare.take(leaf + 1)
+        sizes = ends - forest.first_rare.take(leaf)
+        entry = (ends.ravel() - sizes.cumsum()).repeat(sizes.ravel()) + np.arange(sizes.sum())
+        cell = (np.arange(len(some)) * YARD_BINS).repeat(sizes.sum(axis=1)) + forest.rare_bins.take(entry)
+        some += np.bincount(cell, forest.rare_chances.take(entry), some.size).reshape(some.shape)
+    return sums

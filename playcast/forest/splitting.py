@@ -12,13 +12,12 @@ from typing import NamedTuple
 import numpy as np
 
 from playcast.football import YARD_BINS
-from playcast.forest.binning import FIRST_FEATURE_BYTE, YARDS_BYTE
+from playcast.forest.binning import FIRST_FEATURE_BYTE, YARDS_BYTE, in_runs
 from playcast.forest.model import ForestSpec
 
 # A block's count and rank sum share one 64-bit word, so MAX_BLOCK_PLAYS * _TOP_RANK must fit 31 bits.
 MAX_BLOCK_PLAYS = 1 << 20
 _TOP_RANK = 1 << 10
-_ROWS_AT_ONCE = 512
 
 
 class Split(NamedTuple):
@@ -57,12 +56,13 @@ class Block:
     def __init__(self, packed: np.ndarray, layout: CellLayout):
         self.layout = layout
         self.yard_bins = packed[:, YARDS_BYTE].astype(np.intp)
-        bins = packed[:, FIRST_FEATURE_BYTE:]
+        runs = in_runs(packed[:, FIRST_FEATURE_BYTE:])
+        needed = max(np.count_nonzero(bins, axis=1).max() for bins in runs)
         cell_type = np.min_scalar_type(layout.size)
-        cells = layout.starts.astype(cell_type)[bins] + layout.places.astype(cell_type)
-        cells.sort(axis=1)
-        unneeded = (bins == 0).sum(axis=1).min()
-        self.cells = np.column_stack([cells[:, unneeded:], np.full(len(bins), layout.size - 1, cell_type)])
+        starts, places = layout.starts.astype(cell_type), layout.places.astype(cell_type)
+        self.cells = np.full((len(packed), needed + 1), layout.size - 1, cell_type)
+        for bins, cells in zip(runs, in_runs(self.cells)):
+            cells[:, :needed] = np.sort(starts.take(bins) + places, axis=1)[:, len(places) - needed :]
 
     def outcomes(self, rows: np.ndarray) -> np.ndarray:
         """How many of the rows fall in each yard bin."""
@@ -75,8 +75,7 @@ class Block:
         tallies = tallies.view(np.int64).ravel()
         per_row = self.cells.shape[1]
         for histogram, rows in zip(words, nodes):
-            for start in range(0, len(rows), _ROWS_AT_ONCE):
-                some = rows[start : start + _ROWS_AT_ONCE]
+            for some in in_runs(rows):
                 np.add.at(histogram, self.cells.take(some, 0).ravel(), tallies[self.yard_bins[some]].repeat(per_row))
         slabs = self.layout.slabs
         for (start, width), (lower, _) in zip(slabs[:1:-1], slabs[-2:0:-1]):

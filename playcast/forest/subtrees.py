@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from playcast.football import MIN_YARDS
-from playcast.forest.binning import FIRST_FEATURE_BYTE
+from playcast.forest.binning import FIRST_FEATURE_BYTE, by_column
 from playcast.forest.splitting import Block, Split, Splitter
 
 # So many nodes' histograms fit a processor's cache together.
@@ -60,7 +60,7 @@ def finish_subtrees(packed: np.ndarray, root: int, trees: Sequence[int], splitte
     is counted; the other's histogram is the parent's minus that one.
     """
     block = Block(packed, splitter.layout)
-    columns = np.ascontiguousarray(packed[:, FIRST_FEATURE_BYTE:].T)
+    columns = by_column(packed)[FIRST_FEATURE_BYTE:]
 
     def stays_open(node: _Node) -> bool:
         if splitter.settings.may_split(node.number, len(node.rows)):
