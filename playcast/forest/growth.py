@@ -21,7 +21,7 @@ from playcast.forest.passes import OpenNode, Passes, counts_per_node
 from playcast.forest.splitting import MAX_BLOCK_PLAYS, CellLayout, Splitter
 from playcast.operators.matrix import TrainingMatrix
 from playcast.session import dropping_used_shuffles
-from playcast.sources.folders import materialize, scratch_folder
+from playcast.sources.folders import cached, materialize, scratch_folder
 
 # What one task may hold: packed plays, and the histograms of one pass.
 TASK_PLAY_BYTES = 64 << 20
@@ -49,22 +49,22 @@ def grow_forests(
         for forest, spec in enumerate(specs)
     ]
     moving, histograms, folders = [], [], (f"{path}/pass-{number}" for number in count())
-    plays = pack_plays(matrix, cuts).persist()
-    try:
-        with scratch_folder(spark, "histograms") as scratch, dropping_used_shuffles(spark):
-            while staying:
-                nodes, staying, number = staying[: limits.pass_nodes], staying[limits.pass_nodes :], len(histograms)
-                counted = passes.count_in_place(plays.coalesce(limits.counting_tasks), nodes, histograms)
-                histograms.append(materialize(counted, f"{scratch}/{number}"))
-                decided = materialize(passes.decide(histograms[number], nodes), next(folders))
-                for child in _children(nodes, decided, cuts, number):
-                    (moving if limits.is_worth_moving(child) else staying).append(child)
-                if limits.can_move_at_once(staying):
-                    moving, staying = moving + staying, []
-            for nodes in limits.in_waves(moving):
-                passes.finish_in_tasks(plays, nodes).write.parquet(next(folders))
-    finally:
-        plays.unpersist()
+    with (
+        cached(pack_plays(matrix, cuts)) as plays,
+        scratch_folder(spark, "histograms") as scratch,
+        dropping_used_shuffles(spark),
+    ):
+        while staying:
+            nodes, staying, number = staying[: limits.pass_nodes], staying[limits.pass_nodes :], len(histograms)
+            counted = passes.count_in_place(plays.coalesce(limits.counting_tasks), nodes, histograms)
+            histograms.append(materialize(counted, f"{scratch}/{number}"))
+            decided = materialize(passes.decide(histograms[number], nodes), next(folders))
+            for child in _children(nodes, decided, cuts, number):
+                (moving if limits.is_worth_moving(child) else staying).append(child)
+            if limits.can_move_at_once(staying):
+                moving, staying = moving + staying, []
+        for nodes in limits.in_waves(moving):
+            passes.finish_in_tasks(plays, nodes).write.parquet(next(folders))
     return read_nodes(spark, path)
 
 

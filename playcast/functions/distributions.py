@@ -1,14 +1,14 @@
 """Distributions of yards as array columns: a ``pmf`` has the chance of each yard bin, a ``cdf`` its running sum.
 
 Spark has no running sum over an array, and folding one out of ``aggregate`` takes quadratic time, so
-the two functions that need one are vectorised Arrow functions. The rest is native.
+the functions that need one are vectorised Arrow functions. The rest is native.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from playcast.football import MAX_YARDS, MIN_YARDS, YARD_BINS
 from playcast.functions.arrow import to_lists, to_matrix
@@ -17,6 +17,15 @@ from playcast.functions.numbers import unit_vector
 
 MASS_TOLERANCE = 1e-6
 DEFECTS = ("wrong_length", "not_finite", "has_negative", "wrong_mass")
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
+_HEADLINES = StructType(
+    [
+        *(StructField(name, IntegerType()) for name in QUANTILES),
+        StructField("loss_chance", DoubleType()),
+        StructField("first_down_chance", DoubleType()),
+    ]
+)
 
 
 def cdf_of(pmf: np.ndarray) -> np.ndarray:
@@ -50,6 +59,21 @@ def crps(pmf: pa.Array, yards: pa.Array) -> pa.Array:
     return pa.array(crps_of(to_matrix(pmf, YARD_BINS), yards.to_numpy()))
 
 
+@F.arrow_udf(_HEADLINES)
+def headlines(pmf: pa.Array, distance: pa.Array) -> pa.Array:
+    """The ``QUANTILES`` of a usable pmf, and its chances of a loss and of gaining the distance or more.
+
+    A quantile is the fewest yards at which the cdf reaches the share, or null if it never does.
+    """
+    cdf = cdf_of(to_matrix(pmf, YARD_BINS))
+    reached = (cdf >= share for share in QUANTILES.values())
+    quantiles = [pa.array(bins.argmax(axis=1) + MIN_YARDS, pa.int32(), ~bins.any(axis=1)) for bins in reached]
+    one_yard_short = distance.fill_null(0).to_numpy().astype(np.int64) - 1 - MIN_YARDS
+    falls_short = np.where(one_yard_short < 0, 0, cdf[np.arange(len(cdf)), one_yard_short.clip(0, YARD_BINS - 1)])
+    first_down = pa.array(1 - falls_short, mask=distance.is_null().to_numpy(zero_copy_only=False))
+    return pa.StructArray.from_arrays([*quantiles, pa.array(cdf[:, -1 - MIN_YARDS]), first_down], _HEADLINES.names)
+
+
 def _has_all_bins(pmf: str) -> str:
     return f"array_size({pmf}) <=> {YARD_BINS}"
 
@@ -87,16 +111,3 @@ def expected_yards(pmf: str) -> Column:
     """The mean of the distribution."""
     terms = f"transform({pmf}, (chance, place) -> chance * (place + {MIN_YARDS}))"
     return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
-
-
-def chance_of_at_most(cdf: str, yards: Column) -> Column:
-    """The cdf at any whole number of yards: 0 below the first bin and its last value above the last."""
-    return F.when(yards < MIN_YARDS, 0.0).when(
-        yards.isNotNull(), F.get(cdf, (F.least(yards, F.lit(MAX_YARDS)) - MIN_YARDS).cast("int"))
-    )
-
-
-def quantile(cdf: str, share: float) -> Column:
-    """The fewest yards at which the cdf reaches the share, or null if it never does."""
-    place = f"array_position(transform({cdf}, chance -> chance >= {share!r}D), true)"
-    return F.expr(f"get(sequence({MIN_YARDS}, {MAX_YARDS}), int({place}) - 1)")

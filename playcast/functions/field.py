@@ -30,7 +30,9 @@ def turn_around(angle: Column, flip: Column) -> Column:
 
 def fits_on_field(yards: Column, yards_left: Column) -> Column:
     """False only where a known gain or loss would carry the ball past a goal line."""
-    return F.coalesce((yards_left.cast("bigint") - yards).between(0, GOAL_TO_GOAL), F.lit(True))
+    half = GOAL_TO_GOAL / 2
+    from_midfield = F.abs(yards_left - half - yards)
+    return F.coalesce(from_midfield <= half, F.lit(True))
 
 
 def has_yard_bin(yards: Column) -> Column:

@@ -12,7 +12,7 @@ from playcast.operators.folds import FOLDS
 from playcast.operators.lookups import Lookups
 from playcast.operators.matrix import TrainingMatrix
 from playcast.operators.plays import play_table, spread_arrays
-from playcast.sources.folders import materialize, scratch_folder
+from playcast.sources.folders import cached, materialize, scratch_folder
 from playcast.sources.schemas import PLAY_KEY
 from playcast.sources.tables import Versions, store
 
@@ -26,7 +26,8 @@ def store_players(tracking: DataFrame, lookups: Lookups, path: str) -> DataFrame
 def store_sides(tracking: DataFrame, columns: Sequence[str], output: str) -> dict[str, DataFrame]:
     """Publish ``<output>/offense`` and ``<output>/defense``, and return them by side."""
     sided = cleaning.with_finite_numbers(sides.with_sides(tracking, PLAY_KEY))
-    return {side: store(rows, f"{output}/{side}") for side, rows in sides.split_by_side(sided, columns).items()}
+    with cached(sided.select("is_on_offense", *columns)) as players:
+        return {side: store(rows, f"{output}/{side}") for side, rows in sides.split_by_side(players, columns).items()}
 
 
 def store_plays(tracking: DataFrame, lookups: Lookups, path: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from playcast.session import tune
 
+_FEW_PARTITIONS = 64
 _ROWS_KEPT_TOGETHER = 2048
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over all cores before costly row work, if it would leave most of them idle.
+    """Deal a small file scan out over all cores before costly row work, if it would leave most of them idle.
 
     A scan of any real size has enough partitions and is returned as it is. Rows move in runs by their
     place in the file, which is the same on a retry and does not depend on any key.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > min(cores, _FEW_PARTITIONS):
         return scan
     run = f"int(pmod(monotonically_increasing_id() div {_ROWS_KEPT_TOGETHER}, {cores})) as _run"
     return scan.selectExpr("*", run).repartitionById(cores, "_run").drop("_run")

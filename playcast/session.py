@@ -1,5 +1,6 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -56,5 +57,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # Loopback TCP can drop packets when large Arrow batches fill a worker's socket in both directions.
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     }
     return build_session({**local, **(settings or {})})

@@ -79,3 +79,12 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of the block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
