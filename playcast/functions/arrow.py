@@ -1,7 +1,25 @@
-"""Moving equal-length array columns between Arrow and NumPy inside tasks."""
+"""Vectorised column functions, and moving equal-length array columns between Arrow and NumPy."""
+
+from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def column_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Like ``arrow_udf``, but bound anew on each use, so that it does not cling to a stopped Spark context."""
+
+    def decorate(on_arrays: Callable) -> Callable[..., Column]:
+        @wraps(on_arrays)
+        def on_columns(*columns: Column | str) -> Column:
+            return F.arrow_udf(on_arrays, return_type)(*columns)
+
+        return on_columns
+
+    return decorate
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -8,24 +8,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from playcast.football import MAX_YARDS, MIN_YARDS, YARD_BINS
-from playcast.functions.arrow import to_lists, to_matrix
+from playcast.functions.arrow import column_function, to_lists, to_matrix
 from playcast.functions.field import has_yard_bin
 from playcast.functions.numbers import unit_vector
+from playcast.sources.schemas import ddl
 
 MASS_TOLERANCE = 1e-6
 DEFECTS = ("wrong_length", "not_finite", "has_negative", "wrong_mass")
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-_HEADLINES = StructType(
-    [
-        *(StructField(name, IntegerType()) for name in QUANTILES),
-        StructField("loss_chance", DoubleType()),
-        StructField("first_down_chance", DoubleType()),
-    ]
-)
+_HEADLINES = {**dict.fromkeys(QUANTILES, "int"), "loss_chance": "double", "first_down_chance": "double"}
 
 
 def cdf_of(pmf: np.ndarray) -> np.ndarray:
@@ -47,19 +41,19 @@ def crps_of(pmf: np.ndarray, yards: np.ndarray) -> np.ndarray:
     return np.square(errors, out=errors).mean(axis=-1)
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
+@column_function("array<double>")
 def cumulative(pmf: pa.Array) -> pa.Array:
     """The cdf of a usable pmf."""
     return to_lists(cdf_of(to_matrix(pmf, YARD_BINS)))
 
 
-@F.arrow_udf(DoubleType())
+@column_function("double")
 def crps(pmf: pa.Array, yards: pa.Array) -> pa.Array:
     """The continuous ranked probability score of a usable pmf against known yards. Lower is better."""
     return pa.array(crps_of(to_matrix(pmf, YARD_BINS), yards.to_numpy()))
 
 
-@F.arrow_udf(_HEADLINES)
+@column_function(ddl(_HEADLINES))
 def headlines(pmf: pa.Array, distance: pa.Array) -> pa.Array:
     """The ``QUANTILES`` of a usable pmf, and its chances of a loss and of gaining the distance or more.
 
@@ -71,7 +65,7 @@ def headlines(pmf: pa.Array, distance: pa.Array) -> pa.Array:
     one_yard_short = distance.fill_null(0).to_numpy().astype(np.int64) - 1 - MIN_YARDS
     falls_short = np.where(one_yard_short < 0, 0, cdf[np.arange(len(cdf)), one_yard_short.clip(0, YARD_BINS - 1)])
     first_down = pa.array(1 - falls_short, mask=distance.is_null().to_numpy(zero_copy_only=False))
-    return pa.StructArray.from_arrays([*quantiles, pa.array(cdf[:, -1 - MIN_YARDS]), first_down], _HEADLINES.names)
+    return pa.StructArray.from_arrays([*quantiles, pa.array(cdf[:, -1 - MIN_YARDS]), first_down], list(_HEADLINES))
 
 
 def _has_all_bins(pmf: str) -> str:
