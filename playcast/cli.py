@@ -14,8 +14,7 @@ from playcast.jobs import features, ingest, publishing, scoring, training
 from playcast.jobs.model import Model
 from playcast.operators.lookups import Lookups
 from playcast.plans import cleaning, exports, forecasts, matrices, models, plays, quality, results, streams
-from playcast.plans.common import Query
-from playcast.session import build_session
+from playcast.session import Query, build_session
 from playcast.sources import schemas
 from playcast.sources.exports import read_export_files
 from playcast.sources.inputs import Inputs, read_parquet

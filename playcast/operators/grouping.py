@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.session import tune
-
 _FEW_PARTITIONS = 64
-_ROWS_KEPT_TOGETHER = 2048
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, run_rows: int = 2048) -> DataFrame:
     """Deal a small file scan out over all cores before costly row work, if it would leave most of them idle.
 
     A scan of any real size has enough partitions and is returned as it is. Rows move in runs by their
@@ -20,7 +17,7 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > min(cores, _FEW_PARTITIONS):
         return scan
-    run = f"int(pmod(monotonically_increasing_id() div {_ROWS_KEPT_TOGETHER}, {cores})) as _run"
+    run = f"int(pmod(monotonically_increasing_id() div {run_rows}, {cores})) as _run"
     return scan.selectExpr("*", run).repartitionById(cores, "_run").drop("_run")
 
 
@@ -39,9 +36,8 @@ def join_skewed(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     """Join detail rows to a table that grows with them, splitting hot keys over many tasks.
 
     There is no hint: Spark broadcasts the summary only while it is under the session's size limit.
-    Beyond it both sides are shuffled and adaptive execution, as ``tune`` sets it up, cuts up hot partitions.
+    Beyond it both sides are shuffled and adaptive execution, as ``session.tune`` sets it up, cuts up hot partitions.
     """
-    tune(rows.sparkSession)
     return rows.join(summary, list(keys), how)
 
 

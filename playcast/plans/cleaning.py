@@ -8,6 +8,7 @@ from playcast.jobs import features
 from playcast.operators import cleaning, sides
 from playcast.operators.plays import with_own_team
 from playcast.plans.common import lookups_of
+from playcast.session import query
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
@@ -15,29 +16,34 @@ from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
 _IDS = ("play_id", "player_id")
 
 
+@query
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean player rows of the history, without rusherless plays and impossible outcomes."""
     inputs = Inputs(spark, data_dir)
     return features.store_players(inputs.tracking, lookups_of(inputs), new_folder(spark, "clean"))
 
 
+@query
 def preprocess_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each feed delivery that has one rusher row, with the team codes learned from the history."""
     inputs = Inputs(spark, data_dir)
     return cleaning.player_table(inputs.feed, DELIVERY_KEY, lookups_of(inputs))
 
 
+@query
 def classify_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy the stadium labels and class them as open (1), closed (0) or unknown (-1)."""
     classified = cleaning.with_stadium(Inputs(spark, data_dir).tracking)
     return classified.select(*_IDS, "stadium_type", "stadium_label", "stadium_type_clean")
 
 
+@query
 def score_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each weather note from 3 (indoors) to -3 (snow)."""
     return cleaning.with_weather(Inputs(spark, data_dir).tracking).select(*_IDS, "game_weather", "weather_score")
 
 
+@query
 def recode_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each turf spelling and flag natural grass."""
     inputs = Inputs(spark, data_dir)
@@ -45,6 +51,7 @@ def recode_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoded.select(*_IDS, "turf", "surface", "turf_natural")
 
 
+@query
 def reconcile_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save one spelling per team, and apply it to the possession, home and visitor codes."""
     inputs = Inputs(spark, data_dir)
@@ -52,6 +59,7 @@ def reconcile_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_team_codes(inputs.tracking, team_codes).select(*_IDS, *cleaning.TEAM_COLUMNS, "field_position")
 
 
+@query
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the wind speed text as a plain number: a double or else -1, and an integer or else 1."""
     trimmed = Inputs(spark, data_dir).tracking.withColumn("trimmed", strip(F.col("wind_speed")))
@@ -63,28 +71,33 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def clean_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one wind speed from numbers, ranges and gust notes; -1 if there is none."""
     return cleaning.with_wind_speed(Inputs(spark, data_dir).tracking).select(*_IDS, "wind_speed", "wind_speed_clean")
 
 
+@query
 def encode_compass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce wind directions to compass letters and give their bearing in half turns; -1 if unknown."""
     encoded = cleaning.with_wind_direction(Inputs(spark, data_dir).tracking)
     return encoded.select(*_IDS, "wind_direction", "compass", "wind_direction_clean")
 
 
+@query
 def clock_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the game clock as seconds."""
     return cleaning.with_clock(Inputs(spark, data_dir).tracking).select(*_IDS, "game_clock", "clock_seconds")
 
 
+@query
 def body_mass_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player's height in inches and body mass index."""
     measured = cleaning.with_build(Inputs(spark, data_dir).tracking)
     return measured.select(*_IDS, "player_height", "player_weight", "height_inches", "bmi")
 
 
+@query
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the at most seventeen wind bearings by their number of rows. Each spelling is cleaned only once."""
     spellings = Inputs(spark, data_dir).tracking.groupBy("wind_direction").count()
@@ -93,12 +106,14 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bearings.selectExpr("row_number() over (order by n_rows desc, wind_direction_clean) as frequency_rank", "*")
 
 
+@query
 def role_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag home possession, the home half, the ball carrier and the direction of play."""
     inputs = Inputs(spark, data_dir)
     return cleaning.with_roles(inputs.tracking, lookups_of(inputs).team_codes).select(*_IDS, *cleaning.ROLE_FLAGS)
 
 
+@query
 def filter_valid_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows whose gain or loss fits into the yards left on the field."""
     inputs = Inputs(spark, data_dir)
@@ -106,6 +121,7 @@ def filter_valid_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_impossible_outcomes(measured).select(*_IDS, "yard_line", "yards_left", "yards")
 
 
+@query
 def standardize_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror leftward plays, so that places and headings are comparable across all plays."""
     directed = cleaning.with_direction(cleaning.with_finite_numbers(Inputs(spark, data_dir).tracking))
@@ -113,6 +129,7 @@ def standardize_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*_IDS, "yard_line_std", "x_std", "y_std", "x_rel", "dir_rad", "dir_std")
 
 
+@query
 def side_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player the score and the reconciled code of their own team."""
     inputs = Inputs(spark, data_dir)
@@ -120,12 +137,14 @@ def side_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_own_team(recoded).select(*_IDS, "team", "score", "team_code")
 
 
+@query
 def attach_rusher_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each player of a play with one rusher row which team has the ball, and whether it is theirs."""
     sided = sides.with_sides(Inputs(spark, data_dir).tracking, PLAY_KEY)
     return sided.select(*_IDS, "team", "rusher_team", "is_on_offense")
 
 
+@query
 def split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store offense and defense players as two tables with prefixed columns, and return both stacked."""
     columns = (*_IDS, "team", "player_position", "x", "y", "speed", "accel")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.jobs import training
 from playcast.operators.lookups import Lookups
 from playcast.operators.matrix import TooFewPlays
+from playcast.session import Query
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.small import small_table
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 DELIVERY_FORECAST_SCHEMA = "batch_id bigint, play_id bigint, cdf array<double>"
 
 

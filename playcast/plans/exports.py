@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.jobs import ingest, scoring
 from playcast.operators.grouping import spread
 from playcast.plans.common import empty_if_too_few_plays
+from playcast.session import query
 from playcast.sources import exports
 from playcast.sources.folders import new_folder, scratch_folder
 from playcast.sources.inputs import Inputs
 
 
+@query
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a typed tracking table, with bad lines quarantined beside it."""
     with scratch_folder(spark, "exports") as csv_path:
@@ -17,6 +19,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         return ingest.load_exports(exports.read_export_files(spark, csv_path, "\n"), new_folder(spark, "loaded"))
 
 
+@query
 @empty_if_too_few_plays("play_id bigint, cdf array<double>")
 def forecast_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything: train the ensemble on the CSV exports and publish a forecast file for the feed."""
@@ -27,16 +30,19 @@ def forecast_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         return scoring.train_and_forecast(spark, csv_path, feed_path, data_dir, output, line_end="\n")
 
 
+@query
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export's lines by what loading does with them, so that none goes missing unnoticed."""
     return exports.account_for_lines(spread(Inputs(spark, data_dir).export_lines))
 
 
+@query
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export lines that loading would quarantine, with the reason, for repair at the source."""
     return exports.rejected_lines(spread(Inputs(spark, data_dir).export_lines))
 
 
+@query
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the narrowest type of each export column, with the counts of the values that force it."""
     return exports.infer_types(spread(Inputs(spark, data_dir).export_lines))

@@ -10,34 +10,40 @@ from playcast.jobs import publishing
 from playcast.operators import blending, forecasts
 from playcast.operators.grouping import join_skewed
 from playcast.operators.results import newest_situation, truths
+from playcast.session import query
 from playcast.sources import forecast_files
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import PLAY_KEY
 
 
+@query
 def validate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's forecasts that are misshapen, incomplete, negative, off in mass, or proper."""
     return forecasts.count_defects(Inputs(spark, data_dir).forecasts)
 
 
+@query
 def pmf_to_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each usable forecast as the chances of gaining at most so many yards."""
     usable = forecasts.usable(Inputs(spark, data_dir).forecasts)
     return usable.select(*forecasts.FORECAST_KEY, cumulative("pmf").alias("cdf"))
 
 
+@query
 def crps_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every usable forecast against its play's result, to find the plays that a model got most wrong."""
     inputs = Inputs(spark, data_dir)
     return forecasts.score(inputs.forecasts, truths(inputs.results)).select(*forecasts.FORECAST_KEY, "yards", "crps")
 
 
+@query
 def crps_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's mean continuous ranked probability score. Lower is better."""
     return forecasts.mean_scores(crps_by_play(spark, data_dir))
 
 
+@query
 def crps_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's mean score per down and formation, as the play's newest delivery states them."""
     situations = newest_situation(Inputs(spark, data_dir).feed, "down", "offense_formation")
@@ -45,22 +51,26 @@ def crps_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.mean_scores(placed, "down", "offense_formation")
 
 
+@query
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five models with the best scores."""
     return forecasts.best_models(crps_by_model(spark, data_dir), publishing.MODELS_KEPT)
 
 
+@query
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average all usable forecasts of each play."""
     return blending.mean_pmf(Inputs(spark, data_dir).forecasts)
 
 
+@query
 def best_five_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five best models and, for every play, the cumulative form of their average forecast."""
     inputs = Inputs(spark, data_dir)
     return publishing.store_best_blend(inputs.forecasts, inputs.results, new_folder(spark, "best-models"))
 
 
+@query
 def write_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each play's average forecast as a CSV line, and return the files' cells one per row."""
     published = publishing.publish_mean_forecasts(Inputs(spark, data_dir).forecasts, new_folder(spark, "published"))
@@ -69,24 +79,28 @@ def write_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("play_id", name, F.col("chance").alias("probability"))
 
 
+@query
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the average of the best one, two, three and more models, to show how many are worth keeping."""
     inputs = Inputs(spark, data_dir)
     return blending.size_curve(inputs.forecasts, truths(inputs.results))
 
 
+@query
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the models so that their blend scores best, and compare it with equal weights."""
     inputs = Inputs(spark, data_dir)
     return blending.fit_weights(inputs.forecasts, truths(inputs.results))
 
 
+@query
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, in ten bands of stated chance, whether things happen as often as each model says."""
     inputs = Inputs(spark, data_dir)
     return forecasts.calibration(inputs.forecasts, truths(inputs.results))
 
 
+@query
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boil each forecast down to three quantiles and the chances of a loss and of a first down."""
     inputs = Inputs(spark, data_dir)

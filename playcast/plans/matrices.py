@@ -13,6 +13,7 @@ from playcast.operators.outcomes import play_outcomes
 from playcast.operators.plays import spread_arrays
 from playcast.plans.common import lookups_of
 from playcast.plans.plays import distinct_outcomes
+from playcast.session import query
 from playcast.sources.folders import materialize, new_folder, scratch_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY
@@ -28,6 +29,7 @@ def _encoded_feed(inputs: Inputs) -> tuple[encoding.Encoder, DataFrame]:
     return saved.encoder, saved.encoder.encode(spread_arrays(saved.plays(inputs.feed)), DELIVERY_KEY)
 
 
+@query
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the history's formations and positions, and encode each feed row's as indicators."""
     inputs = Inputs(spark, data_dir)
@@ -38,6 +40,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.feed.select(*DELIVERY_KEY, "player_id", *vectors, *indicators)
 
 
+@query
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training play's unscaled feature vector, and save the order of the features."""
     inputs = Inputs(spark, data_dir)
@@ -47,6 +50,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.encode(plays, ["play_id", "yards"])
 
 
+@query
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the scaler: each feature's place, name, mean, spread and divisor."""
     inputs = Inputs(spark, data_dir)
@@ -57,18 +61,21 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.selectExpr("feature_index", "feature", "mean", "std", "if(std = 0, 1, std) as divisor")
 
 
+@query
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training play's scaled features, target and fold, beside the state that encoded them."""
     inputs = Inputs(spark, data_dir)
     return store_matrix(inputs.tracking, lookups_of(inputs), new_folder(spark, "matrix"))
 
 
+@query
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each usable feed delivery's features, laid out and scaled as the training plays' were."""
     _, vectors = _encoded_feed(Inputs(spark, data_dir))
     return vectors
 
 
+@query
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's mean and spread in the feed, in training units: 0 and 1 mean no drift."""
     encoder, vectors = _encoded_feed(Inputs(spark, data_dir))
@@ -77,17 +84,20 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.toDF("feature_index", "feature", "mean_shift", "spread_ratio")
 
 
+@query
 def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each play's yards as a bin and as a distribution with all its mass there."""
     yards = F.col("yards")
     return distinct_outcomes(spark, data_dir).withColumns({"bin_index": yard_bin(yards), "target": point_mass(yards)})
 
 
+@query
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all plays, in the order of their ids, into ten consecutive folds."""
     return with_folds(materialize(Inputs(spark, data_dir).tracking.select("play_id").distinct()), "play_id")
 
 
+@query
 def histogram_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fold with the plain yards histogram of the others: the mark that a model must beat."""
     plays = with_folds(materialize(play_outcomes(Inputs(spark, data_dir).tracking)), "play_id")

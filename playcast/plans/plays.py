@@ -7,6 +7,7 @@ from playcast.football import POSITION_METRICS, SIDES
 from playcast.jobs import features
 from playcast.operators import cleaning, motion, outcomes, plays, sides
 from playcast.plans.common import lookups_of
+from playcast.session import query
 from playcast.sources.folders import materialize, new_folder
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY
@@ -22,18 +23,21 @@ def _measured_players(tracking: DataFrame) -> DataFrame:
     return sides.with_sides(players, PLAY_KEY, sides.rusher_teams(tracking, PLAY_KEY))
 
 
+@query
 def play_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as one wide row per play: outcome, context, position means, teams and rusher."""
     inputs = Inputs(spark, data_dir)
     return plays.gather_arrays(features.store_plays(inputs.tracking, lookups_of(inputs), new_folder(spark, "plays")))
 
 
+@query
 def feed_play_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the same wide row, without the outcome, for each usable delivery of the feed."""
     inputs = Inputs(spark, data_dir)
     return plays.play_table(inputs.feed, DELIVERY_KEY, lookups_of(inputs))
 
 
+@query
 def rusher_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the place, motion and position of the ball carrier on each play that has exactly one."""
     players = _in_standard_frame(Inputs(spark, data_dir).tracking)
@@ -41,28 +45,33 @@ def rusher_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rushers.toDF(*PLAY_KEY, *plays.RUSHER_COLUMNS)
 
 
+@query
 def distinct_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value of yards that each play's rows state."""
     return Inputs(spark, data_dir).tracking.select("play_id", "yards").distinct()
 
 
+@query
 def play_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct version of a play's cleaned situation and outcome; a sound play has one."""
     inputs = Inputs(spark, data_dir)
     return plays.context_versions(inputs.tracking, PLAY_KEY, lookups_of(inputs))
 
 
+@query
 def team_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each side's score, team code, personnel and formation; a sound play has two rows."""
     inputs = Inputs(spark, data_dir)
     return plays.team_versions(inputs.tracking, PLAY_KEY, lookups_of(inputs).team_codes)
 
 
+@query
 def pair_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the offense's and the defense's team context of each play in one row."""
     return plays.pair_sides(materialize(team_context(spark, data_dir)), PLAY_KEY)
 
 
+@query
 def position_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average build, place and motion per play, side and roster position."""
     players = _measured_players(Inputs(spark, data_dir).tracking).where("player_position is not null")
@@ -70,6 +79,7 @@ def position_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.groupBy("play_id", sides.side_name(), "player_position").agg(F.count("*").alias("n_rows"), *means)
 
 
+@query
 def side_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average speed and acceleration per play and side."""
     both = motion.side_motion(motion.team_totals(Inputs(spark, data_dir).tracking, PLAY_KEY), PLAY_KEY)
@@ -78,21 +88,25 @@ def side_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.where("n_rows > 0")
 
 
+@query
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot the position means of each two-sided play into one array, beside both sides' mean motion."""
     return plays.pivot_positions(_measured_players(Inputs(spark, data_dir).tracking), PLAY_KEY)
 
 
+@query
 def position_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the position means of each two-sided play as named columns, ``<side>_<metric>_<position>``."""
     return plays.spread_arrays(player_features(spark, data_dir).select("play_id", "position_pivot"))
 
 
+@query
 def rusher_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each ball carrier's carries, yards and speed, and the speed of the defenses they met."""
     return outcomes.summarize_rushers(Inputs(spark, data_dir).tracking)
 
 
+@query
 def yards_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how yards were distributed for each down and number of defenders in the box."""
     return outcomes.yards_by_situation(Inputs(spark, data_dir).tracking, ["down", "defenders_in_box"])

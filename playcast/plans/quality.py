@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcast.operators import audits, cleaning, sides
 from playcast.plans.common import lookups_of
+from playcast.session import query
 from playcast.sources import schemas
 from playcast.sources.inputs import Inputs
 
 
+@query
 def validate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each play has 22 different players, two full sides, one rusher and rows that agree."""
     return audits.audit_plays(Inputs(spark, data_dir).tracking)
 
 
+@query
 def unusable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed deliveries that scoring sets aside, with the reason, so that they can be sent again."""
     return sides.snapshot_faults(Inputs(spark, data_dir).feed, schemas.DELIVERY_KEY)
 
 
+@query
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spellings that cleaning gives up on, to show which rules and lookups need extending."""
     inputs = Inputs(spark, data_dir)
     return audits.unknown_spellings(inputs.tracking, lookups_of(inputs))
 
 
+@query
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the formations, positions and teams in the feed that the history lacks and a model ignores."""
     inputs = Inputs(spark, data_dir)
@@ -31,6 +36,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.new_categories(inputs.feed, inputs.tracking, columns)
 
 
+@query
 def approx_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the spread of speed, acceleration and build per position, where bad measurements stand out."""
     placed = Inputs(spark, data_dir).tracking.where("player_position is not null")
@@ -38,6 +44,7 @@ def approx_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.estimate_quantiles(players, "player_position", ["speed", "accel", "bmi"])
 
 
+@query
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch how many values each id and text column takes per season, to see which suit indicators."""
     columns = schemas.names_of_type(schemas.TRACKING, "bigint", "string")

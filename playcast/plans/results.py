@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.jobs import ingest
+from playcast.session import query
 from playcast.sources.folders import new_folder
 from playcast.sources.inputs import Inputs
 
 
+@query
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge results, revisions and voids, load by load, into a table of each play's current result."""
     return ingest.backfill_results(Inputs(spark, data_dir).results, new_folder(spark, "results"))
 
 
+@query
 def merge_labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the history in which feed plays with a result are added or replace their old rows."""
     inputs = Inputs(spark, data_dir)

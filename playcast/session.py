@@ -1,10 +1,13 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 # Settings that must be chosen when a session is created.
 START_SETTINGS = {
@@ -33,6 +36,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def query(build: Query) -> Query:
+    """Mark a function of a session and a data folder as an entry point, which tunes the session before it plans."""
+
+    @wraps(build)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(tune(spark), data_dir)
+
+    return run
+
+
 @contextmanager
 def dropping_used_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files at once, for loops whose passes never reuse them."""

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcast.session import tune
 from playcast.sources import schemas
 
 
@@ -21,9 +20,6 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self):
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

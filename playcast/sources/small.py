@@ -8,11 +8,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_rows(rows: Iterable[Sequence], schema: StructType) -> pa.RecordBatch:
+    """The rows as one Arrow batch. This needs no session, so tasks can use it too."""
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A one-partition table of the rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_batches([arrow_rows(rows, struct)]), struct).coalesce(1)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
