@@ -2,10 +2,14 @@
 
 1. Documents with equal n-gram sets are folded into one, so no number of copies adds work.
 2. Band hashes are shuffled to find each bucket's *leader*, its smallest id.
-3. A text is sent to each of its distinct leaders, usually one or two, rather than to every band or partner. A
-   leader with many followers has them salted into blocks, and each pairing of blocks is a *tile* of its own.
-4. A pair is verified on its full sets exactly once, in the tile of the first bucket that it shares. A tile
+3. Where a leader has a crowd of followers, each is compared with the crowd's most central one. Those close to it
+   form a *core*, whose pairs are all links by the triangle inequality and are counted without being compared.
+4. A text is sent to each of its distinct leaders, usually one or two, rather than to every band or partner.
+   Followers are salted into blocks, and each pairing of two blocks, unless both are of the core, is a *tile*.
+5. A pair is verified on its full sets exactly once, in the tile of the first bucket that it shares. A tile
    returns link counts and a spanning forest, so its output is no larger than its input.
+
+A crowd of close copies thus costs linear time. Followers outside its core meet all others, in tiles of bounded size.
 """
 
 import hashlib
@@ -14,18 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.functions.arrow import to_lists, to_matrix
+from playcast.functions.arrow import to_lists
 from playcast.llm.components import connected_components
 from playcast.llm.corpus import distinct_documents, sized, texts, without_documents
 from playcast.llm.minhash import Banding, ngram_sets
+from playcast.llm.tiles import tile_forest, tile_pairs
 from playcast.llm.words import slices
 from playcast.operators.grouping import join_skewed, summarize_for_join
 from playcast.sources.folders import materialize, scratch_folder
+from playcast.sources.small import small_table
 
-_MATRIX_CELLS = 1 << 22
+_CORES = "doc_id long, core long, copies long"
 
 
 @dataclass(frozen=True)
@@ -71,109 +77,110 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, bands: int) -> DataFrame:
-    """The sets that share any bucket, with their ``leaders`` by band. A set that is alone in a bucket leads it."""
+    """A row for each ``leader`` of each set that shares a bucket.
+
+    ``leaders`` are those of all its bands, where a set that is alone leads itself. ``company`` adds up the sizes
+    of its buckets, which is highest for the set in the middle of a crowd.
+    """
     entries = sets.selectExpr("doc_id", "posexplode(buckets) as (band, bucket)")
     buckets = summarize_for_join(entries, ["bucket"], F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     led = join_skewed(entries, buckets.where("members > 1"), ["bucket"])
-    shared = led.groupBy("doc_id").agg(F.expr("map_from_entries(collect_list(struct(band, leader))) as shared"))
+    by_band = F.expr("map_from_entries(collect_list(struct(band, leader))) as shared")
+    shared = led.groupBy("doc_id").agg(by_band, F.sum("members").alias("company"))
     return shared.join(sets, "doc_id").selectExpr(
         "doc_id",
         "copies",
         "ngrams",
+        "company",
         f"transform(sequence(0, {bands - 1}), band -> coalesce(try_element_at(shared, band), doc_id)) as leaders",
         "explode(array_distinct(map_values(shared))) as leader",
     )
 
 
-def _seats(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each candidate, its block and the number of blocks under each of its leaders."""
-    needed = f"greatest(count(*) / {settings.block_documents}, sum(ngrams) / {settings.block_ngrams})"
-    sizes = summarize_for_join(candidates, ["leader"], F.expr(f"least(ceil({needed}), count(*)) as blocks"))
-    return join_skewed(candidates, sizes, ["leader"]).groupBy("doc_id").agg(
-        F.first("copies").alias("copies"),
-        F.first("leaders").alias("leaders"),
-        F.expr("collect_list(struct(leader, blocks, pmod(xxhash64(doc_id), blocks) as block)) as seats"),
+def _blocks(settings: JoinSettings, among: str = "true") -> Column:
+    """An aggregate for the number of blocks that the chosen candidates fill."""
+    count, ngrams = F.count_if(F.expr(among)), F.sum(F.expr(f"if({among}, ngrams, 0)"))
+    return F.least(F.ceil(F.greatest(count / settings.block_documents, ngrams / settings.block_ngrams)), count)
+
+
+def _cores(
+    corpus: DataFrame, candidates: DataFrame, closeness: float, settings: JoinSettings, folder: str
+) -> DataFrame:
+    """The sets with at least this similarity to the centre of their largest crowd, whose id names their ``core``."""
+    sizes = candidates.groupBy("leader").agg(_blocks(settings).alias("blocks"), F.count("*").alias("followers"))
+    crowds = materialize(sizes.where("blocks > 2"), f"{folder}/crowds")
+    if crowds.isEmpty():
+        return small_table(corpus.sparkSession, [], _CORES).limit(0)
+    homes = join_skewed(candidates, crowds, ["leader"]).groupBy("doc_id", "copies", "company")
+    homes = homes.agg(F.expr("min(struct(-followers, leader)).leader as home"))
+    crowded = materialize(corpus.join(sized(homes, f"{folder}/homes"), "doc_id"), f"{folder}/crowded")
+    centres = summarize_for_join(crowded, ["home"], F.expr("min(struct(-company, doc_id, text)) as centre"))
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            sets = [ngram_sets(rows[name], settings.ngram_words) for name in ("text", "centre_text")]
+            common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(*sets)])
+            either = np.sum([list(map(len, side)) for side in sets], axis=0) - common
+            yield rows.filter(common / either >= closeness).select(["doc_id", "core", "copies"])
+
+    paired = join_skewed(crowded, centres, ["home"]).selectExpr(
+        "doc_id", "centre.doc_id as core", "copies", "text", "centre.text as centre_text"
     )
+    return materialize(paired.mapInArrow(keep_close, _CORES), f"{folder}/cores")
 
 
-def _common_ngrams(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many n-grams each left set has in common with each other right set."""
-    ngrams = np.concatenate(sets)
-    order = np.argsort(ngrams, kind="stable")
-    ngrams, holder = ngrams[order], np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))[order]
-    repeats = np.append(False, ngrams[1:] == ngrams[:-1])
-    shared = repeats | np.roll(repeats, -1)
-    holder, column = holder[shared], np.cumsum(~repeats[shared]) - 1
-    common = np.zeros((len(left), len(right)))
-    columns, width = column.max(initial=-1) + 1, _MATRIX_CELLS // len(sets) + 1
-    for first in range(0, columns, width):
-        start, end = np.searchsorted(column, [first, first + width])
-        holds = np.zeros((len(sets), min(width, columns - first)), np.float32)
-        holds[holder[start:end], column[start:end] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common
-
-
-def _verified_links(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two rows and the similarity of each link that is this tile's to find."""
-    block, leaders = tile["block"].to_numpy(), tile["leaders"].combine_chunks()
-    leaders = to_matrix(leaders, len(leaders[0]))
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    together = leaders[left, None, :] == leaders[None, right, :]
-    ours = together.any(axis=2) & (np.take_along_axis(leaders[left], together.argmax(axis=2), axis=1) == leader)
-    rows, columns = np.nonzero(np.triu(ours, 1) if low == high else ours)
-    if not len(rows):
-        return rows, columns, np.zeros(0)
-    sets = ngram_sets(tile["text"].combine_chunks(), settings.ngram_words)
-    sizes = np.array(list(map(len, sets)))
-    common = _common_ngrams(sets, left, right)[rows, columns]
-    left, right = left[rows], right[columns]
-    similarity = common / (sizes[left] + sizes[right] - common)
-    linked = similarity >= settings.threshold
-    return left[linked], right[linked], similarity[linked]
-
-
-def _tile_pairs(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    left, right, similarity = _verified_links(tile, settings)
-    ids = tile["doc_id"].to_numpy()
-    ends = np.sort([ids[left], ids[right]], axis=0)
-    return pa.table({"doc_id": ends[0], "other_id": ends[1], "jaccard": similarity})
-
-
-def _tile_forest(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """Each linked set with its number of linked documents and the least id that it reaches within the tile."""
-    tile = tile.sort_by("doc_id")
-    left, right, _ = _verified_links(tile, settings)
-    row, partner = np.append(left, right), np.append(right, left)
-    root = np.arange(tile.num_rows)
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, root[row], root[partner])
-        root = root[root]
-    links = np.zeros(tile.num_rows, np.int64)
-    np.add.at(links, row, tile["copies"].to_numpy()[partner])
-    ids, linked = tile["doc_id"].to_numpy(), links > 0
-    return pa.table({"doc_id": ids[linked], "parent": ids[root[linked]], "links": links[linked]})
+def _seats(candidates: DataFrame, cores: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each candidate's ``block`` under each of its leaders, and how many blocks from the first it has to meet.
+
+    A leader's largest core fills the last blocks and meets only those before them. A set without a core is its own.
+    """
+    in_cores = candidates.join(cores, "doc_id").groupBy("leader", "core").count()
+    largest = summarize_for_join(in_cores, ["leader"], F.expr("min(struct(-count, core)).core as largest"))
+    marked = join_skewed(candidates.join(cores.drop("copies"), "doc_id", "left"), largest, ["leader"], "left")
+    marked = marked.withColumn("inside", F.expr("coalesce(core = largest, false)"))
+    counts = _blocks(settings, "not inside").alias("outer_blocks"), _blocks(settings, "inside").alias("inner_blocks")
+    seated = join_skewed(marked, summarize_for_join(marked, ["leader"], *counts).where("outer_blocks > 0"), ["leader"])
+    seat = """struct(
+        leader,
+        if(inside, outer_blocks, 0) + pmod(xxhash64(doc_id), if(inside, inner_blocks, outer_blocks)) as block,
+        outer_blocks + if(inside, 0, inner_blocks) as meets
+    )"""
+    return seated.groupBy("doc_id").agg(
+        F.first("copies").alias("copies"),
+        F.first(F.coalesce("core", "doc_id")).alias("core"),
+        F.first("leaders").alias("leaders"),
+        F.expr(f"collect_list({seat}) as seats"),
+    )
 
 
 class _Join:
-    """The stored steps that both forms of the result start from."""
+    """The stored steps that every form of the result starts from. Without a ``closeness`` there are no cores."""
 
-    def __init__(self, docs: DataFrame, settings: JoinSettings, folder: str):
+    def __init__(self, docs: DataFrame, settings: JoinSettings, closeness: float | None, folder: str):
         self.settings = settings
         self.corpus = texts(distinct_documents(docs))
         self.sketches = materialize(_sketches(self.corpus, settings), f"{folder}/sketches")
         self.sets = materialize(_distinct_sets(self.sketches), f"{folder}/sets")
         candidates = materialize(_candidates(self.sets, settings.banding.bands), f"{folder}/candidates")
-        self.seats = sized(_seats(candidates, settings), f"{folder}/seats")
-
-    def by_tile(self, verify: Callable[[pa.Table, JoinSettings], pa.Table], schema: str) -> DataFrame:
-        settings = self.settings
+        if closeness is None:
+            self.cores = small_table(docs.sparkSession, [], _CORES).limit(0)
+        else:
+            self.cores = _cores(self.corpus, candidates, closeness, settings, folder)
+        self.seats = sized(_seats(candidates, self.cores, settings), f"{folder}/seats")
+
+    def by_tile(self, verify: Callable[[pa.Table, int, float], pa.Table], schema: str) -> DataFrame:
+        n, threshold = self.settings.ngram_words, self.settings.threshold
         seated = self.corpus.join(self.seats, "doc_id").selectExpr("* except (seats)", "inline(seats)")
-        tiles = seated.selectExpr("*", "explode(sequence(0, blocks - 1)) as other").selectExpr(
-            "* except (blocks, other)", "least(block, other) as low", "greatest(block, other) as high"
+        tiles = seated.selectExpr("*", "explode(sequence(0, meets - 1)) as other").selectExpr(
+            "* except (meets, other)", "least(block, other) as low", "greatest(block, other) as high"
         )
-        return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: verify(tile, settings), schema)
+        return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: verify(tile, n, threshold), schema)
+
+    def core_forests(self) -> DataFrame:
+        """What ``tile_forest`` would say of the pairs within each core."""
+        wholes = F.min("doc_id").alias("parent"), F.sum("copies").alias("documents")
+        members = join_skewed(self.cores, summarize_for_join(self.cores, ["core"], *wholes), ["core"])
+        return members.selectExpr("doc_id", "parent", "documents - copies as links")
 
     def members(self, sets: DataFrame) -> DataFrame:
         """Every document with the columns of its set, whose smallest id becomes ``set_id``."""
@@ -188,9 +195,21 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     at similarity 1. A group of n different texts can have n² pairs; ``similarity_classes`` never lists them.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        join = _Join(docs, settings, folder)
+        join = _Join(docs, settings, None, folder)
         copies = join.members(join.sets).where("doc_id != set_id").selectExpr("set_id", "doc_id", "1d")
-        return materialize(join.by_tile(_tile_pairs, "doc_id long, other_id long, jaccard double").union(copies))
+        return materialize(join.by_tile(tile_pairs, "doc_id long, other_id long, jaccard double").union(copies))
+
+
+def _classes(docs: DataFrame, settings: JoinSettings, closeness: float, folder: str) -> DataFrame:
+    join = _Join(docs, settings, closeness, folder)
+    forests = join.by_tile(tile_forest, "doc_id long, parent long, links long").unionByName(join.core_forests())
+    forests = materialize(forests, f"{folder}/forests")
+    edges = forests.where("doc_id != parent").selectExpr("doc_id as child", "parent")
+    roots = connected_components(edges, f"{folder}/components").withColumnRenamed("child", "doc_id")
+    links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    return join.members(join.sets.join(links, "doc_id", "left").join(roots, "doc_id", "left")).selectExpr(
+        "doc_id", "coalesce(parent, set_id) as class_id", "copies - 1 + coalesce(links, 0) as n_links"
+    )
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -203,20 +222,14 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     gives no rows.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        join = _Join(docs, settings, folder)
-        forests = materialize(join.by_tile(_tile_forest, "doc_id long, parent long, links long"), f"{folder}/forests")
-        edges = forests.where("doc_id != parent").selectExpr("doc_id as child", "parent")
-        roots = connected_components(edges, f"{folder}/components").withColumnRenamed("child", "doc_id")
-        links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        members = join.members(join.sets.join(links, "doc_id", "left").join(roots, "doc_id", "left"))
-        return materialize(
-            members.selectExpr(
-                "doc_id", "coalesce(parent, set_id) as class_id", "copies - 1 + coalesce(links, 0) as n_links"
-            )
-        )
+        # Two sets within half the allowed distance of a third are within the whole of it from each other.
+        return materialize(_classes(docs, settings, (1 + settings.threshold) / 2, folder))
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The row with the smallest id of each of the ``similarity_classes``, with all its columns."""
-    dropped = similarity_classes(docs, settings).where("doc_id != class_id").select("doc_id")
-    return without_documents(distinct_documents(docs), sized(dropped))
+    with scratch_folder(docs.sparkSession, "jaccard") as folder:
+        # Links are not counted here, so a core can take in every set that is linked with its centre.
+        classes = _classes(docs, settings, settings.threshold, folder)
+        dropped = sized(classes.where("doc_id != class_id").select("doc_id"))
+    return without_documents(distinct_documents(docs), dropped)

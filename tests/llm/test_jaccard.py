@@ -60,6 +60,20 @@ def test_tiny_tiles_and_shuffled_joins_change_nothing(spark, texts, no_broadcast
     assert by_id(similarity_classes(corpus(spark, texts), tiny)) == brute_force(texts)
 
 
+def test_wide_cores_keep_the_same_document_of_each_class(spark, texts):
+    kept = drop_near_copies(corpus(spark, texts), JoinSettings(block_documents=8))
+    assert set(by_id(kept)) == {class_id for _, class_id, _ in brute_force(texts).values()}
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr("playcast.llm.jaccard.tile_forest", refuse)
+    crowd = [" ".join(edited(prose(1, 300), [number % 300], number)) for number in range(3000)]
+    assert {row[1:] for row in similarity_classes(corpus(spark, crowd)).collect()} == {(0, 2999)}
+
+
 def test_pairs_hold_every_link_between_different_sets_once(spark, texts):
     links = true_links(texts)
     first_copy = {other: one for (one, other), similarity in reversed(links.items()) if similarity == 1}
