@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,3 +48,14 @@ def each_entry(array: str, place: str, entry: str) -> Column:
     array a second time. The outer form gets none.
     """
     return F.expr(f"posexplode_outer({array}) as ({place}, {entry})")
+
+
+def count_below(bounds: Sequence[int], value: Column) -> Column:
+    """How many of the sorted whole-number bounds are less than the value, by binary search."""
+    constant = F.from_json(F.lit(json.dumps(list(bounds))), "array<bigint>")
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        return count + F.when(F.get(constant, count + step - 1) < value, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -36,6 +36,44 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Put a small text file in place by renaming it, so that no reader sees half of it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(content.encode()))
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(hadoop.Path(path)), options)
+
+
+class OwnPaths:
+    """Files and folders that this run has made, and that it alone may therefore remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note a path that is about to be written. It must not exist yet."""
+        file_system, location = _locate(self.spark, path)
+        if file_system.exists(location):
+            raise FileExistsError(path)
+        self._paths.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove the path if it was claimed, and leave it alone if not."""
+        if path in self._paths:
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 @cache
 def _local_root() -> str:
     root = tempfile.mkdtemp(prefix="playcast-")

@@ -4,25 +4,43 @@ Every write goes to a new numbered folder and counts only once a marker file sta
 
     plays/v00000001/   plays/_v00000001.full
     plays/v00000002/   plays/_v00000002.load-monday
-    plays/v00000003/   (no marker: a stopped write, which readers ignore)
+    plays/v00000003/   plays/_v00000003.load-tuesday
+    plays/v00000004/   plays/_v00000004.tier-1-from-v00000002   (both loads in one)
+    plays/v00000005/   (no marker: a stopped write, which readers ignore)
 
-A table is its newest full version plus the loads after it. Nothing is ever deleted, so earlier
-versions remain for rollback until the owner's retention policy clears them. One writer at a time.
+A table is its newest full version plus what came after it. Loads are merged in tiers, like the digits of a counter,
+so both the number of live folders and the number of times that a row is rewritten grow with the logarithm of the
+number of loads. A writer removes only what it wrote itself, and only when asked to. One writer at a time.
 """
 
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playcast.sources.folders import create_marker, list_folder
+from playcast.sources.folders import OwnPaths, create_marker, list_folder
 
 _FULL = "full"
-_FOLDER = re.compile(r"v(\d{8})")
-_MARKER = re.compile(r"_(v\d{8})\.(full|load-[\w-]+)")
+_NUMBERED = re.compile(r"_?v(\d{8})(?:\..*)?")
+_MARKER = re.compile(r"_(v\d{8})\.(full|load-[\w-]+|tier-(\d+)-from-(v\d{8}))")
+
+# Cleaning up leaves the markers of so many of the newest writes, by which a repeated load is known.
+REMEMBERED_WRITES = 64
+
+
+class Version(NamedTuple):
+    """A finished write, which stands for all versions from ``first`` up to itself."""
+
+    name: str
+    label: str
+    tier: int
+    first: str
 
 
 class Versions:
@@ -31,45 +49,75 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def committed(self) -> list[tuple[str, str]]:
-        """``(folder, label)`` of every finished write, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, list_folder(self.spark, self.path)))
-        return [(f"{self.path}/{marker[1]}", marker[2]) for marker in markers]
+        self._own = OwnPaths(spark)
+        self._idle_since: dict[str, float] = {}
+
+    def committed(self) -> list[Version]:
+        """Every finished write that still has its marker, oldest first."""
+        markers = (marker.groups() for marker in map(_MARKER.fullmatch, list_folder(self.spark, self.path)) if marker)
+        return [
+            Version(name, label, int(tier or 0), "" if label == _FULL else first or name)
+            for name, label, tier, first in markers
+        ]
+
+    def live(self) -> list[Version]:
+        """The writes that no later one stands for."""
+        live: list[Version] = []
+        for version in self.committed():
+            live = [*(earlier for earlier in live if earlier.name < version.first), version]
+        return live
 
     def current(self) -> list[str]:
-        """The folder of the newest full version and those of the loads since."""
-        folders = []
-        for folder, label in self.committed():
-            if label == _FULL:
-                folders.clear()
-            folders.append(folder)
-        if not folders:
+        """The folders that make up the table."""
+        if not (live := self.live()):
             raise FileNotFoundError(f"Nothing has been published under {self.path}")
-        return folders
+        return [f"{self.path}/{version.name}" for version in live]
 
     def newest(self) -> str:
         """The folder of the last finished write."""
         return self.current()[-1]
 
+    def superseded(self) -> list[str]:
+        """The older folders that are not part of the table, whoever wrote them, for the owner to clear."""
+        current = self.current()
+        names = (name for name in list_folder(self.spark, self.path) if re.fullmatch(r"v\d{8}", name))
+        folders = (f"{self.path}/{name}" for name in names)
+        return [folder for folder in folders if folder < current[-1] and folder not in current]
+
     @contextmanager
     def publish(self, label: str = _FULL) -> Iterator[str]:
         """Give the next folder to write to, and commit it if the block ends without an error."""
-        taken = filter(None, map(_FOLDER.fullmatch, list_folder(self.spark, self.path)))
-        name = f"v{max((int(folder[1]) for folder in taken), default=0) + 1:08d}"
+        taken = filter(None, map(_NUMBERED.fullmatch, list_folder(self.spark, self.path)))
+        name = f"v{max((int(entry[1]) for entry in taken), default=0) + 1:08d}"
         marker = f"_{name}.{label}"
         if not _MARKER.fullmatch(marker):
             raise ValueError(f"A load id may hold only letters, digits, '_' and '-': {label!r}")
-        yield f"{self.path}/{name}"
-        create_marker(self.spark, f"{self.path}/{marker}")
+        yield self._own.claim(f"{self.path}/{name}")
+        create_marker(self.spark, self._own.claim(f"{self.path}/{marker}"))
+
+    def clean_up(self, grace_seconds: float = 0) -> None:
+        """Remove the folders that this object wrote once it has seen them superseded for ``grace_seconds``."""
+        now = time.monotonic()
+        self._idle_since = {folder: self._idle_since.get(folder, now) for folder in self.superseded()}
+        for folder, since in self._idle_since.items():
+            if now - since >= grace_seconds:
+                self._own.remove(folder)
+        for version in set(self.committed()[:-REMEMBERED_WRITES]) - set(self.live()):
+            self._own.remove(f"{self.path}/_{version.name}.{version.label}")
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or grows load by load."""
+    """A Parquet table that is replaced as a whole or grows load by load.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Whenever ``fan_in`` folders of one tier have piled up, they are merged into one of the next.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.versions = Versions(spark, path)
+        self.fan_in = fan_in
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -77,8 +125,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The committed rows."""
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*self.versions.current())
+        return self._rows_of(self.versions.current())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""
@@ -88,8 +135,27 @@ class StoredTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the rows, unless a load with the given id is already in."""
         label = f"load-{load_id or uuid.uuid4().hex}"
-        if all(label != known for _, known in self.versions.committed()):
+        if all(label != known.label for known in self.versions.committed()):
             self._write(rows, label)
+        while len(piled := self._newest_tier()) >= self.fan_in:
+            merged = self._rows_of([f"{self.versions.path}/{version.name}" for version in piled])
+            self._write(merged, f"tier-{piled[0].tier + 1}-from-{piled[0].first}")
+
+    def _newest_tier(self) -> list[Version]:
+        """The live loads since the last one of a higher tier than the newest."""
+        piled: list[Version] = []
+        for version in reversed(self.versions.live()):
+            if version.label == _FULL or (piled and version.tier > piled[0].tier):
+                break
+            piled.append(version)
+        return piled[::-1]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def _rows_of(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.versions.publish(label) as folder:
@@ -101,27 +167,45 @@ class MergedTable(StoredTable):
     """A table with one row per key, kept up to date at the cost of the load rather than of the table.
 
     ``combine`` reduces any rows to one per key and must give the same result when it is applied in
-    stages. A load is stored combined, readers combine across loads, and once ``max_loads`` have piled
-    up they are folded into a new full version.
+    stages. A load is stored combined, and so is each merged tier. Readers combine across what is live.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_loads: int = 64):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8):
+        super().__init__(spark, path, fan_in)
         self.combine = combine
-        self.max_loads = max_loads
-
-    def read(self) -> DataFrame:
-        return self.combine(self.read_uncombined())
-
-    def read_uncombined(self) -> DataFrame:
-        """The rows of all loads, for a reader that picks a few keys before it combines them."""
-        return super().read()
 
     def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert new keys and update known ones, unless a load with the given id is already in."""
         self.append(self.combine(rows), load_id)
-        if len(self.versions.current()) > self.max_loads:
-            self.replace(self.read())
+
+    def _rows_of(self, folders: Sequence[str]) -> DataFrame:
+        return self.combine(self._scan(folders))
+
+
+class PartitionedTable(MergedTable):
+    """A merged table whose folders are partitioned by the last column of its ``schema``, which the key determines."""
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], schema: str):
+        super().__init__(spark, path, combine)
+        self._schema = StructType.fromDDL(schema)
+        self._column = self._schema.names[-1]
+        self._scans: dict[str, DataFrame] = {}
+
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """The uncombined rows of some partitions, for a reader that picks a few keys before it combines them."""
+        rows = self._scan(self.versions.current())
+        return rows.where(rows[self._column].isin(list(values)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """A finished folder never changes, so its partitions are listed only once."""
+        reader = self.spark.read.schema(self._schema)
+        self._scans |= {folder: reader.parquet(folder) for folder in folders if folder not in self._scans}
+        self._scans = {folder: self._scans[folder] for folder in self.versions.current() if folder in self._scans}
+        return reduce(DataFrame.unionByName, (self._scans[folder] for folder in folders))
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with self.versions.publish(label) as folder:
+            rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(folder)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

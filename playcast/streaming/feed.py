@@ -68,7 +68,11 @@ class FeedHealth(StreamJob):
         )
         hours = with_finite_numbers(stream).groupBy(F.window("sent_at", "1 hour")).agg(*map(F.expr, measures))
         changed = hours.selectExpr("window.start as hour_start", "* except (window)").writeStream.outputMode("update")
-        return changed.foreachBatch(lambda rows, _: self.hours.merge(rows))
+        return changed.foreachBatch(self._store_hours)
+
+    def _store_hours(self, rows: DataFrame, epoch: int) -> None:
+        self.hours.merge(rows)
+        self.clean_up()
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -4,14 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcast.functions.field import has_yard_bin
+from playcast.functions.numbers import count_below
 from playcast.operators.forecasts import score
 from playcast.operators.grouping import join_skewed
 from playcast.operators.results import current_results
 from playcast.sources import schemas
 from playcast.sources.folders import materialize, scratch_folder
-from playcast.sources.tables import MergedTable
+from playcast.sources.inputs import read_parquet
+from playcast.sources.tables import MergedTable, PartitionedTable, Versions
 from playcast.streaming.base import BatchwiseJob
 
+_RANGE = {"play_range": "int"}
+
+
+class _RangedForecasts:
+    """A stored copy of the forecasts, partitioned into ranges of ``play_id`` with about equally many rows."""
+
+    def __init__(self, forecasts: DataFrame, path: str, rows_per_range: int):
+        spark = forecasts.sparkSession
+        versions = Versions(spark, path)
+        if not versions.committed():
+            ranges = forecasts.count() // rows_per_range + 1
+            quantiles = F.percentile_approx("play_id", [(end + 1) / ranges for end in range(ranges)], 100 * ranges)
+            with versions.publish() as folder:
+                forecasts.select(quantiles.alias("ends")).write.parquet(f"{folder}/ranges")
+                self._ends = self._read_ends(spark, folder)
+                ranged = self.with_range(forecasts).hint("rebalance", *_RANGE)
+                ranged.write.partitionBy(*_RANGE).parquet(f"{folder}/rows")
+        self._ends = self._read_ends(spark, versions.newest())
+        self.rows = read_parquet(spark, f"{versions.newest()}/rows", {**schemas.MODEL_FORECASTS, **_RANGE})
+
+    @staticmethod
+    def _read_ends(spark: SparkSession, folder: str) -> list[int]:
+        return read_parquet(spark, f"{folder}/ranges", {"ends": "array<bigint>"}).first().ends or []
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("play_range", count_below(self._ends, F.col("play_id")))
+
 
 def _add_up_days(totals: DataFrame) -> DataFrame:
     days = totals.groupBy("model_name", "result_date")
@@ -24,19 +53,23 @@ class DailyScores(BatchwiseJob):
     ``<output>/results`` remembers each play's current result. A micro-batch scores only the results that it
     adds and those that they displace, and the latter are subtracted. The sums are decimals, so a revision
     or void takes back exactly what was added.
+
+    The first start copies the forecasts to ``<output>/forecasts``. They and the results are kept by ranges of
+    ``play_id``, which rises with time, and a micro-batch reads only the ranges that its results fall in.
     """
 
     columns = schemas.PLAY_RESULTS
 
-    def __init__(self, spark: SparkSession, output: str, forecasts: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, forecasts: DataFrame, forecasts_per_range: int = 250_000):
         super().__init__(spark, output)
-        self.forecasts = forecasts
-        self.results = MergedTable(spark, f"{output}/results", current_results)
+        self.forecasts = _RangedForecasts(forecasts, f"{output}/forecasts", forecasts_per_range)
+        schema = schemas.ddl({**schemas.PLAY_RESULTS, **_RANGE})
+        self.results = PartitionedTable(spark, f"{output}/results", current_results, schema)
         self.daily = MergedTable(spark, f"{output}/daily", _add_up_days)
 
-    def _changes(self, arrived: DataFrame) -> DataFrame:
+    def _changes(self, arrived: DataFrame, ranges: list[int]) -> DataFrame:
         """The valid results that become current (``sign`` 1) and those that cease to be (``sign`` -1)."""
-        known = self.results.read_uncombined() if self.results.exists() else arrived.limit(0)
+        known = self.results.read_partitions(ranges) if self.results.exists() else arrived.limit(0)
         before = current_results(join_skewed(known, arrived, schemas.PLAY_KEY, "left_semi"))
         after = current_results(before.unionByName(arrived))
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
@@ -44,9 +77,12 @@ class DailyScores(BatchwiseJob):
         return net.agg(F.sum("sign").alias("sign")).where(has_yard_bin(F.col("yards")) & F.expr("sign != 0"))
 
     def process(self, rows: DataFrame, load_id: str) -> None:
+        rows = self.forecasts.with_range(rows)
+        ranges = [touched for (touched,) in rows.select("play_range").distinct().collect()]
+        forecasts = self.forecasts.rows.where(F.col("play_range").isin(ranges))
         # The totals go first: should the job stop in between, the repeated micro-batch skips them.
         with scratch_folder(self.spark, "changes") as scratch:
-            scores = score(self.forecasts, materialize(self._changes(current_results(rows)), scratch))
+            scores = score(forecasts, materialize(self._changes(current_results(rows), ranges), scratch))
             totals = scores.selectExpr("*", "sign as plays", "cast(sign * crps as decimal(38, 22)) as crps_sum")
             self.daily.merge(totals, load_id)
         self.results.merge(rows, load_id)

@@ -17,13 +17,15 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture
 def arrive(spark, tmp_path):
-    """Land each list of rows as a file, then start the job, let it take one file at a time and stop it."""
+    """Land each list of rows as a file, and after each start the job, let it catch up and stop it."""
 
     def run(job_type, *files, **arguments):
         job = job_type(spark, str(tmp_path / "output"), **arguments)
         for rows in files:
             frame(spark, rows, job.columns).write.mode("append").parquet(str(tmp_path / "landing"))
-        job.catch_up(str(tmp_path / "landing"), files_per_batch=1)
+            job.catch_up(str(tmp_path / "landing"))
+        if not files:
+            job.catch_up(str(tmp_path / "landing"))
         return job
 
     return run
@@ -89,3 +91,27 @@ def test_a_revision_moves_a_score_and_a_void_removes_it(spark, arrive, crash):
     crash(DailyScores, [result(4, 1, 6, day=1)], forecasts=published)
     assert daily() == {0: (1, 4), 1: (1, 6)}
     assert daily([result(5, 2, None, day=2), result(1, 1, 50, day=3)]) == {1: (1, 6)}
+
+
+def test_a_delivery_in_several_files_is_never_cut_in_two(spark, odd, tmp_path):
+    rows, landing = delivery(1, play(1)), str(tmp_path / "landing")
+    for part in (rows[:15], rows[15:]):
+        frame(spark, part, schemas.TRACKING_FEED).write.mode("append").parquet(landing)
+    plays, motion = CurrentPlays(spark, str(tmp_path / "a"), lookups_of(odd)), SideMotion(spark, str(tmp_path / "b"))
+    with pytest.raises(ValueError, match="cut a delivery"):
+        plays.catch_up(landing, files_per_batch=1)
+    plays.catch_up(landing)
+    motion.catch_up(landing, files_per_batch=1)
+    assert [job.result().first().defense_mean_speed for job in (plays, motion)] == [5, 5]
+
+
+def test_a_result_opens_only_the_forecasts_and_results_of_its_own_range(spark, arrive, tmp_path):
+    published = frame(spark, [forecast(play_id, "m", {0: 1.0}) for play_id in range(40)], schemas.MODEL_FORECASTS)
+    arguments = {"forecasts": published, "forecasts_per_range": 10}
+    arrive(DailyScores, [result(play_id, play_id, 2) for play_id in range(40)], **arguments)
+    others = [file for file in tmp_path.glob("output/**/play_range=*/*.parquet") if file.parent.name != "play_range=0"]
+    assert {file.relative_to(tmp_path).parts[1] for file in others} == {"forecasts", "results"}
+    for file in others:
+        file.write_text("made unreadable for the test")
+    days = arrive(DailyScores, [result(99, 1, 6, day=1)], **arguments).result().collect()
+    assert sorted((row.plays, round(199 * row.crps, 9)) for row in days) == [(1, 6), (39, 2)]

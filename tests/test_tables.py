@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playcast.jobs import ingest
-from playcast.sources import folders, schemas
+from playcast.sources import folders, schemas, tables
 from playcast.sources.tables import MergedTable, StoredTable
 from tests.builders import delivery, frame, play, result
 from tests.compare import assert_same_rows
@@ -40,13 +40,36 @@ def test_replacing_a_table_deletes_nothing(spark, tmp_path):
 
 
 def test_a_load_counts_once_even_after_compaction(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), max_loads=2)
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), fan_in=3)
     for load in (1, 2, 4, 2, 8, 8):
         table.merge(spark.range(load, load + 1), str(load))
     assert ids(table) == [15]
     assert len(table.versions.current()) == 2
 
 
+def test_many_loads_leave_few_folders_and_only_this_writers_own_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "REMEMBERED_WRITES", 4)
+    StoredTable(spark, str(tmp_path)).append(spark.range(1), "0")
+    table = StoredTable(spark, str(tmp_path), fan_in=3)
+    for load in range(1, 20):
+        table.append(spark.range(load, load + 1, 1, 1), str(load))
+        table.versions.clean_up()
+        assert len(list(tmp_path.glob("[v_]*"))) <= 16
+    table.append(spark.range(19, 20), "19")
+    assert ids(table) == ids(StoredTable(spark, str(tmp_path))) == list(range(20))
+    assert [version.tier for version in table.versions.live()] == [2, 2, 0, 0]
+    assert table.versions.superseded() == [str(tmp_path / "v00000001")]
+    assert spark.read.parquet(f"{tmp_path}/v*").count() == 21
+
+
+def test_a_reader_has_a_period_of_grace(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    earlier = table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    table.versions.clean_up(grace_seconds=60)
+    assert earlier.count() == 2
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "absent")).read()
