@@ -162,9 +162,10 @@ def play_table(rows: DataFrame, keys: Sequence[str], lookups: Lookups) -> DataFr
     disagree on a value, the smallest wins, so the result does not depend on row order.
     """
     players = cleaning.with_build(cleaning.on_field(rows, lookups.team_codes))
-    measurements = pivot_positions(with_sides(players, keys, rusher_teams(rows, keys)), keys)
+    rushers = rusher_teams(rows, keys, "player_position")
+    measurements = pivot_positions(with_sides(players, keys, rushers.drop("player_position")), keys)
 
-    versions = with_sides(_clean_versions(rows, keys, lookups), keys, rusher_teams(rows, keys, "player_position"))
+    versions = with_sides(_clean_versions(rows, keys, lookups), keys, rushers)
     situation = [*(["yards"] if "yards" in rows.columns else []), *CONTEXT_COLUMNS]
     aggregates = [
         "max(is_rusher) as has_rusher",

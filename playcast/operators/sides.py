@@ -22,9 +22,10 @@ def side_name() -> Column:
 
 def sole_rushers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The given columns of the rusher row, for each snapshot that has exactly one. Repeats count."""
-    values = (F.any_value(name).alias(name) for name in columns)
-    rushers = summarize_for_join(rows.where(CARRIES_BALL), keys, F.count("*").alias("_rows"), *values)
-    return rushers.where("_rows = 1").drop("_rows")
+    # As one struct the columns are not pruned, so branches of a plan that need different ones share the shuffle.
+    values = F.any_value(F.struct(*columns)).alias("_rusher")
+    rushers = summarize_for_join(rows.where(CARRIES_BALL), keys, F.count("*").alias("_rows"), values)
+    return rushers.where("_rows = 1").select(*keys, "_rusher.*")
 
 
 def rusher_teams(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:

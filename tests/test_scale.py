@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playcast.operators.grouping import join_in_blocks, spread
+from playcast.operators.plays import play_table
 from playcast.plans import cleaning, forecasts, matrices, plays
+from playcast.plans.common import lookups_of
 from playcast.sources.inputs import Inputs
+from playcast.sources.schemas import PLAY_KEY
 from tests.compare import TABLES, assert_same_rows
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -48,6 +51,16 @@ def test_a_hot_play_is_split_over_tasks_and_stays_whole(spark, hot_dir, configur
     assert "skew=true" in plan_of(shuffled, capsys)
 
 
+def test_the_play_table_scans_its_rows_three_times_and_splits_a_hot_play(spark, hot_dir, configure, capsys):
+    inputs = Inputs(spark, hot_dir)
+    expected = play_table(inputs.tracking, PLAY_KEY, lookups_of(inputs)).toArrow()
+    configure(AS_IF_HUGE)
+    shuffled = play_table(inputs.tracking, PLAY_KEY, lookups_of(inputs))
+    assert_same_rows(shuffled, expected)
+    executed = plan_of(shuffled, capsys).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 3 and "skew=true" in executed
+
+
 @pytest.mark.parametrize("query", [plays.feed_play_features, forecasts.crps_by_situation, plays.pair_teams])
 def test_nothing_that_grows_is_forced_into_a_broadcast_or_a_window(spark, tiny_dir, configure, capsys, query):
     configure(AS_IF_HUGE)
