@@ -12,8 +12,6 @@ from playcast.functions.arrow import to_matrix
 from playcast.functions.numbers import each_entry
 from playcast.operators.matrix import TrainingMatrix
 
-MAX_BINS = 32
-
 # Values are counted on a grid. The first term is fine relative to the feature's spread. The second is fine
 # relative to the value itself, for when an absurd reading has inflated that spread. The odd shift keeps
 # cell edges away from round values, which rounding noise would otherwise scatter over two cells.
@@ -28,11 +26,11 @@ FOLD_BYTE, YARDS_BYTE, FIRST_FEATURE_BYTE = range(3)
 _ROWS_PER_RUN = 512
 
 
-def find_cuts(matrix: TrainingMatrix) -> list[np.ndarray]:
+def find_cuts(matrix: TrainingMatrix, max_bins: int) -> list[np.ndarray]:
     """Rising thresholds for each scaled feature: between all of a few values, else at quantiles.
 
     The quantiles come from exact counts rather than from a sketch, so they do not depend on how the
-    plays are partitioned. Fewer than ``MAX_BINS`` numbers per feature are collected.
+    plays are partitioned. Fewer than ``max_bins`` numbers per feature are collected.
     """
     cells = (
         matrix.rows.select(each_entry("features", "feature", "value"))
@@ -47,8 +45,8 @@ def find_cuts(matrix: TrainingMatrix) -> list[np.ndarray]:
         "sum(plays) over (partition by feature) as total",
         "count(*) over (partition by feature) as cells",
     )
-    ends_quantile = f"(up_to_here * {MAX_BINS}) div total > ((up_to_here - plays) * {MAX_BINS}) div total"
-    chosen = ranked.where(f"gap is not null and (cells <= {MAX_BINS} or {ends_quantile})")
+    ends_quantile = f"(up_to_here * {max_bins}) div total > ((up_to_here - plays) * {max_bins}) div total"
+    chosen = ranked.where(f"gap is not null and (cells <= {max_bins} or {ends_quantile})")
     cuts = [[] for _ in range(matrix.width)]
     for feature, threshold in chosen.selectExpr("feature", f"highest + {_INTO_GAP}D * gap").collect():
         cuts[feature].append(threshold)

@@ -7,6 +7,7 @@ shuffled to a task that finishes its subtrees. Both ways use every play and give
 the limits only decide what is shuffled.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 
 from playcast.forest.binning import FIRST_FEATURE_BYTE, find_cuts, pack_plays
 from playcast.forest.model import ForestSpec, read_nodes
-from playcast.forest.passes import OpenNode, Passes, counts_per_node
-from playcast.forest.splitting import MAX_BLOCK_PLAYS, CellLayout, Splitter
+from playcast.forest.passes import OpenNode, Passes
+from playcast.forest.splitting import MAX_BLOCK_PLAYS, SPLITTERS, CellLayout
 from playcast.operators.matrix import TrainingMatrix
 from playcast.session import dropping_used_shuffles
 from playcast.sources.folders import cached, materialize, scratch_folder
@@ -26,12 +27,17 @@ from playcast.sources.folders import cached, materialize, scratch_folder
 # What one task may hold: packed plays, and the histograms of one pass.
 TASK_PLAY_BYTES = 64 << 20
 TASK_HISTOGRAM_BYTES = 256 << 20
-TREES_PER_TASK = 32
+
+# How many trees a task with all those plays may grow, and how many of them grow side by side.
+TREES_PER_TASK = 256
+TREES_AT_ONCE = 32
 
 # What one pass may hand over to tasks. These bound the shuffle files on disk at any time.
 PASS_BYTES_PER_CORE = 512 << 20
 PASS_SUBTREES = 20_000
 
+log = logging.getLogger(__name__)
+
 
 def grow_forests(
     matrix: TrainingMatrix, specs: Sequence[ForestSpec], path: str, task_bytes: int = TASK_PLAY_BYTES
@@ -39,10 +45,14 @@ def grow_forests(
     """Grow one forest per spec, numbered from 0, and write their node table to a new folder."""
     spark = matrix.plays.sparkSession
     outcomes = [matrix.outcomes_outside(spec.held_out) for spec in specs]
-    cuts = find_cuts(matrix)
+    if len({spec.settings.max_bins for spec in specs}) != 1:
+        raise ValueError("Forests that grow together must have the same max_bins")
+    cuts = find_cuts(matrix, specs[0].settings.max_bins)
     layout = CellLayout(cuts)
-    limits = _Limits(matrix, specs, layout, task_bytes)
-    passes = Passes(cuts, [Splitter(spec, seen, layout) for spec, seen in zip(specs, outcomes)], limits.task_plays)
+    splitters = [SPLITTERS[spec.settings.criterion](spec, seen, layout) for spec, seen in zip(specs, outcomes)]
+    task_plays = min(MAX_BLOCK_PLAYS, max(1, task_bytes // (FIRST_FEATURE_BYTE + matrix.width)))
+    passes = Passes(cuts, splitters, task_plays)
+    limits = _Limits(matrix, passes)
 
     staying = [
         OpenNode(forest, tuple(range(spec.settings.trees)), int(outcomes[forest].sum()))
@@ -55,7 +65,9 @@ def grow_forests(
         dropping_used_shuffles(spark),
     ):
         while staying:
-            nodes, staying, number = staying[: limits.pass_nodes], staying[limits.pass_nodes :], len(histograms)
+            fitting, number = limits.nodes_in_pass(staying), len(histograms)
+            nodes, staying = staying[:fitting], staying[fitting:]
+            log.debug("Counting %d nodes in %d tasks", len(nodes), limits.counting_tasks)
             counted = passes.count_in_place(plays.coalesce(limits.counting_tasks), nodes, histograms)
             histograms.append(materialize(counted, f"{scratch}/{number}"))
             decided = materialize(passes.decide(histograms[number], nodes), next(folders))
@@ -63,50 +75,86 @@ def grow_forests(
                 (moving if limits.is_worth_moving(child) else staying).append(child)
             if limits.can_move_at_once(staying):
                 moving, staying = moving + staying, []
-        for nodes in limits.in_waves(moving):
-            passes.finish_in_tasks(plays, nodes).write.parquet(next(folders))
+        for tasks, sent in limits.in_waves(moving):
+            log.debug("Sending at most %d plays to %d tasks", sent, len(tasks))
+            passes.finish_in_tasks(plays, tasks).write.parquet(next(folders))
     return read_nodes(spark, path)
 
 
 class _Limits:
     """What fits a task and a pass, and whether a node's plays or its histograms are cheaper to shuffle."""
 
-    def __init__(self, matrix: TrainingMatrix, specs: Sequence[ForestSpec], layout: CellLayout, task_bytes: int):
-        cores = matrix.plays.sparkSession.sparkContext.defaultParallelism
-        self.specs = specs
-        self.play_bytes = FIRST_FEATURE_BYTE + matrix.width
-        self.histogram_bytes = 8 * counts_per_node(layout)
-        self.task_plays = min(MAX_BLOCK_PLAYS, max(1, task_bytes // self.play_bytes))
-        self.pass_nodes = max(1, TASK_HISTOGRAM_BYTES // self.histogram_bytes)
-        self.pass_bytes = cores * PASS_BYTES_PER_CORE
+    def __init__(self, matrix: TrainingMatrix, passes: Passes):
+        self.passes, self.task_plays = passes, passes.task_plays
+        self.cores = matrix.plays.sparkSession.sparkContext.defaultParallelism
+        self.plays, self.play_bytes = int(matrix.outcomes.sum()), FIRST_FEATURE_BYTE + matrix.width
+        self.pass_bytes = self.cores * PASS_BYTES_PER_CORE
         # Every counting task sends a histogram per node, so beyond a handful each must have plays to justify it.
-        self.counting_tasks = min(cores, max(8, 4 * int(matrix.outcomes.sum()) // self.task_plays))
+        # But none reads more than it may send, so a large table makes many short tasks for whichever cores there are.
+        justified = min(self.cores, max(8, 4 * self.plays // self.task_plays))
+        self.counting_tasks = max(justified, math.ceil(self.plays * self.play_bytes / TASK_HISTOGRAM_BYTES))
+
+    def nodes_in_pass(self, nodes: Sequence[OpenNode]) -> int:
+        """How many of the first nodes a task can count together. Two siblings are counted as one."""
+        families, total = {}, 0
+        for index, node in enumerate(nodes):
+            family = node.forest, node.counted_path
+            if family not in families and total >= TASK_HISTOGRAM_BYTES:
+                return index
+            held = families.get(family, 0)
+            families[family] = max(held, 8 * self.passes.counts_needed(node))
+            total += families[family] - held
+        return len(nodes)
 
     def _bytes_if_moved(self, node: OpenNode) -> float:
-        copies = math.ceil(len(node.trees) / TREES_PER_TASK)
+        copies = math.ceil(len(node.trees) / TREES_AT_ONCE)
         return node.plays * self.play_bytes * copies if node.plays <= self.task_plays else math.inf
 
     def is_worth_moving(self, node: OpenNode) -> bool:
         """If it stays, only every other node below it is counted, and histograms compress to half or less."""
-        splits = len(node.trees) * (2 ** (self.specs[node.forest].settings.max_depth - len(node.path)) - 1)
-        return self._bytes_if_moved(node) <= splits * self.counting_tasks * self.histogram_bytes / 4
+        splitter = self.passes.splitters[node.forest]
+        splits = len(node.trees) * (2 ** (splitter.settings.max_depth - len(node.path)) - 1)
+        return self._bytes_if_moved(node) <= splits * self.counting_tasks * 8 * splitter.counts_per_node / 4
 
     def can_move_at_once(self, nodes: Sequence[OpenNode]) -> bool:
         """What a single pass can move is not worth a pass per level."""
         return all(total <= self.pass_bytes for total in accumulate(map(self._bytes_if_moved, nodes)))
 
-    def in_waves(self, nodes: Sequence[OpenNode]) -> Iterator[list[OpenNode]]:
-        """The nodes with few enough trees each for one task, in runs that one pass can move."""
-        wave, plays = [], 0
-        for node in nodes:
-            for trees in batched(node.trees, TREES_PER_TASK):
-                if wave and ((plays + node.plays) * self.play_bytes > self.pass_bytes or len(wave) == PASS_SUBTREES):
-                    yield wave
-                    wave, plays = [], 0
-                wave.append(node._replace(trees=trees))
-                plays += node.plays
+    def _in_tasks(self, nodes: Sequence[OpenNode]) -> Iterator[tuple[list[OpenNode], int]]:
+        """Runs of nodes of about equal work, each with a bound on its distinct plays that fits a task.
+
+        Nodes on one path go together. Their forests leave out at most one fold each, so two hold the plays of all.
+        """
+        share = min(sum(map(_work, nodes)) / (2 * self.cores), self.task_plays * TREES_PER_TASK)
+        task, work, on_path, plays = [], 0, defaultdict(set), 0
+        for node in sorted(nodes, key=lambda node: node.path):
+            held_out = self.passes.splitters[node.forest].held_out
+            for trees in batched(node.trees, TREES_AT_ONCE):
+                adds_plays = held_out not in on_path[node.path] and len(on_path[node.path]) < 2
+                if work >= share or min(plays + adds_plays * node.plays, self.plays) > self.task_plays:
+                    yield task, min(plays, self.plays)
+                    task, work, on_path, plays, adds_plays = [], 0, defaultdict(set), 0, True
+                task.append(node._replace(trees=trees))
+                on_path[node.path].add(held_out)
+                work, plays = work + _work(task[-1]), plays + adds_plays * node.plays
+        if task:
+            yield task, min(plays, self.plays)
+
+    def in_waves(self, nodes: Sequence[OpenNode]) -> Iterator[tuple[list[list[OpenNode]], int]]:
+        """The nodes' tasks, heaviest first, in runs that one pass can move, each with the most plays that it sends."""
+        wave, sent, subtrees = [], 0, 0
+        for task, plays in sorted(self._in_tasks(nodes), key=lambda pair: -sum(map(_work, pair[0]))):
+            if wave and ((sent + plays) * self.play_bytes > self.pass_bytes or subtrees >= PASS_SUBTREES):
+                yield wave, sent
+                wave, sent, subtrees = [], 0, 0
+            wave.append(task)
+            sent, subtrees = sent + plays, subtrees + len(task)
         if wave:
-            yield wave
+            yield wave, sent
+
+
+def _work(node: OpenNode) -> int:
+    return node.plays * len(node.trees)
 
 
 def _children(

@@ -13,17 +13,24 @@ NODE_SCHEMA = (
 )
 MAX_DEPTH = 16
 NO_FOLD = -1
+CRITERIA = ("rank", "distribution")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest grows. There is no bootstrap: trees differ only by the features that each split may use."""
+    """How a forest grows. There is no bootstrap: trees differ only by the features that each split may use.
+
+    A feature is cut into at most ``max_bins`` bins. The ``rank`` criterion splits where the typical gain differs.
+    ``distribution`` splits where the chance of any number of yards does, so it also sees spread, but it is slower.
+    """
 
     trees: int = 200
     max_depth: int = 10
     min_leaf: int = 20
     feature_share: float = 0.5
     seed: int = 0
+    max_bins: int = 32
+    criterion: str = "rank"
 
     def __post_init__(self):
         if self.trees < 1 or self.min_leaf < 1 or self.seed < 0:
@@ -32,6 +39,10 @@ class ForestSettings:
             raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}")
         if not 0 < self.feature_share <= 1:
             raise ValueError("feature_share must be above 0 and at most 1")
+        if not 2 <= self.max_bins <= 256:
+            raise ValueError("max_bins must be from 2 to 256, as a bin is stored in one byte")
+        if self.criterion not in CRITERIA:
+            raise ValueError(f"criterion must be one of {', '.join(CRITERIA)}")
 
     def may_split(self, node: int, plays: int) -> bool:
         """Whether the numbered node is shallow and large enough to have children."""

@@ -16,19 +16,14 @@ from pyspark.sql.types import StructType
 from playcast.football import YARD_BINS
 from playcast.forest.binning import FIRST_FEATURE_BYTE, FOLD_BYTE, by_column, in_runs, unpack_plays
 from playcast.forest.model import NODE_SCHEMA
-from playcast.forest.splitting import Block, CellLayout, Splitter
+from playcast.forest.splitting import Block, Splitter
 from playcast.forest.subtrees import NodeRows, finish_subtrees
 from playcast.sources.small import small_table
 
 # The splits from the root down, each as its feature, the first bin that goes right, and whether the path does.
 Path = tuple[tuple[int, int, bool], ...]
 
-_HISTOGRAMS_PER_BATCH = 256
-
-
-def counts_per_node(layout: CellLayout) -> int:
-    """A node's counts are its plays per yard bin, then the number of plays and their rank sum for each cell."""
-    return YARD_BINS + 2 * layout.size
+_HISTOGRAMS_PER_BATCH = 64
 
 
 class OpenNode(NamedTuple):
@@ -67,6 +62,10 @@ class Passes:
     def _may_split(self, node: OpenNode) -> bool:
         return self.splitters[node.forest].settings.may_split(node.number, node.plays)
 
+    def counts_needed(self, node: OpenNode) -> int:
+        """How many numbers describe the node. One that is bound to be a leaf needs no histogram."""
+        return self.splitters[node.forest].counts_per_node if self._may_split(node) else YARD_BINS
+
     def count_in_place(self, plays: DataFrame, nodes: Sequence[OpenNode], earlier: Sequence[DataFrame]) -> DataFrame:
         """``index`` and ``counts`` of each node: its plays per yard bin and, if it may split, its histogram.
 
@@ -76,10 +75,7 @@ class Passes:
         for index, node in enumerate(nodes):
             siblings[node.forest, node.counted_path].append(index)
         families = list(siblings.values())
-        lengths = [
-            counts_per_node(self.layout) if any(self._may_split(nodes[index]) for index in family) else YARD_BINS
-            for family in families
-        ]
+        lengths = [max(self.counts_needed(nodes[index]) for index in family) for family in families]
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
@@ -90,7 +86,7 @@ class Passes:
                         total = totals.setdefault(family, np.zeros(lengths[family], np.int64))
                         total[:YARD_BINS] += block.outcomes(rows)
                         if len(total) > YARD_BINS:
-                            total[YARD_BINS:] += block.histograms([rows], self.splitters[forest].tallies).ravel()
+                            total[YARD_BINS:] += self.splitters[forest].histograms(block, [rows]).ravel()
             for some in batched(totals, _HISTOGRAMS_PER_BATCH):
                 yield pa.record_batch({"family": some, "counts": [totals[family].tobytes() for family in some]})
 
@@ -124,7 +120,8 @@ class Passes:
                     number, splits = node.number, [None] * len(node.trees)
                     if self._may_split(node):
                         seats = [(0, tree, number) for tree in node.trees]
-                        splits = self.splitters[node.forest].choose(counts[YARD_BINS:].reshape(1, -1, 2), seats)
+                        histogram = counts[YARD_BINS:].reshape(1, self.layout.size, -1)
+                        splits = self.splitters[node.forest].choose(histogram, seats)
                     out = NodeRows(node.forest, self.cuts, self.schema)
                     for tree, split in zip(node.trees, splits):
                         if split:
@@ -135,29 +132,29 @@ class Passes:
 
         return histograms.mapInArrow(decide_nodes, NODE_SCHEMA)
 
-    def finish_in_tasks(self, plays: DataFrame, nodes: Sequence[OpenNode]) -> DataFrame:
-        """Shuffle each node's plays, at most ``task_plays`` of them, to a task that grows its subtrees."""
-        # Numbering the jobs by size deals the heavy ones out evenly over the partitions.
-        by_size = np.argsort([-node.plays * len(node.trees) for node in nodes], kind="stable")
-        jobs = np.argsort(by_size).astype(np.int32)
+    def finish_in_tasks(self, plays: DataFrame, tasks: Sequence[Sequence[OpenNode]]) -> DataFrame:
+        """Grow the subtrees of each task's nodes. A play goes to a task once, however many of them hold it."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packed, rows_on in self._blocks(batches):
-                for job, node in zip(jobs, nodes):
-                    if len(rows := rows_on(node.forest, node.path)):
-                        pieces = [packed.take(run, 0).tobytes() for run in in_runs(rows)]
-                        yield pa.record_batch({"job": np.full(len(pieces), job), "packed": pieces})
+                for task, nodes in enumerate(tasks):
+                    needed = np.zeros(len(packed), bool)
+                    for node in nodes:
+                        needed[rows_on(node.forest, node.path)] = True
+                    if pieces := [packed.take(run, 0).tobytes() for run in in_runs(np.flatnonzero(needed))]:
+                        yield pa.record_batch({"task": np.full(len(pieces), task, np.int32), "packed": pieces})
 
         def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            node = nodes[by_size[key[0].as_py()]]
             packed = unpack_plays([piece for batch in batches for piece in batch["packed"].to_pylist()], len(self.cuts))
-            out = NodeRows(node.forest, self.cuts, self.schema)
-            finish_subtrees(packed, node.number, node.trees, self.splitters[node.forest], out)
-            yield from out.batches()
-
-        partitions = min(len(nodes), 2 * plays.sparkSession.sparkContext.defaultParallelism)
-        routed = plays.mapInArrow(route, "job int, packed binary").repartitionById(partitions, "job")
-        return routed.groupBy("job").applyInArrow(finish, NODE_SCHEMA)
+            rows_on = self._row_finder(by_column(packed))
+            for node in tasks[key[0].as_py()]:
+                own = packed.take(rows_on(node.forest, node.path), 0)
+                out = NodeRows(node.forest, self.cuts, self.schema)
+                finish_subtrees(own, node.number, node.trees, self.splitters[node.forest], out)
+                yield from out.batches()
+
+        routed = plays.mapInArrow(route, "task int, packed binary").repartitionById(len(tasks), "task")
+        return routed.groupBy("task").applyInArrow(finish, NODE_SCHEMA)
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Callable]]:
         """A partition in blocks, each with a function that finds a forest's rows at the end of a path."""

@@ -32,7 +32,8 @@ class Forecaster:
 
     The settings bound a forest's size, however many plays it was grown on, but the bound is large. So
     the trees are measured and broadcast in bundles of about ``bundle_bytes``. Several bundles are applied
-    one after another, with the running sums written out in between, and no task holds more than one.
+    one after another, with the running sums written out in between, and each is destroyed before the next is
+    sent. The last stays for the returned DataFrames; use the forecaster in a ``with`` block to release it too.
     """
 
     def __init__(self, nodes: DataFrame, bundle_bytes: int = BUNDLE_BYTES):
@@ -41,7 +42,15 @@ class Forecaster:
         forests, ids, sizes = np.array(trees).T
         bundle_of = (np.cumsum(sizes) - sizes) // bundle_bytes
         self.trees_in = np.bincount(forests)
-        self.bundles = [_broadcast(nodes, ids[bundle_of == number]) for number in np.unique(bundle_of)]
+        self.nodes, self.bundles = nodes, [ids[bundle_of == number] for number in np.unique(bundle_of)]
+        self._last: dict[int, Broadcast] = {}
+
+    def __enter__(self) -> "Forecaster":
+        return self
+
+    def __exit__(self, *error) -> None:
+        _destroy(self._last)
+        self._last = {}
 
     def predict(self, plays: DataFrame, forest_column: str | None = None) -> DataFrame:
         """Replace ``features`` by ``pmf``, the chance of each yard bin.
@@ -52,16 +61,25 @@ class Forecaster:
         voters = self.trees_in * (1 if forest_column else np.count_nonzero(self.trees_in))
         *earlier, last = self.bundles
         finished = []
-        for bundle, following in zip(earlier, self.bundles[1:]):
+        for tree_ids, following in zip(earlier, self.bundles[1:]):
+            bundle, next_forest = _broadcast(self.nodes, tree_ids), int(following[0] >> 32)
             if forest_column:
                 forest = F.col(forest_column)
                 summed = materialize(_add_leaves(plays.where(forest <= max(bundle)), bundle, voters, forest_column))
-                finished.append(summed.where(forest < min(following)).drop("features"))
+                finished.append(summed.where(forest < next_forest).drop("features"))
                 waiting = plays.where(forest > max(bundle)).withColumn("pmf", F.array_repeat(F.lit(0.0), YARD_BINS))
-                plays = summed.where(forest >= min(following)).unionByName(waiting)
+                plays = summed.where(forest >= next_forest).unionByName(waiting)
             else:
                 plays = materialize(_add_leaves(plays, bundle, voters))
-        return reduce(DataFrame.unionByName, finished, _add_leaves(plays, last, voters, forest_column, is_last=True))
+            _destroy(bundle)
+        self._last = self._last or _broadcast(self.nodes, last)
+        rest = _add_leaves(plays, self._last, voters, forest_column, is_last=True)
+        return reduce(DataFrame.unionByName, finished, rest)
+
+
+def _destroy(bundle: dict[int, Broadcast]) -> None:
+    for forest in bundle.values():
+        forest.destroy()
 
 
 def _broadcast(nodes: DataFrame, tree_ids: np.ndarray) -> dict[int, Broadcast]:

@@ -1,6 +1,6 @@
 """The arithmetic that tasks do for ``growth``: histograms of a block of plays, and splits from histograms.
 
-A split is judged by how much it lowers the squared error of the plays' *rank* among all training
+By default a split is judged by how much it lowers the squared error of the plays' *rank* among all training
 outcomes. Ranks follow the shifts of the cumulative distribution that CRPS measures and are not swayed
 by the odd breakaway run. They are kept as integers, so histograms add up exactly in any order and the
 trees do not depend on partitioning or on retried tasks.
@@ -68,24 +68,20 @@ class Block:
         """How many of the rows fall in each yard bin."""
         return np.bincount(self.yard_bins[rows], minlength=YARD_BINS)
 
-    def histograms(self, nodes: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
-        """For each node's rows and each cell: the count and rank sum of the rows in that bin or a higher one."""
-        words = np.zeros((len(nodes), self.layout.size), np.int64)
-        # The view must be taken here: ``np.add.at`` is twenty times slower on a dtype that has been pickled.
-        tallies = tallies.view(np.int64).ravel()
-        per_row = self.cells.shape[1]
-        for histogram, rows in zip(words, nodes):
-            for some in in_runs(rows):
-                np.add.at(histogram, self.cells.take(some, 0).ravel(), tallies[self.yard_bins[some]].repeat(per_row))
+    def add_higher_bins(self, histograms: np.ndarray) -> np.ndarray:
+        """Make each cell of each node count the plays in its own bin or a higher one."""
         slabs = self.layout.slabs
         for (start, width), (lower, _) in zip(slabs[:1:-1], slabs[-2:0:-1]):
-            words[:, lower : lower + width] += words[:, start : start + width]
-        return words.view(np.int32).reshape(len(nodes), self.layout.size, 2)
+            histograms[:, lower : lower + width] += histograms[:, start : start + width]
+        return histograms
 
 
 class Splitter:
     """Chooses the splits of one forest, given how many of its training plays fall in each yard bin."""
 
+    # The numbers in a cell, the length of their unit, and how many nodes' histograms fit a processor's cache.
+    sums, unit, nodes_at_once = 2, _TOP_RANK, 32
+
     def __init__(self, spec: ForestSpec, outcomes: np.ndarray, layout: CellLayout):
         self.settings, self.held_out, self.layout = spec.settings, spec.held_out, layout
         ranks = np.rint(_TOP_RANK * (np.cumsum(outcomes) - outcomes / 2) / outcomes.sum())
@@ -96,6 +92,22 @@ class Splitter:
         self._chance_within = 1 - np.cumprod(1 - drawn / remaining)
         self._salt = np.random.SeedSequence([spec.settings.seed, spec.held_out + 1]).generate_state(1, np.uint64)
 
+    @property
+    def counts_per_node(self) -> int:
+        """A node's counts are its plays per yard bin, then its histogram."""
+        return YARD_BINS + self.sums * self.layout.size
+
+    def histograms(self, block: Block, nodes: Sequence[np.ndarray]) -> np.ndarray:
+        """For each node's rows and each cell: the count and rank sum of the rows in that bin or a higher one."""
+        words = np.zeros((len(nodes), self.layout.size), np.int64)
+        # The view must be taken here: ``np.add.at`` is twenty times slower on a dtype that has been pickled.
+        tallies = self.tallies.view(np.int64).ravel()
+        per_row = block.cells.shape[1]
+        for histogram, rows in zip(words, nodes):
+            for some in in_runs(rows):
+                np.add.at(histogram, block.cells.take(some, 0).ravel(), tallies[block.yard_bins[some]].repeat(per_row))
+        return block.add_higher_bins(words).view(np.int32).reshape(len(nodes), self.layout.size, 2)
+
     def passed_over(self, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How many of the best features are missing from the random subset of each tree at each node.
 
@@ -134,6 +146,41 @@ class Splitter:
             gains.append(merits[each, best])
             merits[each[:, None], layout.cells_of[layout.feature_at[best]]] = 0
         cell, gain = np.array(cells)[passed_over, which], np.array(gains, float)[passed_over, which]
-        gain *= histograms[which, -1, 0] / _TOP_RANK**2
+        gain *= histograms[which, -1, 0] / self.unit**2
         found = (layout.feature_at[cell], layout.bin_at[cell], histograms[which, cell, 0], gain)
         return [Split(*split) if split[-1] > 0 else None for split in zip(*(part.tolist() for part in found))]
+
+
+class DistributionSplitter(Splitter):
+    """Judges a split by the squared error of the whole target: 1 at the yards gained and 0 at all others."""
+
+    unit, nodes_at_once = 1, 1
+
+    def __init__(self, spec: ForestSpec, outcomes: np.ndarray, layout: CellLayout):
+        super().__init__(spec, outcomes, layout)
+        self.sum_of_yard_bin = np.cumsum(outcomes > 0)
+        self.sums = 1 + int(self.sum_of_yard_bin[-1])
+
+    def histograms(self, block: Block, nodes: Sequence[np.ndarray]) -> np.ndarray:
+        """A cell holds its count, then a count for each number of yards that any training play gained."""
+        counts = np.zeros((len(nodes), self.layout.size, self.sums), np.int32)
+        for histogram, rows in zip(counts, nodes):
+            for some in in_runs(rows):
+                cells = block.cells.take(some, 0).astype(np.intp) * self.sums
+                places = np.append(cells, cells + self.sum_of_yard_bin[block.yard_bins[some], None])
+                np.add.at(histogram.ravel(), places, np.int32(1))
+        return block.add_higher_bins(counts)
+
+    def _merits(self, histograms: np.ndarray) -> np.ndarray:
+        """The excesses are whole numbers, so a split that changes no distribution has a merit of exactly 0."""
+        merits = np.zeros(histograms.shape[:2])
+        for merit, histogram in zip(merits, histograms):
+            plays, right = float(histogram[-1, 0]), histogram[:, 0]
+            cells = np.flatnonzero(np.minimum(right, plays - right) >= self.settings.min_leaf)
+            seen, right = 1 + np.flatnonzero(histogram[-1, 1:]), right[cells].astype(float)
+            excess = histogram.take(cells, 0).take(seen, 1) * plays - np.outer(right, histogram[-1, seen])
+            merit[cells] = np.einsum("cy,cy->c", excess, excess) / (right * (plays - right) * plays**2)
+        return merits
+
+
+SPLITTERS = {"rank": Splitter, "distribution": DistributionSplitter}

@@ -11,9 +11,6 @@ from playcast.football import MIN_YARDS
 from playcast.forest.binning import FIRST_FEATURE_BYTE, by_column
 from playcast.forest.splitting import Block, Split, Splitter
 
-# So many nodes' histograms fit a processor's cache together.
-NODES_AT_ONCE = 32
-
 
 class NodeRows:
     """Collects one forest's splits and leaves as rows of the node table."""
@@ -69,10 +66,10 @@ def finish_subtrees(packed: np.ndarray, root: int, trees: Sequence[int], splitte
         return False
 
     top = _Node(root, trees, np.arange(len(packed)))
-    pending = [(top, block.histograms([top.rows], splitter.tallies)[0])] if stays_open(top) else []
+    pending = [(top, splitter.histograms(block, [top.rows])[0])] if stays_open(top) else []
     while pending:
-        nodes, histograms = zip(*pending[-NODES_AT_ONCE:])
-        del pending[-NODES_AT_ONCE:]
+        nodes, histograms = zip(*pending[-splitter.nodes_at_once :])
+        del pending[-splitter.nodes_at_once :]
         seats = [(index, tree, node.number) for index, node in enumerate(nodes) for tree in node.trees]
         agreeing = defaultdict(list)
         for (index, tree, number), split in zip(seats, splitter.choose(np.array(histograms), seats)):
@@ -90,6 +87,6 @@ def finish_subtrees(packed: np.ndarray, root: int, trees: Sequence[int], splitte
             right = _Node(2 * number + 1, same_trees, rows.compress(goes_right))
             if open_children := [child for child in (left, right) if stays_open(child)]:
                 families.append((histograms[index], left if len(left.rows) < len(right.rows) else right, open_children))
-        counted = block.histograms([smaller.rows for _, smaller, _ in families], splitter.tallies)
+        counted = splitter.histograms(block, [smaller.rows for _, smaller, _ in families])
         for (of_parent, smaller, children), of_smaller in zip(families, counted):
             pending += [(child, of_smaller if child is smaller else of_parent - of_smaller) for child in children]

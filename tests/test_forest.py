@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from playcast.forest import growth
-from playcast.forest.binning import MAX_BINS, find_cuts
-from playcast.forest.inspection import describe_trees, rank_features
+from playcast.forest.binning import find_cuts
+from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import ForestSettings, ForestSpec
 from playcast.forest.prediction import Forecaster
 from playcast.forest.splitting import CellLayout, Splitter
@@ -92,7 +92,7 @@ def test_trees_differ(trees):
 def test_with_all_features_drawn_each_split_is_the_best_candidate(matrix):
     yards, _, features = arrays_of(matrix)
     ranks = np.rint([1024 * ((yards < own).mean() + (yards == own).mean() / 2) for own in yards])
-    cuts = find_cuts(matrix)
+    cuts = find_cuts(matrix, SETTINGS.max_bins)
 
     def error(plays, feature, threshold):
         sides = [ranks[plays & ((features[:, feature] <= threshold) == left)] for left in (True, False)]
@@ -114,6 +114,56 @@ def test_trees_do_not_depend_on_partitions_or_on_what_fits_a_task(matrix, nodes,
     assert_same_rows(grow(shuffled, *(ForestSpec(SETTINGS, fold) for fold in range(3)), task_bytes=task_bytes), nodes)
 
 
+def test_a_level_takes_one_pass_and_a_task_gets_a_play_once(spark, matrix, monkeypatch, caplog):
+    def logged(word):
+        return [record.args for record in caplog.records if record.msg.startswith(word)]
+
+    caplog.set_level("DEBUG", growth.log.name)
+    grow(matrix, *(ForestSpec(replace(SETTINGS, trees=400), fold) for fold in range(3)))
+    ((sent, tasks),) = logged("Sending")
+    assert sent <= 600 * tasks <= 600 * 2 * spark.sparkContext.defaultParallelism
+
+    caplog.clear()
+    splitter = Splitter(ForestSpec(SETTINGS), np.ones(199), CellLayout(find_cuts(matrix, SETTINGS.max_bins)))
+    # Room for the histograms of a quarter of the leaves, which is one for every two nodes of the level above.
+    monkeypatch.setattr(growth, "TASK_HISTOGRAM_BYTES", 8 * splitter.counts_per_node * SETTINGS.trees * 2**4 // 4)
+    grow(matrix, ForestSpec(SETTINGS), task_bytes=150)
+    assert len(logged("Counting")) == SETTINGS.max_depth + 1
+
+
+def test_distribution_splits_are_the_best_candidates_on_both_paths_of_growth(matrix):
+    yards, _, features = arrays_of(matrix)
+    spec = ForestSpec(replace(SETTINGS, trees=1, max_depth=3, feature_share=1.0, criterion="distribution"))
+    candidates = [(feature, cut) for feature, cuts in enumerate(find_cuts(matrix, 32)) for cut in cuts]
+
+    def error(plays):
+        return plays.sum() - (np.bincount(yards[plays] + 99) ** 2).sum() / plays.sum()
+
+    def error_after(plays, feature, threshold):
+        sides = [plays & ((features[:, feature] <= threshold) == left) for left in (True, False)]
+        return sum(map(error, sides)) if min(map(np.sum, sides)) >= SETTINGS.min_leaf else np.inf
+
+    nodes = grow(matrix, spec)
+    (tree,) = describe_trees(nodes).collect()
+    for leaf in tree.leaves:
+        for steps, chosen in enumerate(zip(leaf.split_features, leaf.thresholds)):
+            plays = reaches(leaf, features, steps)
+            assert error_after(plays, *chosen) == pytest.approx(min(error_after(plays, *it) for it in candidates))
+    root_error = error(np.ones(len(yards), bool))
+    gain = root_error - sum(error(reaches(leaf, features)) for leaf in tree.leaves)
+    assert squared_errors(nodes).first()[2:] == pytest.approx((root_error, gain))
+    assert nodes.groupBy().sum("gain").first()[0] == pytest.approx(gain)
+    assert_same_rows(grow(matrix, spec, task_bytes=150), nodes)
+
+
+def test_distribution_splits_tell_a_steady_gain_from_a_gamble_of_the_same_rank(spark):
+    plays = [[it, (3, -5, 3, 20)[it % 4], 0.0, it % 2, 0.0, 0.0, "RB"] for it in range(400)]
+    settings = ForestSettings(trees=1, feature_share=1.0, criterion="distribution")
+    (tree,) = describe_trees(grow(matrix_of(spark, plays, folds=1), ForestSpec(settings))).collect()
+    chances = [{place - 99: chance for place, chance in enumerate(leaf.pmf) if chance} for leaf in tree.leaves]
+    assert chances == [{3: 1.0}, {-5: 0.5, 20: 0.5}]
+
+
 def test_a_forest_knows_nothing_of_the_yards_in_its_own_fold(spark, nodes):
     relabelled = [[play_id, 50 if play_id < 200 else yards, *rest] for play_id, yards, *rest in made_up_plays()]
     assert_same_rows(grow(matrix_of(spark, relabelled), ForestSpec(SETTINGS, 0)), nodes.where("forest = 0"))
@@ -126,13 +176,14 @@ def test_drawing_the_winner_is_like_drawing_half_of_the_features():
     assert np.bincount(drawn) / len(drawn) == pytest.approx([subsets[best] / 70 for best in range(5)], abs=0.004)
 
 
-def test_cuts_separate_few_values_and_balance_many(matrix):
+@pytest.mark.parametrize("max_bins", [8, 32])
+def test_cuts_separate_few_values_and_balance_many(matrix, max_bins):
     *_, features = arrays_of(matrix)
     names = [feature.name for feature in matrix.encoder.features]
-    cuts = dict(zip(names, find_cuts(matrix)))
+    cuts = dict(zip(names, find_cuts(matrix, max_bins)))
     assert (len(cuts["level"]), len(cuts["rusher_position_RB"]), len(cuts["box"])) == (0, 1, 4)
     sizes = np.bincount(cuts["speed"].searchsorted(features[:, names.index("speed")]))
-    assert len(sizes) == MAX_BINS and sizes.max() < 1.5 * len(features) / MAX_BINS
+    assert len(sizes) == max_bins and sizes.max() < 1.5 * len(features) / max_bins
 
 
 def test_absurd_readings_neither_hide_a_feature_nor_fail_the_forest(spark):
@@ -190,7 +241,8 @@ def test_the_features_that_drive_the_yards_rank_first(spark, matrix, nodes):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"trees": 0}, {"max_depth": 40}, {"min_leaf": 0}, {"feature_share": 0}, {"seed": -1}]
+    "wrong",
+    [{"trees": 0}, {"max_depth": 40}, {"min_leaf": 0}, {"feature_share": 0}, {"seed": -1}, {"max_bins": 257}],
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
