@@ -7,17 +7,34 @@ from playcast.functions.field import has_yard_bin
 from playcast.operators.folds import run_number
 from playcast.operators.grouping import spread
 from playcast.operators.results import current_results, merge_labelled_plays
-from playcast.sources import exports
+from playcast.sources import exports, headers, schemas
+from playcast.sources.folders import materialize, scratch_folder
 from playcast.sources.tables import MergedTable, StoredTable, store
 
 
+def _store_judged(judged: DataFrame, columns: list[str], output: str) -> DataFrame:
+    """Check and parse each line once, into a scratch table from which both outputs take their rows and columns."""
+    spark = judged.sparkSession
+    rejected_text = F.when(F.col("status").isin(*exports.REJECTIONS), F.col("line_text")).alias("line_text")
+    parsed = exports.with_typed_row(judged).select("file_name", rejected_text, "status", "row.*")
+    with scratch_folder(spark, "lines") as scratch:
+        parsed = materialize(parsed, scratch)
+        rejected = parsed.where("line_text is not null").selectExpr("file_name", "line_text", "status as reason")
+        store(rejected, f"{output}/quarantine")
+        return store(parsed.where(F.col("status") == exports.ACCEPTED).select(columns), f"{output}/tracking")
+
+
 def load_exports(lines: DataFrame, output: str) -> DataFrame:
     """Load export lines into ``<output>/tracking`` and return it. Bad lines go to ``<output>/quarantine``.
 
     Both tables are replaced, so loading the same exports again adds no rows.
     """
-    store(exports.rejected_lines(lines), f"{output}/quarantine")
-    return store(exports.accepted_rows(lines), f"{output}/tracking")
+    return _store_judged(exports.judge_by_position(lines), list(schemas.TRACKING), output)
+
+
+def load_exports_by_header(lines: DataFrame, output: str) -> DataFrame:
+    """Like ``load_exports``, but each file is read by its own header, and each row keeps its ``file_name``."""
+    return _store_judged(headers.judge_by_header(lines), ["file_name", *schemas.TRACKING], output)
 
 
 def results_table(spark: SparkSession, path: str) -> MergedTable:

@@ -6,7 +6,7 @@ from playcast.jobs import ingest, scoring
 from playcast.operators.grouping import spread
 from playcast.plans.common import empty_if_too_few_plays
 from playcast.session import query
-from playcast.sources import exports
+from playcast.sources import exports, headers
 from playcast.sources.folders import new_folder, scratch_folder
 from playcast.sources.inputs import Inputs
 
@@ -19,6 +19,15 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         return ingest.load_exports(exports.read_export_files(spark, csv_path, "\n"), new_folder(spark, "loaded"))
 
 
+@query
+def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV exports whose columns may differ in order or number, each by its own header."""
+    with scratch_folder(spark, "exports") as csv_path:
+        headers.restore_with_headers(Inputs(spark, data_dir).export_lines, csv_path)
+        lines = exports.read_export_files(spark, csv_path, "\n")
+        return ingest.load_exports_by_header(lines, new_folder(spark, "loaded"))
+
+
 @query
 @empty_if_too_few_plays("play_id bigint, cdf array<double>")
 def forecast_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

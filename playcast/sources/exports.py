@@ -5,7 +5,7 @@ line. So the files are read as lines, each line is held against RFC 4180 and the
 only the sound ones go to the CSV parser. No record spans lines, so large files split freely.
 """
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from playcast.sources import schemas
 
 HEADER = ",".join(schemas.TRACKING)
 MISSING = "NA"
+BYTE_ORDER_MARK = "\ufeff"
 SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECTIONS = ("bad_shape", "missing_id", "bad_number")
 
@@ -24,6 +25,7 @@ ALWAYS_TEXT = ("wind_speed",)
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _MISSING_FIELD = f'(?:{MISSING}|"{MISSING}"|""|)'
+_WELL_QUOTED = f"{_FIELD}(?:,{_FIELD})*+"
 _WELL_SHAPED = f"{_FIELD}(?:,{_FIELD}){{{len(schemas.TRACKING) - 1}}}"
 
 # Fields so plain that they are valid at a glance: numbers too short to overflow. Both ids must be there.
@@ -46,18 +48,36 @@ def read_export_files(spark: SparkSession, path: str, line_end: str | None = Non
     """``file_name`` and ``line_text`` of the CSV files under a path. By default any usual line end ends a line.
 
     An export may be a file, or a folder ``file_name=<name>`` of parts as ``restore_export_files`` writes.
+    ``file_path`` and ``block_start`` say where a line was read.
     """
-    lines = spark.read.text(path, lineSep=line_end)
-    file_name = "string(file_name)" if "file_name" in lines.columns else "_metadata.file_name"
-    return lines.selectExpr(f"{file_name} as file_name", "value as line_text")
+    lines, file_name = spark.read.text(path, lineSep=line_end), "_metadata.file_name"
+    if "file_name" in lines.columns:
+        # Declared as text, a name such as 007 is not taken for a number. An empty one comes back as null.
+        lines = spark.read.schema("value string, file_name string").text(path, lineSep=line_end)
+        file_name = "coalesce(file_name, '')"
+    return lines.selectExpr(
+        f"{file_name} as file_name",
+        "value as line_text",
+        "_metadata.file_path as file_path",
+        "_metadata.file_block_start as block_start",
+    )
 
 
 def restore_export_files(lines: DataFrame, path: str) -> None:
-    """Turn an archive of export lines back into CSV files, under a new folder. A large export gets many parts."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(path, lineSep="\n")
+    """Turn an archive of export lines back into CSV files, under a new folder. A large export gets many parts.
+
+    A reader drops a byte order mark from the start of a part, so a line that has one follows an empty line.
+    """
+    line = F.col("line_text")
+    shielded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select("file_name", shielded.alias("line_text")).write.partitionBy("file_name").text(path, lineSep="\n")
 
 
-def _raw_fields(line: Column) -> Column:
+def is_well_quoted(line: Column) -> Column:
+    return text.matches(line, _WELL_QUOTED)
+
+
+def raw_fields(line: Column) -> Column:
     """The fields of a well-shaped line, with their quotes still on."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
@@ -69,8 +89,8 @@ def _bare(field: Column) -> Column:
     return F.when(missing, None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _values(line: Column) -> Column:
-    return F.transform(_raw_fields(line), _bare)
+def field_values(line: Column) -> Column:
+    return F.transform(raw_fields(line), _bare)
 
 
 def _numbers_are_valid(line: Column) -> Column:
@@ -82,13 +102,12 @@ def _numbers_are_valid(line: Column) -> Column:
             .otherwise(text.parse_integer(value, "bigint").isNotNull())
         )
 
-    return F.array_min(F.zip_with(_values(line), text.text_array(schemas.TRACKING.values()), is_valid))
+    return F.array_min(F.zip_with(field_values(line), text.text_array(schemas.TRACKING.values()), is_valid))
 
 
-@cache
-def line_status() -> Column:
-    """What becomes of ``line_text``: skipped, accepted, or the first of the ``REJECTIONS`` that applies."""
-    line = F.col("line_text")
+def line_status(column: str = "line_text") -> Column:
+    """What becomes of a line: skipped, accepted, or the first of the ``REJECTIONS`` that applies."""
+    line = F.col(column)
     bad_shape, missing_id, bad_number = REJECTIONS
     return (
         F.when(text.matches(line, _PLAIN_LINE), ACCEPTED)
@@ -100,16 +119,27 @@ def line_status() -> Column:
     )
 
 
-def accepted_rows(lines: DataFrame) -> DataFrame:
-    """A typed tracking row for each sound line."""
-    line = F.col("line_text")
+def judge_by_position(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_text`` and ``status`` of each line, which as it stands is a ``record`` of 38 fields."""
+    return lines.select("file_name", "line_text", F.col("line_text").alias("record"), line_status().alias("status"))
+
+
+def with_typed_row(judged: DataFrame) -> DataFrame:
+    """Add the tracking ``row`` that each accepted ``record`` holds, as a struct; null for other lines."""
+    line, accepted = F.col("record"), F.col("status") == ACCEPTED
     misread = reduce(or_, map(line.contains, _PARSER_SENTINELS))
-    accepted = lines.where(line_status() == ACCEPTED).withColumn("fields", F.when(misread, _values(line)))
     columns = enumerate(schemas.TRACKING.items())
     casts = (f"cast(fields[{place}] as {kind}) as {name}" for place, (name, kind) in columns)
     parsed = F.from_csv(line, schemas.ddl(schemas.TRACKING), _CSV_OPTIONS)
-    record = F.when(F.isnull("fields"), parsed).otherwise(F.expr(f"struct({', '.join(casts)})"))
-    return accepted.select(record.alias("record")).select("record.*")
+    row = F.when(F.isnotnull("fields"), F.expr(f"struct({', '.join(casts)})")).when(accepted, parsed)
+    split = judged.withColumn("fields", F.when(accepted & misread, field_values(line)))
+    return split.withColumn("row", row).drop("fields")
+
+
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """A typed tracking row for each sound line."""
+    sound = lines.where(line_status() == ACCEPTED).selectExpr("line_text as record", f"'{ACCEPTED}' as status")
+    return with_typed_row(sound).select("row.*")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -129,7 +159,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """Per column, how many values are missing, integers, decimals and text, and the narrowest type for all."""
     line, value = F.col("line_text"), F.col("value")
     records = lines.where((line != HEADER) & text.matches(line, _WELL_SHAPED))
-    fields = records.select(F.posexplode(_raw_fields(line)).alias("place", "field"))
+    fields = records.select(F.posexplode(raw_fields(line)).alias("place", "field"))
     kind = (
         F.when(value.isNull(), "missing")
         .when(text.parse_integer(value, "bigint").isNotNull(), "integer")

@@ -56,7 +56,7 @@ TRACKING_FEED = {
     **PLAYER_COLUMNS,
     **SITUATION_COLUMNS,
 }
-EXPORT_LINES = {"file_name": "string", "line_text": "string"}
+EXPORT_LINES = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 PLAY_RESULTS = {"result_id": "bigint", "play_id": "bigint", "yards": "int", "received_at": "timestamp_ntz"}
 MODEL_FORECASTS = {"play_id": "bigint", "model_name": "string", "pmf": "array<double>"}
 TEAM_ALIASES = {"alias_code": "string", "team_code": "string"}

@@ -6,11 +6,13 @@ import random
 import re
 
 from playcast.jobs.ingest import load_exports
+from playcast.plans.exports import load_csv_by_header, scan_csv
 from playcast.sources import exports, schemas
-from playcast.sources.forecast_files import read_forecast_files, write_forecast_files
+from playcast.sources.forecast_files import POINTER, read_forecast_files, write_forecast_files
 from playcast.sources.small import small_table
 from playcast.sources.tables import StoredTable
 from tests.builders import csv_line
+from tests.compare import assert_same_rows
 
 
 def split_strictly(line):
@@ -79,6 +81,45 @@ def test_files_load_once_and_bad_lines_are_quarantined(spark, tmp_path):
     assert sorted(map(tuple, quarantine)) == sorted(("week1.csv", *rejection) for rejection in bad.items())
 
 
+def archive(spark, files):
+    lines = [(name, line) for name, content in files.items() for line in content]
+    rows = [(number, *line) for number, line in enumerate(lines)]
+    return small_table(spark, rows[::-1], "line_id bigint, file_name string, line_text string")
+
+
+def test_marks_and_numeric_file_names_survive_the_way_through_files(spark, tmp_path):
+    marked = exports.BYTE_ORDER_MARK + csv_line()
+    lines = archive(spark, {"007": [marked, csv_line(), marked], "1.50": [marked, "short"], "": ["short"]})
+    exports.restore_export_files(lines, str(tmp_path / "csv"))
+    loaded = load_exports(exports.read_export_files(spark, str(tmp_path / "csv"), "\n"), str(tmp_path / "out"))
+    assert loaded.count() == sum(row.accepted for row in exports.account_for_lines(lines).collect()) == 1
+    assert_same_rows(StoredTable(spark, str(tmp_path / "out/quarantine")).read(), exports.rejected_lines(lines))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("playcast.sources.headers._LINES_PER_PART", 3)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    swapped = 'y,note,x,"player_id",play_id,x,turf'
+    files = {
+        "swapped": ["", "\ufeff" + swapped, '1.5,"a,b",2,7,1,junk,"x ""y"""', swapped, "1,,5f,7,1,,", "1,,2,7,1,"],
+        "narrow": ["player_id,play_id,X, y", "8,2,3,4", "8,2,3,4", "NA,2,3,4", '8,2,"3,4'],
+        "broken": ['play_id,"player_id', "3,9"],
+        "no ids": ["x", "1"],
+        "blank": ["", ""],
+    }
+    archive(spark, files).write.parquet(str(tmp_path / "tracking_csv.parquet"))
+    loaded = load_csv_by_header(spark, str(tmp_path))
+    assert loaded.columns == ["file_name", *schemas.TRACKING]
+    rows = sorted(tuple(value for value in row if value is not None) for row in loaded.collect())
+    assert rows == [("narrow", 2, 8), ("narrow", 2, 8), ("swapped", 1, 7, 2.0, 1.5, 'x "y"')]
+
+
+def test_files_with_the_standard_header_load_the_same_by_header_as_by_position(spark, tmp_path):
+    lines = [line for line in random_lines(2_000) if "\n" not in line]
+    archive(spark, {"a": [exports.HEADER, *lines]}).write.parquet(str(tmp_path / "tracking_csv.parquet"))
+    assert_same_rows(load_csv_by_header(spark, str(tmp_path)).drop("file_name"), scan_csv(spark, str(tmp_path)))
+
+
 def test_forecast_files_round_trip_and_a_rerun_supersedes_them(spark, tmp_path):
     def forecasts(play_id):
         cdf = [place / 198 for place in range(199)]
@@ -87,5 +128,6 @@ def test_forecast_files_round_trip_and_a_rerun_supersedes_them(spark, tmp_path):
     write_forecast_files(forecasts(1), str(tmp_path))
     folder = write_forecast_files(forecasts(2**60), str(tmp_path))
     assert read_forecast_files(spark, str(tmp_path)).collect() == forecasts(2**60).collect()
+    assert str(tmp_path / (tmp_path / POINTER).read_text().strip()) == folder
     header, _ = csv.reader(next((tmp_path / folder).glob("*.csv")).read_text().splitlines())
     assert (len(header), header[:2], header[100], header[-1]) == (200, ["play_id", "Yards-99"], "Yards0", "Yards99")
