@@ -18,7 +18,7 @@ from playcast.session import Query, build_session
 from playcast.sources import schemas
 from playcast.sources.exports import read_export_files
 from playcast.sources.inputs import Inputs, read_parquet
-from playcast.sources.tables import StoredTable
+from playcast.sources.tables import StoredTable, Versions
 from playcast.streaming.base import StreamJob
 from playcast.streaming.deliveries import CurrentPlays, LiveForecasts
 from playcast.streaming.feed import FeedArchive, FeedHealth, SideMotion
@@ -34,6 +34,7 @@ _LOCATIONS = {
     "model": "folder of model versions",
     "output": "folder to write to",
     "results": "Parquet table of play results",
+    "table": "folder of a table that a job has published",
     "tracking": "Parquet table of labelled tracking rows",
 }
 
@@ -70,7 +71,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV exports into a tracking table and quarantine bad lines."""
-    print(ingest.load_exports(read_export_files(spark, options.csv), options.output).count(), "rows loaded")
+    load = ingest.load_exports_by_header if options.by_header else ingest.load_exports
+    print(load(read_export_files(spark, options.csv), options.output).count(), "rows loaded")
 
 
 def _load_results(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,7 +112,14 @@ def _blend(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the mean of all outside models' forecasts as CSV."""
     published = read_parquet(spark, options.forecasts, schemas.MODEL_FORECASTS)
-    print(publishing.publish_mean_forecasts(published, options.output).count(), "plays forecast")
+    plays = publishing.publish_mean_forecasts(published, options.output).count()
+    print(plays, "plays published in", Versions(spark, options.output).newest())
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that a table no longer needs."""
+    for folder in Versions(spark, options.table).superseded():
+        print(folder)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,6 +135,10 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast a feed table with the newest model version."""
+    if options.publish:
+        plays = scoring.publish_feed(spark, options.model, options.feed, options.output).count()
+        print(plays, "plays published in", Versions(spark, f"{options.output}/published").newest())
+        return
     feed = read_parquet(spark, options.feed, schemas.TRACKING_FEED)
     print(scoring.score_feed(options.model, feed, options.output).count(), "deliveries forecast")
 
@@ -181,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that 'list' shows")
     query.add_argument("--output", help="new folder for the result")
-    add("load-csv", _load_csv, "csv", "output")
+    loader = add("load-csv", _load_csv, "csv", "output")
+    loader.add_argument("--by-header", action="store_true", help="take each file's columns from its own header")
     add("load-results", _load_results, "results", "output")
     add("grow-history", _grow_history, "data", "output")
     add("clean", _clean, "tracking", "lookups", "output")
@@ -189,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("matrix", _matrix, "tracking", "lookups", "output")
     add("blend", _blend, "forecasts", "results", "output")
     add("publish", _publish, "forecasts", "output")
-    add("score", _score, "model", "feed", "output")
+    scorer = add("score", _score, "model", "feed", "output")
+    scorer.add_argument("--publish", action="store_true", help="also publish each play's newest forecast as CSV")
+    add("superseded", _superseded, "table")
     for trainer in (
         add("train", _train, "tracking", "lookups", "model"),
         add("retrain", _retrain, "data", "model"),
@@ -201,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (summary, locations, build) in _STREAMS.items():
         stream = add(name, _stream_command(build), "landing", "output", *locations, summary=summary)
         stream.add_argument("--interval", help="such as '30 seconds'; without it the stream catches up and stops")
-        stream.add_argument("--files-per-batch", type=int, help="most files to take at a time")
+        stream.add_argument("--files-per-batch", type=int, help="most files at a time; not for whole deliveries")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Blending several models' forecasts: equal weights, the best few, and fitted weights."""
+"""Comparing and blending several models' forecasts: equal weights, the best few, and fitted weights."""
 
 from collections.abc import Iterator, Sequence
 
@@ -12,6 +12,7 @@ from playcast.functions.arrow import to_matrix
 from playcast.functions.distributions import crps_of, errors_of, is_usable
 from playcast.functions.text import place_in, text_array
 from playcast.operators import forecasts as forecast_ops
+from playcast.sources.folders import materialize
 from playcast.sources.small import collect_at_most, small_table
 
 # Comparing models lines up one forecast from each of them in a row, so their number must be checked.
@@ -45,10 +46,10 @@ def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, forecasts.field("place").to_numpy(), to_matrix(forecasts.field("pmf"), YARD_BINS)
 
 
-def size_curve(forecasts: DataFrame, truths: DataFrame) -> DataFrame:
+def size_curve(forecasts: DataFrame, truths: DataFrame, max_models: int = MAX_MODELS) -> DataFrame:
     """The score of the equal blend of the best ``n_models``, for every number of models."""
-    ranking = forecast_ops.best_models(forecast_ops.mean_scores(forecast_ops.score(forecasts, truths)), MAX_MODELS + 1)
-    models = [row.model_name for row in sorted(collect_at_most(ranking, MAX_MODELS, "models"))]
+    ranking = forecast_ops.best_models(forecast_ops.mean_scores(forecast_ops.score(forecasts, truths)), max_models + 1)
+    models = [row.model_name for row in sorted(collect_at_most(ranking, max_models, "models"))]
 
     def score_blends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plays, total = np.zeros(len(models), np.int64), np.zeros(len(models))
@@ -70,6 +71,26 @@ def size_curve(forecasts: DataFrame, truths: DataFrame) -> DataFrame:
     return curve.select("n_models", added_model, "plays", "crps")
 
 
+def head_to_head(forecasts: DataFrame, truths: DataFrame, max_models: int = MAX_MODELS) -> DataFrame:
+    """For every two models, their mean scores on the plays that both forecast, the gap and its standard error.
+
+    A play's scores are lined up in one row. Its pairs are totalled where they are made and are never shuffled.
+    """
+    scores = materialize(forecast_ops.score(forecasts, truths))
+    collect_at_most(scores.select("model_name").distinct(), max_models, "models")
+    lined_up = scores.groupBy("play_id").agg(F.expr("sort_array(collect_list(struct(model_name, crps))) as scores"))
+    pairs = lined_up.selectExpr("scores", "posexplode(scores) as (place, a)").selectExpr(
+        "a", "explode(slice(scores, place + 2, size(scores))) as b"
+    )
+    return pairs.groupBy(F.expr("a.model_name as model_a"), F.expr("b.model_name as model_b")).agg(
+        F.count("*").alias("plays"),
+        F.avg("a.crps").alias("crps_a"),
+        F.avg("b.crps").alias("crps_b"),
+        F.expr("avg(a.crps - b.crps) as mean_difference"),
+        F.expr("stddev_samp(a.crps - b.crps) / sqrt(count(*)) as std_error"),
+    )
+
+
 def lowest_point_on_simplex(gram: np.ndarray, tolerance: float = WEIGHT_TOLERANCE) -> np.ndarray:
     """Weights of at least 0 that sum to 1 and minimise ``w @ gram @ w``, by pairwise Frank-Wolfe steps.
 
@@ -89,14 +110,14 @@ def lowest_point_on_simplex(gram: np.ndarray, tolerance: float = WEIGHT_TOLERANC
         weights[loser] -= moved
 
 
-def fit_weights(forecasts: DataFrame, truths: DataFrame) -> DataFrame:
+def fit_weights(forecasts: DataFrame, truths: DataFrame, max_models: int = MAX_MODELS) -> DataFrame:
     """The model weights whose blend of cdfs scores best on the plays that every model forecast.
 
     That score is a quadratic form in the weights. One pass sums its matrix, the products of the models'
     errors, and the search then needs nothing but that small matrix.
     """
     names = forecasts.where(is_usable("pmf")).select("model_name").distinct()
-    models = sorted(name for (name,) in collect_at_most(names, MAX_MODELS, "models"))
+    models = sorted(name for (name,) in collect_at_most(names, max_models, "models"))
     size = len(models)
 
     def multiply_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from playcast.sources.small import collect_at_most, small_table
 
 # Every category value lengthens every vector, so a column with more values than this is not a category.
 MAX_CATEGORY_VALUES = 100_000
+MAX_CATEGORY_VALUES_SETTING = "spark.playcast.maxCategoryValues"
 
 # Values closer than this are the same value, up to the rounding of the sums behind them.
 SAME_VALUE = 1e-9
@@ -22,10 +23,14 @@ SAME_VALUE = 1e-9
 _FEATURE_SCHEMA = "feature_index int, feature string, column_name string, value string, mean double, std double"
 
 
-def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of each text column in code point order, from one pass."""
+def learn_vocabularies(rows: DataFrame, columns: Sequence[str], max_values: int | None = None) -> dict[str, list[str]]:
+    """The distinct non-null values of each text column in code point order, from one pass.
+
+    More than ``max_values`` in all are an error. The session's ``MAX_CATEGORY_VALUES_SETTING`` sets it for whole jobs.
+    """
+    limit = max_values or int(rows.sparkSession.conf.get(MAX_CATEGORY_VALUES_SETTING, str(MAX_CATEGORY_VALUES)))
     values = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    entries = sorted(collect_at_most(values, MAX_CATEGORY_VALUES, f"distinct values in {', '.join(columns)}"))
+    entries = sorted(collect_at_most(values, limit, f"distinct values in {', '.join(columns)}"))
     return {name: [value for column, value in entries if column == name] for name in columns}
 
 

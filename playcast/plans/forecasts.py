@@ -57,6 +57,13 @@ def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.best_models(crps_by_model(spark, data_dir), publishing.MODELS_KEPT)
 
 
+@query
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two models on the plays that both forecast, to tell a real lead from chance or easier plays."""
+    inputs = Inputs(spark, data_dir)
+    return blending.head_to_head(inputs.forecasts, truths(inputs.results))
+
+
 @query
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average all usable forecasts of each play."""

@@ -8,6 +8,7 @@ from playcast.functions.text import text_array
 from playcast.jobs.features import store_matrix, training_plays
 from playcast.jobs.model import Model
 from playcast.operators import encoding, matrix
+from playcast.operators.correlations import correlate_features
 from playcast.operators.folds import FOLDS, with_folds
 from playcast.operators.outcomes import play_outcomes
 from playcast.operators.plays import spread_arrays
@@ -61,6 +62,13 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.selectExpr("feature_index", "feature", "mean", "std", "if(std = 0, 1, std) as divisor")
 
 
+@query
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all features with each other and with the yards gained, to find redundant ones and leaks."""
+    inputs = Inputs(spark, data_dir)
+    return correlate_features(training_plays(inputs.tracking, lookups_of(inputs)))
+
+
 @query
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each training play's scaled features, target and fold, beside the state that encoded them."""

@@ -32,16 +32,22 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+def data_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """About 180 labelled plays."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """About 1,800 labelled plays, enough for a forest to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

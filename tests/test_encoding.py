@@ -50,8 +50,9 @@ def test_an_encoder_survives_saving(spark, encoder, tmp_path):
     assert Encoder.load(spark, str(tmp_path)).features == encoder.features
 
 
-def test_a_column_with_too_many_values_is_refused_rather_than_cut(history, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_VALUES", 1)
+def test_a_column_with_too_many_values_is_refused_rather_than_cut(history, configure):
+    configure({encoding.MAX_CATEGORY_VALUES_SETTING: "1"})
+    assert len(encoding.learn_vocabularies(history, ["kind"], max_values=100)["kind"]) > 1
     with pytest.raises(ValueError, match="more than 1 distinct values in kind"):
         encoding.learn_vocabularies(history, ["kind"])
 
