@@ -25,6 +25,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods above this size, which the cleaning rules exceed when fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch of long rows is held outside the heap twice over, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
