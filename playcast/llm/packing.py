@@ -17,6 +17,24 @@ from playcast.llm.tokens import Vocabulary, token_pieces
 from playcast.sources.folders import materialize
 
 
+def _place_group(key: tuple[pa.Scalar, ...], pieces: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
+    pieces = pieces.sort_by([("doc_id", "descending"), ("piece", "descending")])
+    lengths = pieces["length"].to_pylist()
+    waiting = defaultdict(list)
+    for row, length in enumerate(lengths):
+        waiting[length].append(row)
+    sequence_ids, offsets = [0] * len(lengths), [0] * len(lengths)
+    sequences = complete_bins(lengths, capacity, steps_per_piece * max(len(lengths), 1000))
+    for sequence_id, sequence in enumerate(sequences, key[0].as_py() << 32):
+        offset = 0
+        for length in sequence:
+            row = waiting[length].pop()
+            sequence_ids[row], offsets[row] = sequence_id, offset
+            offset += length
+    columns = [pieces["doc_id"], pieces["piece"], sequence_ids, offsets]
+    return pa.table(columns, ["doc_id", "piece", "sequence_id", "offset"])
+
+
 @dataclass(frozen=True)
 class Packer:
     """Packs groups of about ``group_pieces`` pieces into sequences of ``capacity`` tokens.
@@ -29,23 +47,6 @@ class Packer:
     group_pieces: int = 20_000
     steps_per_piece: int = 50
 
-    def _place_group(self, key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([("doc_id", "descending"), ("piece", "descending")])
-        lengths = pieces["length"].to_pylist()
-        waiting = defaultdict(list)
-        for row, length in enumerate(lengths):
-            waiting[length].append(row)
-        sequence_ids, offsets = [0] * len(lengths), [0] * len(lengths)
-        sequences = complete_bins(lengths, self.capacity, self.steps_per_piece * max(len(lengths), 1000))
-        for sequence_id, sequence in enumerate(sequences, key[0].as_py() << 32):
-            offset = 0
-            for length in sequence:
-                row = waiting[length].pop()
-                sequence_ids[row], offsets[row] = sequence_id, offset
-                offset += length
-        columns = [pieces["doc_id"], pieces["piece"], sequence_ids, offsets]
-        return pa.table(columns, ["doc_id", "piece", "sequence_id", "offset"])
-
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add a ``sequence_id`` and a gapless ``offset`` in it to the rows of ``token_pieces``.
 
@@ -58,8 +59,9 @@ class Packer:
         # The groups hold few bytes but much work, so they must not be coalesced by size.
         parts = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         schema = "doc_id long, piece int, sequence_id long, offset long"
+        capacity, steps_per_piece = self.capacity, self.steps_per_piece
         places = dealt.repartitionById(parts, "lot").groupBy("lot").applyInArrow(
-            lambda key, group: self._place_group(key, group), schema
+            lambda key, group: _place_group(key, group, capacity, steps_per_piece), schema
         )
         return pieces.join(sized(places), ["doc_id", "piece"])
 

@@ -120,12 +120,19 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     skipped and rows that share one count once.
     """
     kind = _WordEncoder if vocabulary.wordwise else _TextEncoder
-    # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(kind(Path(vocabulary.path).read_text(encoding="utf-8")))
+    definition = Path(vocabulary.path).read_text(encoding="utf-8")
+    # Building it here first refuses an unsuitable tokenizer before any task starts.
+    kind(definition)
+    # A broadcast holds plain data only, as workers need not have this package. They keep its value between tasks,
+    # and with it the encoder that they put there and the words that it has met.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = kind(kept["definition"])
         for rows in slices(batches, 4 * SLICE_BYTES):
-            ids, bounds = encoder.value.encode(rows["text"])
+            ids, bounds = kept["encoder"].encode(rows["text"])
             sizes = np.diff(bounds) + 1
             row, piece = expand((sizes + capacity - 1) // capacity)
             length = np.minimum(sizes[row] - piece * capacity, capacity)

@@ -1,4 +1,5 @@
 import os
+import pickle
 import random
 from itertools import accumulate
 
@@ -63,6 +64,18 @@ def test_words_encoded_one_by_one_give_the_ids_of_whole_texts(spark):
     assert_pieces_hold_the_ids(pieces, texts, word_vocabulary(), 16)
 
 
+def test_workers_need_no_copy_of_the_package_to_load_the_tokenizer(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def record(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", record)
+    assert token_pieces(corpus(spark, ["one"]), word_vocabulary(), 4).count() == 1
+    assert len(sent) == 1 and b"playcast" not in sent[0]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), {1: "Two  spaces.\nA line", 2: ""}
     vocabulary = Vocabulary(path, end_id=50256)
