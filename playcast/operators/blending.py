@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcast.football import YARD_BINS
-from playcast.functions.arrow import to_matrix
+from playcast.functions.arrow import column_function, to_lists, to_matrix
 from playcast.functions.distributions import crps_of, errors_of, is_usable
 from playcast.functions.text import place_in, text_array
 from playcast.operators import forecasts as forecast_ops
@@ -18,12 +18,36 @@ from playcast.sources.small import collect_at_most, small_table
 # Comparing models lines up one forecast from each of them in a row, so their number must be checked.
 MAX_MODELS = 2_000
 
+# The forecasts of this many models make a row of about 400 kB.
+GATHERED_MODELS = 256
+
 # Weights are improved until their score is provably within this share of the lowest possible.
 WEIGHT_TOLERANCE = 1e-6
 
 
-def mean_pmf(forecasts: DataFrame) -> DataFrame:
-    """Per play, the entry-by-entry mean ``pmf`` of its usable forecasts, and their number ``n_models``."""
+def _gather(forecasts: DataFrame, model: str) -> DataFrame:
+    """Each play's usable ``forecasts``, in the order of the column ``model``. Copies go before the one shuffle."""
+    together = F.expr(f"sort_array(collect_set(struct({model}, pmf))) as forecasts")
+    return forecasts.where(is_usable("pmf")).groupBy("play_id").agg(together)
+
+
+@column_function("array<double>")
+def _mean_of(pmfs: pa.Array) -> pa.Array:
+    counts = pmfs.value_lengths().to_numpy()
+    sums = np.add.reduceat(to_matrix(pmfs.flatten(), YARD_BINS), np.cumsum(counts) - counts)
+    return to_lists(sums / counts[:, None])
+
+
+def mean_pmf(forecasts: DataFrame, gathered_models: int = GATHERED_MODELS) -> DataFrame:
+    """Per play, the entry-by-entry mean ``pmf`` of its usable forecasts, and their number ``n_models``.
+
+    If there prove to be at most ``gathered_models`` models, a play's forecasts are gathered and averaged in one row.
+    More are summed as they pass, which takes a second shuffle but holds no play's forecasts together.
+    """
+    if forecasts.select("model_name").distinct().count() <= gathered_models:
+        return _gather(forecasts, "model_name").select(
+            "play_id", F.size("forecasts").alias("n_models"), _mean_of("forecasts.pmf").alias("pmf")
+        )
     sums = ", ".join(f"sum(pmf[{place}])" for place in range(YARD_BINS))
     totals = forecast_ops.usable(forecasts).groupBy("play_id")
     return totals.agg(F.expr("int(count(*)) as n_models"), F.expr(f"array({sums}) as sums")).selectExpr(
@@ -33,10 +57,8 @@ def mean_pmf(forecasts: DataFrame) -> DataFrame:
 
 def _line_up(forecasts: DataFrame, truths: DataFrame, models: Sequence[str]) -> DataFrame:
     """Per play with a truth: its ``yards`` and its usable ``forecasts``, each with its model's ``place`` from 0."""
-    placed = forecast_ops.usable(forecasts).withColumn("place", place_in("model_name", models) - 1)
-    together = F.expr("collect_list(struct(place, pmf)) as forecasts")
-    lined_up = placed.where("place >= 0").groupBy("play_id").agg(together)
-    return lined_up.join(truths, "play_id").select("yards", "forecasts")
+    placed = forecasts.withColumn("place", place_in("model_name", models) - 1).where("place >= 0")
+    return _gather(placed, "place").join(truths, "play_id").select("yards", "forecasts")
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

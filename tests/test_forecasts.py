@@ -9,7 +9,8 @@ from playcast.functions.distributions import cumulative
 from playcast.operators import blending, forecasts
 from playcast.operators.outcomes import rushers_against_forecasts
 from playcast.plans.forecasts import fit_blend_weights
-from playcast.sources.schemas import MODEL_FORECASTS
+from playcast.sources.folders import materialize
+from playcast.sources.schemas import MODEL_FORECASTS, ddl
 from playcast.sources.small import small_table
 from tests.builders import forecast, frame, play, pmf
 from tests.compare import stated
@@ -30,6 +31,18 @@ def test_clipping_does_not_feed_back_into_the_running_sum(spark):
     assert published.select(cumulative("pmf")).first()[0][:4] == [0.25, 1.0, 0.75, 0.75]
 
 
+@pytest.mark.parametrize(("gathered_models", "shuffles"), [(3, 1), (2, 2)], ids=["gathered", "summed"])
+def test_the_mean_counts_scattered_copies_once_and_skips_unusable_forecasts(spark, capsys, gathered_models, shuffles):
+    rows = [(1, "a", pmf({0: 1.0}))] * 40 + [(1, "b", pmf({0: 0.5, 2: 1.0})), (1, "c", None), (2, "c", [1.0])]
+    rows += [(play_id, "a", pmf({7: 0.3})) for play_id in range(3, 600)] * 2
+    published = materialize(small_table(spark, rows, ddl(MODEL_FORECASTS)).repartition(4))
+    means = blending.mean_pmf(published, gathered_models)
+    means.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    lone = [(play_id, 1, pmf({7: 0.3})) for play_id in range(3, 600)]
+    assert sorted(means.collect()) == [(1, 2, pmf({0: 0.75, 2: 0.5})), *lone]
+
+
 def test_ties_between_models_go_to_the_earlier_name(spark):
     by_model = {"a": 0.5, "c": 0.3, "B": 0.1 + 0.2, "d": 0.4}
     scores = small_table(spark, by_model.items(), "model_name string, crps double")

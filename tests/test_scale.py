@@ -9,8 +9,10 @@ from playcast.operators.grouping import join_in_blocks, spread
 from playcast.operators.plays import play_table
 from playcast.plans import cleaning, forecasts, matrices, plays
 from playcast.plans.common import lookups_of
+from playcast.sources.folders import materialize
 from playcast.sources.inputs import Inputs
-from playcast.sources.schemas import PLAY_KEY
+from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY, TRACKING_FEED
+from playcast.streaming.deliveries import CurrentPlays
 from tests.compare import TABLES, assert_same_rows
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -61,6 +63,27 @@ def test_the_play_table_scans_its_rows_three_times_and_splits_a_hot_play(spark,
     assert executed.count("Scan parquet") == 3 and "skew=true" in executed
 
 
+def test_a_stream_splits_a_hot_delivery_and_keeps_it_whole(spark, hot_dir, configure, capsys, monkeypatch, tmp_path):
+    inputs, landing = Inputs(spark, hot_dir), str(tmp_path / "landing")
+    sent = F.expr("timestamp_ntz '2025-09-01'")
+    feed = inputs.tracking.withColumns({"batch_id": F.col("play_id"), "sent_at": sent, "received_at": sent})
+    feed = materialize(feed.select(*TRACKING_FEED), landing)
+    job = CurrentPlays(spark, str(tmp_path / "output"), lookups_of(inputs))
+    expected = play_table(feed, DELIVERY_KEY, job.lookups).toArrow()
+    merge, executed = job.plays.merge, []
+
+    def run_and_merge(rows, load_id):
+        rows.collect()
+        executed.append(plan_of(rows, capsys))
+        merge(rows, load_id)
+
+    monkeypatch.setattr(job.plays, "merge", run_and_merge)
+    configure(AS_IF_HUGE)
+    job.catch_up(landing)
+    assert_same_rows(job.result().select(expected.column_names), expected)
+    assert "skew=true" in executed[0]
+
+
 @pytest.mark.parametrize("query", [plays.feed_play_features, forecasts.crps_by_situation, plays.pair_teams])
 def test_nothing_that_grows_is_forced_into_a_broadcast_or_a_window(spark, tiny_dir, configure, capsys, query):
     configure(AS_IF_HUGE)
