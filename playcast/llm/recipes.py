@@ -54,25 +54,38 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def _verified_recipes(corpus: DataFrame, chunker: Chunker, folder: str) -> DataFrame:
+def _cut(corpus: DataFrame, chunker: Chunker) -> DataFrame:
     content = corpus.select(
         "doc_id", F.length("text").alias("n_chars"), without_white_space(F.col("text")).alias("text")
     )
-    cut = chunker.chunks(F.col("text"))
-    recipes = content.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.transform(cut, chunker.identifier).alias("identifiers"),
+    return content.select(
+        "doc_id", "n_chars", F.sha2("text", 256).alias("text_sha256"), chunker.chunks(F.col("text")).alias("chunks")
     )
-    chunks = content.select("doc_id", F.posexplode(cut).alias("place", "chunk"))
-    chunks = chunks.withColumn("identifier", chunker.identifier(F.col("chunk")))
-    contents = chunks.select("identifier", "chunk").distinct().groupBy("identifier").count()
-    ambiguous = materialize(contents.where("count > 1").select("identifier"), f"{folder}/ambiguous")
+
+
+def _recipes_and_clashes(cut: DataFrame, chunker: Chunker) -> DataFrame:
+    """A row for each document's ``recipe``, and one for each ``identifier`` with several different ``contents``.
+
+    Recipes ride through the comparison of the chunks as rows of their own, so a text is read and cut only once.
+    """
+    identifiers = F.transform("chunks", chunker.identifier).alias("identifiers")
+    recipe = F.array(F.struct("doc_id", "n_chars", "text_sha256", identifiers)).alias("recipe")
+    entries = cut.select(F.inline(F.arrays_zip(recipe, F.expr("array_prepend(chunks, string(null))").alias("chunk"))))
+    by_identifier = entries.distinct().groupBy("recipe", chunker.identifier(F.col("chunk")).alias("identifier"))
+    return by_identifier.agg(F.count("*").alias("contents")).where("recipe is not null or contents > 1")
+
+
+def _verified_recipes(corpus: DataFrame, chunker: Chunker, folder: str) -> DataFrame:
+    cut = _cut(corpus, chunker)
+    found = materialize(_recipes_and_clashes(cut, chunker), f"{folder}/found")
+    recipes = found.where("contents = 1").select("recipe.*")
+    ambiguous = found.where("contents > 1").select("identifier")
     no_variants = F.array().cast("array<struct<place: int, variant: int>>")
-    if ambiguous.isEmpty():
+    if ambiguous.count() == 0:
         return recipes.withColumn("variants", no_variants)
 
+    chunks = cut.select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
+    chunks = chunks.withColumn("identifier", chunker.identifier(F.col("chunk")))
     clashes = materialize(chunks.join(ambiguous, "identifier", "semi"), f"{folder}/clashes")
     variant = F.row_number().over(Window.partitionBy("identifier").orderBy("chunk"))
     numbered = clashes.select("identifier", "chunk").distinct().select("chunk", variant.alias("variant"))

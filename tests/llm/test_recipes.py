@@ -38,6 +38,19 @@ def test_only_chunks_that_share_an_identifier_are_numbered(spark):
     assert len({str((row.identifiers, row.variants)) for row in recipes.values()}) == 5
 
 
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(doc_id):
+        reads.add(1)
+        return f"text number {doc_id % 3}"
+
+    copies = exact_copies(spark.range(0, 9, 1, 2).select(F.col("id").alias("doc_id"), read("id").alias("text")))
+    assert {doc_id: row.keep_id for doc_id, row in by_id(copies).items()} == {it: it % 3 for it in range(9)}
+    assert reads.value == 9
+
+
 def test_chunks_give_back_the_bytes_and_survive_an_insertion(spark):
     original = text(3, 8000)
     texts = [original, "an inserted opening " + original, "水" * 5000]
