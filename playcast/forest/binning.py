@@ -23,7 +23,7 @@ _INTO_GAP = 0.4858682718
 # A packed play is a run of bytes: its fold, its yard bin, then the bin of each feature.
 FOLD_BYTE, YARDS_BYTE, FIRST_FEATURE_BYTE = range(3)
 
-_ROWS_PER_RUN = 512
+ROWS_PER_RUN = 512
 
 
 def find_cuts(matrix: TrainingMatrix, max_bins: int) -> list[np.ndarray]:
@@ -76,7 +76,7 @@ def unpack_plays(values: Sequence[bytes], width: int) -> np.ndarray:
 
 def in_runs(rows: np.ndarray) -> list[np.ndarray]:
     """Views of consecutive rows, few enough that the work on one stays in the processor's cache."""
-    return [rows[start : start + _ROWS_PER_RUN] for start in range(0, len(rows), _ROWS_PER_RUN)]
+    return [rows[start : start + ROWS_PER_RUN] for start in range(0, len(rows), ROWS_PER_RUN)]
 
 
 def by_column(packed: np.ndarray) -> np.ndarray:

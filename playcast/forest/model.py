@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Nodes are numbered as in a heap: the root is 1, and n has the children 2n (left) and 2n + 1 (right).
 # A split sends ``right_plays`` of its plays, those with feature > threshold, to the right. A leaf has
-# no feature; it lists the ``yards`` that its plays gained and the ``counts`` of each.
+# no feature; it lists the ``yards`` that its plays gained, in rising order, and the ``counts`` of each.
 NODE_SCHEMA = (
     "forest int, tree int, node int, plays bigint, feature int, threshold double, right_plays bigint, gain double, "
     "yards array<tinyint>, counts array<bigint>"
@@ -20,8 +20,8 @@ CRITERIA = ("rank", "distribution")
 class ForestSettings:
     """How a forest grows. There is no bootstrap: trees differ only by the features that each split may use.
 
-    A feature is cut into at most ``max_bins`` bins. The ``rank`` criterion splits where the typical gain differs.
-    ``distribution`` splits where the chance of any number of yards does, so it also sees spread, but it is slower.
+    A feature is cut into at most ``max_bins`` bins. The ``rank`` criterion splits where the typical gain or its
+    spread differs. ``distribution`` splits where the chance of any single number of yards does, but it is slower.
     """
 
     trees: int = 200

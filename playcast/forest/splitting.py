@@ -1,9 +1,9 @@
 """The arithmetic that tasks do for ``growth``: histograms of a block of plays, and splits from histograms.
 
 By default a split is judged by how much it lowers the squared error of the plays' *rank* among all training
-outcomes. Ranks follow the shifts of the cumulative distribution that CRPS measures and are not swayed
-by the odd breakaway run. They are kept as integers, so histograms add up exactly in any order and the
-trees do not depend on partitioning or on retried tasks.
+outcomes, plus that of the rank's distance from the middle. The first sees a shift of the distribution and the
+second a change in its spread, and neither is swayed by the odd breakaway run. Both are integers, so histograms
+add up exactly in any order and the trees do not depend on partitioning or on retried tasks.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 
 from playcast.football import YARD_BINS
-from playcast.forest.binning import FIRST_FEATURE_BYTE, YARDS_BYTE, in_runs
+from playcast.forest.binning import FIRST_FEATURE_BYTE, ROWS_PER_RUN, YARDS_BYTE, in_runs
 from playcast.forest.model import ForestSpec
 
-# A block's count and rank sum share one 64-bit word, so MAX_BLOCK_PLAYS * _TOP_RANK must fit 31 bits.
+# The rank sum of a run of plays must fit 16 bits, as all its sums share one word, and that of a block 31 bits.
 MAX_BLOCK_PLAYS = 1 << 20
-_TOP_RANK = 1 << 10
+_TOP_RANK = 0xFFFF // ROWS_PER_RUN
 
 
 class Split(NamedTuple):
@@ -80,12 +80,13 @@ class Splitter:
     """Chooses the splits of one forest, given how many of its training plays fall in each yard bin."""
 
     # The numbers in a cell, the length of their unit, and how many nodes' histograms fit a processor's cache.
-    sums, unit, nodes_at_once = 2, _TOP_RANK, 32
+    sums, unit, nodes_at_once = 3, _TOP_RANK, 32
 
     def __init__(self, spec: ForestSpec, outcomes: np.ndarray, layout: CellLayout):
         self.settings, self.held_out, self.layout = spec.settings, spec.held_out, layout
         ranks = np.rint(_TOP_RANK * (np.cumsum(outcomes) - outcomes / 2) / outcomes.sum())
-        self.tallies = np.column_stack([np.ones_like(ranks), ranks]).astype(np.int32)
+        distances = np.abs(ranks - np.rint(_TOP_RANK / 2))
+        self.tallies = np.column_stack([np.ones_like(ranks), ranks, distances, np.zeros_like(ranks)]).astype(np.uint16)
         width = len(layout.places)
         drawn = max(1, int(spec.settings.feature_share * width))
         remaining = np.arange(width, drawn - 1, -1)
@@ -98,15 +99,17 @@ class Splitter:
         return YARD_BINS + self.sums * self.layout.size
 
     def histograms(self, block: Block, nodes: Sequence[np.ndarray]) -> np.ndarray:
-        """For each node's rows and each cell: the count and rank sum of the rows in that bin or a higher one."""
-        words = np.zeros((len(nodes), self.layout.size), np.int64)
+        """For each node's rows and each cell: the count, rank sum and distance sum in that bin or a higher one."""
+        sums = np.zeros((len(nodes), self.sums, self.layout.size), np.int32)
         # The view must be taken here: ``np.add.at`` is twenty times slower on a dtype that has been pickled.
-        tallies = self.tallies.view(np.int64).ravel()
+        tallies = self.tallies.view(np.uint64).ravel()
         per_row = block.cells.shape[1]
-        for histogram, rows in zip(words, nodes):
+        for histogram, rows in zip(sums, nodes):
             for some in in_runs(rows):
-                np.add.at(histogram, block.cells.take(some, 0).ravel(), tallies[block.yard_bins[some]].repeat(per_row))
-        return block.add_higher_bins(words).view(np.int32).reshape(len(nodes), self.layout.size, 2)
+                words = np.zeros(self.layout.size, np.uint64)
+                np.add.at(words, block.cells.take(some, 0).ravel(), tallies[block.yard_bins[some]].repeat(per_row))
+                histogram += words.view(np.uint16).reshape(-1, 4).T[: self.sums]
+        return block.add_higher_bins(sums.swapaxes(1, 2))
 
     def passed_over(self, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """How many of the best features are missing from the random subset of each tree at each node.
@@ -123,9 +126,11 @@ class Splitter:
         """Each cell's fall in mean squared error; 0 where a child would be too small."""
         right = np.ascontiguousarray(histograms[..., 0])
         left = right[:, -1:] - right
-        sizes, excess = right.astype(np.float32), histograms[..., 1].astype(np.float32)
-        excess -= sizes * (excess[:, -1:] / sizes[:, -1:])
-        excess *= excess
+        sizes, excess, in_spread = (histograms[..., part].astype(np.float32) for part in range(self.sums))
+        for sums in (excess, in_spread):
+            sums -= sizes * (sums[:, -1:] / sizes[:, -1:])
+            sums *= sums
+        excess += in_spread
         excess *= np.minimum(left, right) >= self.settings.min_leaf
         sizes *= left.astype(np.float32)
         return np.divide(excess, np.maximum(sizes, 1, out=sizes), out=excess)

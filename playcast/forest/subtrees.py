@@ -72,7 +72,7 @@ def finish_subtrees(packed: np.ndarray, root: int, trees: Sequence[int], splitte
         del pending[-splitter.nodes_at_once :]
         seats = [(index, tree, node.number) for index, node in enumerate(nodes) for tree in node.trees]
         agreeing = defaultdict(list)
-        for (index, tree, number), split in zip(seats, splitter.choose(np.array(histograms), seats)):
+        for (index, tree, number), split in zip(seats, splitter.choose(np.stack(histograms), seats)):
             if split:
                 out.add_split(tree, number, len(nodes[index].rows), split)
                 agreeing[index, split].append(tree)

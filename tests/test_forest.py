@@ -10,7 +10,7 @@ import pytest
 from playcast.forest import growth
 from playcast.forest.binning import find_cuts
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
-from playcast.forest.model import ForestSettings, ForestSpec
+from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
 from playcast.forest.prediction import Forecaster
 from playcast.forest.splitting import CellLayout, Splitter
 from playcast.operators.matrix import TrainingMatrix
@@ -91,12 +91,15 @@ def test_trees_differ(trees):
 
 def test_with_all_features_drawn_each_split_is_the_best_candidate(matrix):
     yards, _, features = arrays_of(matrix)
-    ranks = np.rint([1024 * ((yards < own).mean() + (yards == own).mean() / 2) for own in yards])
+    ranks = np.rint([127 * ((yards < own).mean() + (yards == own).mean() / 2) for own in yards])
+    targets = np.column_stack([ranks, np.abs(ranks - 64)])
     cuts = find_cuts(matrix, SETTINGS.max_bins)
 
     def error(plays, feature, threshold):
-        sides = [ranks[plays & ((features[:, feature] <= threshold) == left)] for left in (True, False)]
-        return sum(side.var() * len(side) for side in sides) if min(map(len, sides)) >= SETTINGS.min_leaf else np.inf
+        sides = [targets[plays & ((features[:, feature] <= threshold) == left)] for left in (True, False)]
+        if min(map(len, sides)) < SETTINGS.min_leaf:
+            return np.inf
+        return sum(side.var(axis=0).sum() * len(side) for side in sides)
 
     (tree,) = describe_trees(grow(matrix, ForestSpec(replace(SETTINGS, trees=1, feature_share=1.0)))).collect()
     for leaf in tree.leaves:
@@ -156,9 +159,10 @@ def test_distribution_splits_are_the_best_candidates_on_both_paths_of_growth(mat
     assert_same_rows(grow(matrix, spec, task_bytes=150), nodes)
 
 
-def test_distribution_splits_tell_a_steady_gain_from_a_gamble_of_the_same_rank(spark):
+@pytest.mark.parametrize("criterion", CRITERIA)
+def test_splits_tell_a_steady_gain_from_a_gamble_of_the_same_mean_rank(spark, criterion):
     plays = [[it, (3, -5, 3, 20)[it % 4], 0.0, it % 2, 0.0, 0.0, "RB"] for it in range(400)]
-    settings = ForestSettings(trees=1, feature_share=1.0, criterion="distribution")
+    settings = ForestSettings(trees=1, feature_share=1.0, criterion=criterion)
     (tree,) = describe_trees(grow(matrix_of(spark, plays, folds=1), ForestSpec(settings))).collect()
     chances = [{place - 99: chance for place, chance in enumerate(leaf.pmf) if chance} for leaf in tree.leaves]
     assert chances == [{3: 1.0}, {-5: 0.5, 20: 0.5}]
