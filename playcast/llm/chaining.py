@@ -116,3 +116,36 @@ def align(
             on, source_on, more_edits = extend(ours[at:], theirs[source_at:], edit_cost, patience)
             end = at + on
             yield Alignment(at - back, end, source_at - source_back, source_at + source_on, edits + more_edits)
+
+
+def matching_ends(ours: Sequence[int], theirs: Sequence[int], max_edits: int) -> list[tuple[int, int, int]]:
+    """For each diagonal and edit distance, the lengths of the longest prefixes that end alike, and that distance."""
+    our_size, their_size = len(ours), len(theirs)
+    ends, reached, front = [(0, 0, 0)], {}, {0: 0}
+    for edits in range(max_edits + 1):
+        following: dict[int, int] = {}
+        for shift, at in front.items():
+            end = min(our_size, their_size - shift)
+            while at < end and ours[at] == theirs[at + shift]:
+                at += 1
+            for last in range(at, max(reached.get(shift, 0), -shift), -1):
+                if ours[last - 1] == theirs[last + shift - 1]:
+                    ends.append((last, last + shift, edits))
+                    break
+            reached[shift] = max(reached.get(shift, 0), at)
+            for new_shift, new_at in ((shift - 1, at + 1), (shift, at + 1), (shift + 1, at)):
+                if following.get(new_shift, -1) < new_at <= our_size and new_at + new_shift <= their_size:
+                    following[new_shift] = new_at
+        front = following
+    return ends
+
+
+def alignments_through(
+    ours: memoryview, theirs: memoryview, at: int, source_at: int, min_words: int, max_edits: int
+) -> Iterator[Alignment]:
+    """The alignments of ``min_words`` or more through a seed that begin and end on equal words, whatever they score."""
+    onward = matching_ends(ours[at:], theirs[source_at:], max_edits)
+    for back, source_back, edits in matching_ends(ours[:at][::-1], theirs[:source_at][::-1], max_edits):
+        for on, source_on, more_edits in onward:
+            if back + on >= min_words and edits + more_edits <= max_edits:
+                yield Alignment(at - back, at + on, source_at - source_back, source_at + source_on, edits + more_edits)

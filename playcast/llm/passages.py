@@ -6,10 +6,17 @@ order, and only the excerpts around a chain travel to be aligned.
 A seed leads to its earliest holder, which may hold just a fragment of a passage that later documents share in
 full. So a second search runs over the shared stretches that the first left alone, with every run of
 ``min_words`` words as a seed. After both, no such run is left untouched in two documents.
+
+Those two settle close copies in linear time, however many there are, but can miss an edited one. The last search
+cannot: it takes every seed outside the passages found so far, so short that any passage keeps several intact, to
+every place in every earlier document. Its cost grows with the square of the number of texts that share a phrase.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playcast.llm.chaining import Match, align, chains
+from playcast.llm.chaining import Alignment, Match, align, alignments_through, chains
 from playcast.llm.corpus import distinct_documents, sized, texts
-from playcast.llm.seeds import all_seeds, flat_spans, shared_seeds, winnowed_seeds
+from playcast.llm.seeds import all_seeds, earlier_places, flat_spans, shared_seeds, winnowed_seeds
 from playcast.llm.words import Words, slices
 from playcast.operators.grouping import join_skewed
 from playcast.session import dropping_used_shuffles
@@ -39,9 +46,11 @@ _PASSAGES = (
 class PassageSettings:
     """A passage has ``min_words`` words or more, and at most ``1 - min_identity`` edits per word.
 
-    Seeds have ``seed_words`` words, and the least of every ``window`` is joined. A chain pays ``gap_cost`` per word
-    skipped in either text. An alignment bridges about ``patience`` edits in a row, and may reach ``margin`` words
-    beyond a chain's outer seeds.
+    It begins and ends on words that its source has too. The bounds of the last search follow from that alone.
+
+    In the first search, seeds have ``seed_words`` words, and the least of every ``window`` is joined. A chain pays
+    ``gap_cost`` per word skipped in either text. An alignment bridges about ``patience`` edits in a row, and may
+    reach ``margin`` words beyond a chain's outer seeds.
     """
 
     min_words: int = 50
@@ -61,6 +70,35 @@ class PassageSettings:
         """How many words of the shortest exact passage its joined seeds are certain to span."""
         return self.min_words - 2 * (self.window - 1)
 
+    def max_edits(self, words: int) -> int:
+        return math.floor(round(words * (1 - self.min_identity), 9))
+
+    def intact_runs(self, length: int) -> int:
+        """How many runs of ``length`` words any passage keeps unedited within some ``2 * min_words`` of its words."""
+        sizes = range(self.min_words, 2 * self.min_words)
+        return min(size - length + 1 - length * self.max_edits(size) for size in sizes)
+
+    @cached_property
+    def short_seed_words(self) -> int:
+        """The longest seeds of which any passage keeps some."""
+        return max((length for length in range(1, self.min_words + 1) if self.intact_runs(length) > 0), default=1)
+
+    @cached_property
+    def min_hits(self) -> int:
+        return self.intact_runs(self.short_seed_words)
+
+    @cached_property
+    def min_word_pairs(self) -> int:
+        return self.intact_runs(2)
+
+    @cached_property
+    def reach(self) -> int:
+        """A passage of more words than this holds a shorter one."""
+        return math.ceil(2 * self.min_words / self.min_identity)
+
+
+_Aligner = Callable[[memoryview, memoryview, Sequence[tuple[int, int]], PassageSettings], Iterator[Alignment]]
+
 
 def _map_to_rows(table: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
@@ -102,6 +140,27 @@ def _chained(anchors: DataFrame, seed_words: int, settings: PassageSettings) ->
     return _map_to_rows(anchors, lambda batch: _chain_rows(batch, seed_words, settings), _CHAINS)
 
 
+def _clusters(hits: np.ndarray, column: int, gap: int) -> list[np.ndarray]:
+    hits = hits[np.argsort(hits[:, column])]
+    return np.split(hits, np.flatnonzero(np.diff(hits[:, column]) > gap) + 1)
+
+
+def _cluster_rows(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple]:
+    """Like a chain, each set of hits that lie close in both texts and are enough for a passage, in whatever order."""
+    row, *places = flat_spans(batch["hits"])
+    pairs = np.split(np.column_stack(places), np.flatnonzero(np.diff(row)) + 1)
+    gap = 2 * settings.min_words
+    for doc, source, hits in zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist(), pairs):
+        for cluster in (cluster for near in _clusters(hits, 0, gap) for cluster in _clusters(near, 1, gap)):
+            if len(cluster) >= settings.min_hits:
+                starts = np.maximum(cluster.min(0) - settings.reach, 0)
+                ends = cluster.max(0) + settings.short_seed_words + settings.reach
+                seeds = cluster[np.lexsort((cluster[:, 0], cluster[:, 1] - cluster[:, 0]))] - starts
+                first, last = _run_edges((np.diff(seeds, axis=0) != 1).any(1))
+                runs = sorted(zip(seeds[first].tolist(), seeds[last].tolist()))
+                yield doc, starts[0], ends[0], source, starts[1], ends[1], [seed for run in runs for seed in run]
+
+
 def _with_spans(corpus: DataFrame, spans: DataFrame, path: str | None = None, how: str = "inner") -> DataFrame:
     """Texts with their distinct ``spans``, of which a text has few, however many documents point at it."""
     gathered = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(start, end))) as spans"))
@@ -126,14 +185,44 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _passage_rows(rows: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
+def _best_scoring(
+    ours: memoryview, theirs: memoryview, seeds: Sequence[tuple[int, int]], settings: PassageSettings
+) -> Iterator[Alignment]:
+    alignments = align(ours, theirs, seeds, 1 / (1 - settings.min_identity), settings.patience)
+    return (alignment for alignment in alignments if alignment.end - alignment.start >= settings.min_words)
+
+
+def _any_passing(
+    ours: memoryview, theirs: memoryview, seeds: Sequence[tuple[int, int]], settings: PassageSettings
+) -> Iterator[Alignment]:
+    """A passage through each run of seeds that has one, also where a part too short to count would score better."""
+
+    def spare_edits(found: Alignment) -> int:
+        return settings.max_edits(max(found.end - found.start, found.source_end - found.source_start)) - found.edits
+
+    if sum(map(set(pairwise(theirs)).__contains__, pairwise(ours))) < settings.min_word_pairs:
+        return
+    covered, max_edits = range(0), settings.max_edits(settings.reach)
+    for first, last in zip(seeds[::2], seeds[1::2]):
+        if first[0] in covered and last[0] in covered:
+            continue
+        best = next(_best_scoring(ours, theirs, [first], settings), None)
+        if best is None:
+            through = alignments_through(ours, theirs, *first, settings.min_words, max_edits)
+            passing = (found for found in through if spare_edits(found) >= 0)
+            best = max(passing, key=lambda found: found.end - found.start - found.edits, default=None)
+        if best is not None:
+            covered = range(best.start, best.end)
+            yield best
+
+
+def _passage_rows(rows: pa.RecordBatch, settings: PassageSettings, aligner: _Aligner) -> pa.RecordBatch:
     ours, theirs = Words.lower_cased(rows["text"]), Words.lower_cased(rows["source_text"])
     excerpts = (map(memoryview, np.split(words.hashes(), words.bounds[1:-1])) for words in (ours, theirs))
     found = [
         (row, *alignment)
         for row, (here, there, seeds) in enumerate(zip(*excerpts, rows["seeds"].to_pylist()))
-        for alignment in align(here, there, seeds, 1 / (1 - settings.min_identity), settings.patience)
-        if alignment.end - alignment.start >= settings.min_words
+        for alignment in aligner(here, there, seeds, settings)
     ]
     row, start, end, source_start, source_end, edits = np.array(found, np.int64).reshape(-1, 6).T.copy()
 
@@ -154,7 +243,9 @@ def _passage_rows(rows: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
     return pa.record_batch(columns, [field.split()[0] for field in _PASSAGES.split(",")])
 
 
-def _aligned(corpus: DataFrame, chained: DataFrame, settings: PassageSettings, path: str) -> DataFrame:
+def _aligned(
+    corpus: DataFrame, chained: DataFrame, settings: PassageSettings, path: str, aligner: _Aligner = _best_scoring
+) -> DataFrame:
     """Cut both excerpts of every chain in one pass over the texts, align them and store the passages."""
     with scratch_folder(corpus.sparkSession, "excerpts") as folder:
         source_spans = chained.select("source_id", "source_start", "source_end")
@@ -164,7 +255,7 @@ def _aligned(corpus: DataFrame, chained: DataFrame, settings: PassageSettings, p
         sources = excerpts.toDF(*source_spans.columns, "source_first_char", "source_text")
         paired = join_skewed(chained, sources, source_spans.columns).join(excerpts, spans.columns)
         passages = paired.mapInArrow(
-            lambda batches: (_passage_rows(rows, settings) for rows in slices(batches)), _PASSAGES
+            lambda batches: (_passage_rows(rows, settings, aligner) for rows in slices(batches)), _PASSAGES
         )
         return materialize(passages, path)
 
@@ -195,12 +286,41 @@ def _anchored(seeds: DataFrame, path: str) -> DataFrame:
         return materialize(shared_seeds(materialize(seeds, folder)), path)
 
 
+def _adding_words(passages: pa.Table) -> pa.Table:
+    """Of one document's passages those that are ``known``, and by source those others that cover a further word."""
+    order = ["source_doc_id", "first_word", "edits", "source_start", "source_end", "n_words"]
+    passages = passages.sort_by([("known", "descending"), *((name, "ascending") for name in order)])
+    starts = passages["first_word"].to_numpy()
+    ends = starts + passages["n_words"].to_numpy()
+    covered, kept = np.zeros(ends.max(), bool), []
+    for known, start, end in zip(passages["known"].to_pylist(), starts, ends):
+        kept.append(known or not covered[start:end].all())
+        covered[start:end] = True
+    return passages.filter(pa.array(kept)).drop_columns("known")
+
+
+def _completed(corpus: DataFrame, known: DataFrame, settings: PassageSettings, folder: str) -> DataFrame:
+    """The known passages and all that lie outside them, with any part of any earlier text as the source."""
+    length = settings.short_seed_words
+    seeds = winnowed_seeds(corpus, length, 1)
+    spans = known.selectExpr("doc_id", "first_word as start", "first_word + n_words as end")
+    outside = f"spans is null or not exists(spans, span -> span.start < at + {length} and at < span.end)"
+    wanted = _with_spans(seeds, spans, f"{folder}/known", "left").where(outside)
+    pairs = earlier_places(wanted, seeds, settings.min_hits)
+    clusters = _map_to_rows(pairs, lambda batch: _cluster_rows(batch, settings), _CHAINS)
+    more = _aligned(corpus, materialize(clusters, f"{folder}/clusters"), settings, f"{folder}/passages", _any_passing)
+    touched = known.join(more, "doc_id", "semi").withColumn("known", F.lit(True))
+    merged = touched.union(more.withColumn("known", F.lit(False))).groupBy("doc_id")
+    return known.join(more, "doc_id", "anti").union(merged.applyInArrow(_adding_words, _PASSAGES))
+
+
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row for each passage that a document repeats from one with a smaller id.
 
     The passage is the code points from ``start`` up to ``end`` of ``doc_id``, and from ``source_start`` up to
     ``source_end`` of ``source_doc_id``. It has ``n_words`` words from ``first_word`` on. They differ from the source's
     by ``edits`` whole words, ignoring case, and ``identity`` is one less the edits per word. Passages may overlap.
+    Every passage is listed or overlaps one that is, but not once for each earlier document that holds it.
     What a document repeats only within itself is not reported.
 
     Null, empty and short texts have no passages. Rows without an id are skipped, rows that share one count once,
@@ -218,7 +338,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         anchors = _anchored(all_seeds(unsettled, settings.min_words), f"{folder}/long-anchors")
         chained = materialize(_chained(anchors, settings.min_words, settings), f"{folder}/long-chains")
         more = _aligned(unsettled.drop("spans"), chained, settings, f"{folder}/long-passages")
-        return materialize(passages.union(more).distinct())
+        return materialize(_completed(corpus, passages.union(more).distinct(), settings, f"{folder}/short"))
 
 
 def _outside_spans() -> Column:

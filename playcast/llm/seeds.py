@@ -83,3 +83,16 @@ def shared_seeds(seeds: DataFrame) -> DataFrame:
     anchors = join_skewed(seeds, sources.where("holders > 1"), ["seed"])
     in_order = F.sort_array(F.collect_list(F.struct("source_id", "at", "source_at")))
     return anchors.groupBy("doc_id").agg(in_order.alias("anchors"))
+
+
+def earlier_places(wanted: DataFrame, seeds: DataFrame, at_least: int) -> DataFrame:
+    """The ``hits`` of each document's ``wanted`` seeds, as ``at`` and ``source_at``, in every earlier ``source_id``.
+
+    Only pairs of documents in which ``at_least`` so many seeds hit are listed. A seed in n documents costs n² hits.
+    """
+    sources = seeds.selectExpr("doc_id as source_id", "at as source_at", "seed")
+    hits = join_skewed(wanted.select("doc_id", "at", "seed"), sources, ["seed"]).where("source_id < doc_id")
+    # The hits of a pair come from different seeds, so there is nothing to gather before the shuffle.
+    pairs = hits.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
+    gathered = pairs.agg(F.collect_list(F.struct("at", "source_at")).alias("hits"))
+    return gathered.where(F.size(F.array_distinct("hits.at")) >= at_least)

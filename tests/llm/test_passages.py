@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -104,6 +105,58 @@ def test_after_removal_no_fifty_words_stand_in_two_documents(spark, passages):
     assert cleaned[33] == embedded(33, [])
 
 
+def holds_passage(ours, theirs):
+    """Whether any two stretches that begin and end alike make a passage, by trying them all."""
+    for start, source_start in product(range(len(ours) - 49), range(len(theirs))):
+        if ours[start] == theirs[source_start]:
+            row = list(range(len(theirs) - source_start + 1))
+            for count, word in enumerate(ours[start:], 1):
+                above, row = row, [count]
+                for place, other in enumerate(theirs[source_start:], 1):
+                    row.append(min(above[place - 1] + (word != other), above[place] + 1, row[-1] + 1))
+                    if word == other and count >= 50 and 5 * row[-1] <= max(count, place):
+                        return True
+    return False
+
+
+def garbled(words, edits, chance):
+    words = list(words)
+    for place in sorted(chance.sample(range(1, len(words) - 1), edits), reverse=True):
+        words[place : place + 1] = chance.choice([[], [f"new{place}"], [f"new{place}", words[place]]])
+    return words
+
+
+def edited_pairs():
+    """Originals and their corrupted copies, all made up for the tests. Some copies are too poor to count."""
+    chance = random.Random(0)
+    shapes = [(200, range(7, 199, 8)), (50, range(3, 49, 5)), (50, range(3, 40, 4)), (112, range(45, 67))]
+    for number, (size, places) in enumerate(shapes):
+        yield prose(300 + number, size), edited(prose(300 + number, size), places)
+    for number, (size, percent, _) in enumerate(product((50, 60, 75, 100), (5, 10, 15, 20, 26), range(6))):
+        yield prose(400 + number, size), garbled(prose(400 + number, size), size * percent // 100, chance)
+
+
+EDITED_PAIRS = {1001 + 2 * number: pair for number, pair in enumerate(edited_pairs())}
+EDITED_TEXTS = {
+    doc_id - 1 + side: embedded(doc_id - 1 + side, words)
+    for doc_id, pair in EDITED_PAIRS.items()
+    for side, words in enumerate(pair)
+}
+
+
+def test_edited_passages_are_found_wherever_brute_force_finds_one(spark):
+    rows = repeated_passages(corpus(spark, EDITED_TEXTS)).collect()
+    expected = {(doc_id, doc_id - 1) for doc_id, (source, copy) in EDITED_PAIRS.items() if holds_passage(copy, source)}
+    assert len(EDITED_PAIRS) / 2 < len(expected) < len(EDITED_PAIRS)
+    assert {(row.doc_id, row.source_doc_id) for row in rows} == expected
+    for row in rows:
+        ours = words_of(EDITED_TEXTS[row.doc_id][row.start : row.end])
+        theirs = words_of(EDITED_TEXTS[row.source_doc_id][row.source_start : row.source_end])
+        assert len(ours) == row.n_words >= 50
+        assert edit_distance(ours, theirs) == row.edits
+        assert row.identity >= 0.8
+
+
 def test_shuffled_joins_find_the_same(spark, passages, no_broadcasts):
     assert sorted(repeated_passages(corpus(spark, TEXTS).repartition(2)).collect()) == sorted(passages.collect())
 
