@@ -157,6 +157,13 @@ def test_edited_passages_are_found_wherever_brute_force_finds_one(spark):
         assert row.identity >= 0.8
 
 
+def test_an_edited_copy_is_found_when_earlier_fragments_hold_its_seeds(spark):
+    # The changed word is made up for the test.
+    contents = {doc_id: TEXTS[doc_id] for doc_id in (30, 31, 32)} | {33: embedded(33, edited(prose(4, 60), [30]))}
+    rows = repeated_passages(corpus(spark, contents)).collect()
+    assert [(row.doc_id, row.source_doc_id, row.n_words, row.edits) for row in rows] == [(33, 32, 60, 1)]
+
+
 def test_shuffled_joins_find_the_same(spark, passages, no_broadcasts):
     assert sorted(repeated_passages(corpus(spark, TEXTS).repartition(2)).collect()) == sorted(passages.collect())
 
