@@ -5,26 +5,33 @@ Each source's documents are laid end to end in a seeded random order and cut int
 Each slot goes to the released block with the earliest deadline. No deadline is missed, so after any number ``t``
 of slots every source is less than one block away from ``w * t``.
 
-With whole-number weights the schedule repeats. One period is worked out from the weights alone, and every block
-finds its slot from that by arithmetic, with no pass over the blocks in order.
+With whole-number weights the schedule repeats. One period is worked out from the weights alone, a long one by
+several tasks, and every block finds its slot from that by arithmetic, with no pass over the blocks in order.
 """
 
 import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playcast.llm.corpus import distinct_documents, sized, text_or_empty
 from playcast.llm.ordering import with_running_total
 from playcast.sources.folders import materialize
-from playcast.sources.small import collect_at_most, small_table
+from playcast.sources.small import arrow_rows, collect_at_most, small_table
 
 BLOCK_SIZE = 8192
 PERIOD = 20_000
 
+_TURNS = "slot long, number int, turn long, release long, deadline long"
+_SLOTS_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -60,7 +67,7 @@ class Tempering:
     """A rule for target weights that keeps large sources from drowning the rest, and repeats nothing.
 
     A source up to the mean size weighs what it holds. Beyond that its weight grows as its size to ``exponent``.
-    Weights are rounded down so that a period has about ``period`` slots at most; more sources are an error.
+    A weight is the source's exact number of blocks, however large. More than ``period`` sources are an error.
     """
 
     exponent: float = 0.5
@@ -74,19 +81,31 @@ class Tempering:
             source: math.ceil(min(size, mean * (size / mean) ** self.exponent) / self.block_size)
             for source, size in held.items()
         }
-        periods = max(math.ceil(sum(blocks.values()) / self.period), 1)
-        return Mixture({source: max(count // periods, 1) for source, count in blocks.items()}, periods, self.block_size)
-
-
-def schedule_period(weights: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Each slot of one period with its source's number, the source's turn, and that turn's release and deadline.
-
-    Of equal deadlines, the earlier source goes first.
-    """
+        return Mixture(blocks, 1, self.block_size)
+
+
+def _spare_slots(weights: Sequence[int], turns: Sequence[int], slots: range) -> list[int]:
+    """Which of the slots stay free if each source takes only so many ``turns``. No earlier slot may stay free."""
+    period, spare = sum(weights), []
+    for start in slots[::_SLOTS_AT_ONCE]:
+        end = min(start + _SLOTS_AT_ONCE, slots.stop)
+        releases = np.zeros(end - start, np.int64)
+        for weight, limit in zip(weights, turns):
+            first, last = (min(-(-weight * edge // period), limit) for edge in (start, end))
+            releases[0] += first
+            if first < last:
+                releases[(first * period - start * weight + np.arange(last - first) * period) // weight] += 1
+        free = np.maximum.accumulate(np.append(len(spare), np.arange(start, end) + 1 - releases.cumsum()))
+        spare += (start + np.flatnonzero(np.diff(free))).tolist()
+    return spare
+
+
+def _serve(weights: Sequence[int], turns: Sequence[int], slots: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """Give each slot to the earliest deadline, after each source has had so many ``turns``."""
     period = sum(weights)
-    waiting = [(0, source, 0) for source in range(len(weights))]
+    waiting = sorted((turn * period // weights[source], source, turn) for source, turn in enumerate(turns))
     released = []
-    for slot in range(period):
+    for slot in slots:
         while waiting and waiting[0][0] <= slot:
             release, source, turn = heapq.heappop(waiting)
             deadline = ((turn + 1) * period - 1) // weights[source] + 1
@@ -96,14 +115,42 @@ def schedule_period(weights: Sequence[int]) -> Iterator[tuple[int, int, int, int
         yield slot, source, turn, release, deadline
 
 
+def schedule_period(weights: Sequence[int], start: int = 0, end: int | None = None) -> Iterator[tuple[int, ...]]:
+    """Each slot of one period with its source's number, the source's turn, and that turn's release and deadline.
+
+    Of equal deadlines, the earlier source goes first. The slots from ``start`` up to ``end`` can be had on their own:
+    all turns that were due by then have been taken, and the few slots that they left free went to the next ones.
+    """
+    period = sum(weights)
+    turns = [weight * start // period for weight in weights]
+    oldest_release = min((turn * period // weight for turn, weight in zip(turns, weights)), default=0)
+    for _, source, *_ in list(_serve(weights, turns, _spare_slots(weights, turns, range(oldest_release, start)))):
+        turns[source] += 1
+    return _serve(weights, turns, range(period)[start:end])
+
+
+def _turns(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
+    """``schedule_period`` as a table. A long period is cut into one stretch for each core."""
+    period = sum(weights)
+    if period <= PERIOD:
+        return F.broadcast(small_table(spark, schedule_period(weights), _TURNS))
+    struct = StructType.fromDDL(_TURNS)
+    stretch = max(period // spark.sparkContext.defaultParallelism + 1, PERIOD)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                for rows in batched(schedule_period(weights, start, start + stretch), PERIOD):
+                    yield arrow_rows(rows, struct)
+
+    return sized(spark.range(0, period, stretch, math.ceil(period / stretch)).mapInArrow(schedule, struct))
+
+
 def _scheduled(sizes: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     spark = sizes.sparkSession
     names = sorted(mixture.weights, key=lambda name: (name is not None, name))
     weights = [mixture.weights[name] for name in names]
     sources = small_table(spark, zip(names, range(len(names)), weights), "name string, number int, weight long")
-    turns = small_table(
-        spark, schedule_period(weights), "slot long, number int, turn long, release long, deadline long"
-    )
     block_size, period = f"{mixture.block_size}L", sum(weights)
 
     laid_out = with_running_total(sizes, "source", F.col("size"), seed)
@@ -119,7 +166,7 @@ def _scheduled(sizes: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
         f"block div weight * {period} as period_start",
         f"greatest(first, block * {block_size}) as piece_start",
     )
-    return pieces.join(F.broadcast(turns), ["number", "turn"], "left").selectExpr(
+    return pieces.join(_turns(spark, weights), ["number", "turn"], "left").selectExpr(
         "doc_id",
         "source",
         f"coalesce(try_divide(weight, {period}), 0d) as target_weight",

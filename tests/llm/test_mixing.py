@@ -1,12 +1,13 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playcast.llm.mixing import Mixture, Tempering, mix_sources, mixed_documents, schedule_period
+from playcast.llm.mixing import PERIOD, Mixture, Tempering, mix_sources, mixed_documents, schedule_period
 from tests.llm.corpora import ODD_TEXTS, by_id
 
 
@@ -65,6 +66,30 @@ def test_tempering_keeps_small_sources_whole_and_holds_back_the_largest(docs, no
         mix_sources(docs, Tempering(period=2))
 
 
+def test_small_sources_stay_whole_in_a_mixture_of_very_many_blocks(spark):
+    sizes = {"web": 90_001, "books": 20_003, "news": 367, "notes": 5, "memo": 1}
+    docs = spark.createDataFrame(
+        [(doc_id, "x" * (size - 1), source) for doc_id, (source, size) in enumerate(sizes.items())],
+        "doc_id long, text string, source string",
+    )
+    stream = mix_sources(docs, Tempering(block_size=1)).where("selected").orderBy("slot").collect()
+    weights = sizes | {"web": math.ceil(math.sqrt(sizes["web"] * sum(sizes.values()) / len(sizes)))}
+    assert Counter(piece.source for piece in stream) == weights
+    assert len(stream) > 3 * PERIOD
+    assert [piece.slot for piece in stream] == list(range(len(stream)))
+    assert all(piece.release <= piece.slot < piece.deadline for piece in stream)
+    assert_fair([piece.source for piece in stream], weights)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
+def test_a_period_can_be_taken_up_at_any_slot(weights):
+    whole = list(schedule_period(weights))
+    with patch("playcast.llm.mixing._SLOTS_AT_ONCE", 7):
+        for start in range(len(whole)):
+            assert list(schedule_period(weights, start, start + 30)) == whole[start : start + 30]
+
+
 def test_shares_become_the_smallest_whole_weights():
     mixture = Mixture.of_shares({"a": 0.7, "b": 0.3, "c": 0}, size=2500, block_size=100)
     assert mixture == Mixture({"a": 7, "b": 3}, 3, 100)
