@@ -133,7 +133,7 @@ CATALOG = Catalog(
         *(rule._replace(sentences=f"rights_reserved? {rule.sentences}") for rule in _RULES),
         Rule("All-Rights-Reserved", "proprietary", "rights_reserved"),
     ),
-    cues=("licens", "licenc", "right", "permi", "under", "software", "public"),
+    cues=("licens", "licenc", "right", "permi", "under", "software", "public", "governed", "©"),
     unknown="|".join(
         [f"{_GRANT}{_TERMS}(?: \\w+){{0,8}} (?:license|gpl|cc by|creative commons)", "^licensed under", "spdx license"]
     ),

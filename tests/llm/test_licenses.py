@@ -2,10 +2,11 @@
 
 import re
 import textwrap
+from dataclasses import replace
 
 import pytest
 
-from playcast.llm.license_catalog import Catalog, Rule
+from playcast.llm.license_catalog import CATALOG, Catalog, Rule
 from playcast.llm.licenses import keep_categories, scan_licenses
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, corpus
 
@@ -29,6 +30,7 @@ CASES = [
     ("Some prose\nLicensed under the Apache License, Version 2.0.\nMore prose", ["Apache-2.0"], "permissive"),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("Use of this text is governed by CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("LICENCED UNDER A Creative Commons Attribution-ShareAlike 3.0 Licence", ["CC-BY-SA-3.0"], "copyleft"),
     ("Text is available under CC BY 4.0", ["CC-BY-4.0"], "permissive"),
     ("// SPDX-License-Identifier: MIT OR GPL-2.0-or-later", ["GPL-2.0", "MIT"], "copyleft"),
@@ -63,6 +65,15 @@ def test_notices_are_named_by_their_sentences_and_their_order(findings, number):
     assert (findings[number].licenses, findings[number].category) == CASES[number][1:]
 
 
+def test_the_cues_hide_no_wording_of_a_grant(spark):
+    verbs = ["Licensed", "Released", "Distributed", "Published", "Available", "Provided", "Offered", "Modify it"]
+    grants = [f"{verb}{whom} under" for verb in verbs for whom in ("", " to you")]
+    grants += ["Licenses this file to you under", "Governed by", "SPDX-License-Identifier:", "License:", "Licence:"]
+    notices = [f"{grant} {name}." for grant in grants for name in ("CC BY-NC 4.0", "MIT", "the Example GPL")]
+    docs = corpus(spark, [*notices, "© 2021 Example Ltd."])
+    assert by_id(scan_licenses(docs)) == by_id(scan_licenses(docs, replace(CATALOG, cues=[""])))
+
+
 def test_a_catalogue_of_ones_own_is_matched_in_the_same_way(spark):
     rules = [Rule("House", "restricted", "opening detail? closing")]
     catalog = Catalog(
