@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from playcast.forest import growth
-from playcast.forest.binning import find_cuts
+from playcast.forest.binning import find_cuts, pack_plays, unpack_plays
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
 from playcast.forest.prediction import Forecaster
-from playcast.forest.splitting import CellLayout, Splitter
+from playcast.forest.splitting import SPLITTERS, Block, CellLayout, Splitter
 from playcast.operators.matrix import TrainingMatrix
 from playcast.sources.folders import materialize, new_folder
 from playcast.sources.small import small_table
@@ -85,6 +85,39 @@ def test_leaves_partition_the_training_plays_and_hold_their_histograms(matrix, t
             np.testing.assert_allclose(leaf.pmf, np.bincount(gained + 99, minlength=199) / len(gained))
 
 
+def test_features_with_few_bins_share_a_byte_and_keep_their_bins(matrix):
+    cuts = find_cuts(matrix, SETTINGS.max_bins)
+    values = [row.packed for row in pack_plays(matrix, cuts).collect()]
+    assert sum(map(len, values)) == 600 * 4
+    packing = CellLayout(cuts).packing
+    bins = packing.bin_of[np.arange(matrix.width), unpack_plays(values, packing.play_bytes)[:, packing.byte_of]]
+    expected = np.array([thresholds.searchsorted(values) for thresholds, values in zip(cuts, arrays_of(matrix)[2].T)])
+    assert sorted(bins.tolist()) == sorted(expected.T.tolist())
+
+
+def made_up_block(count, sizes=(256, 32, 32, 13, 17, 5, 3, 2, 2, 2, 1)):
+    """Random plays and their bins. All but the first 5,000 gain the same, so that their sums run high."""
+    draw, layout = np.random.default_rng(5), CellLayout([np.arange(size - 1.0) for size in sizes])
+    bins = draw.integers(0, sizes, (count, len(sizes)))
+    packed = np.zeros((count, layout.packing.play_bytes), np.uint8)
+    packed[:, 1] = np.where(np.arange(count) < 5_000, draw.integers(95, 110, count), 198)
+    np.add.at(packed.T, layout.packing.byte_of, (bins * layout.packing.strides).T.astype(np.uint8))
+    return Block(packed, layout), bins
+
+
+@pytest.mark.parametrize("criterion", CRITERIA)
+def test_histograms_of_shared_bytes_are_exact_for_small_and_large_nodes(criterion):
+    block, bins = made_up_block(30_000)
+    ranks = np.rint(127 * (block.yard_bins + 0.5) / 199)
+    targets = [ranks, np.abs(ranks - 64)] if criterion == "rank" else [block.yard_bins == it for it in range(199)]
+    targets = np.column_stack([np.ones(len(bins)), *targets])
+    splitter = SPLITTERS[criterion](ForestSpec(SETTINGS), np.ones(199), block.layout)
+    nodes = [np.arange(1), np.arange(0, 2_000, 3), np.arange(30_000)]
+    for rows, histogram in zip(nodes, splitter.histograms(block, nodes), strict=True):
+        inside = bins[rows][:, block.layout.feature_at] >= block.layout.bin_at
+        np.testing.assert_array_equal(histogram, [*(inside.T @ targets[rows]), targets[rows].sum(axis=0)])
+
+
 def test_trees_differ(trees):
     assert len({str(tree.leaves) for tree in trees}) == len(trees)
 
