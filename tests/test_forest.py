@@ -245,6 +245,27 @@ def test_forecasts_are_the_mean_of_the_leaves_reached(matrix, nodes, trees, bund
         np.testing.assert_allclose([row.pmf for row in forecasts], expected, atol=1e-12)
 
 
+@pytest.mark.parametrize("bundle_bytes", [1 << 30, 5_000], ids=["one broadcast", "several bundles"])
+def test_the_first_trees_of_a_forest_score_like_a_smaller_forest(matrix, nodes, trees, bundle_bytes):
+    yards, folds, features = arrays_of(matrix)
+    by_tree = np.zeros((SETTINGS.trees, len(features), 199))
+    for tree in trees:
+        for leaf in tree.leaves:
+            by_tree[tree.tree, reaches(leaf, features) & (folds == tree.forest)] = leaf.pmf
+    scores = Forecaster(nodes, bundle_bytes).score_first_trees(matrix.rows, range(3), [6, 2])
+    for count, means in zip([6, 2], scores, strict=True):
+        gaps = by_tree[:count].mean(axis=0).cumsum(axis=1) - (yards[:, None] <= np.arange(-99, 100))
+        np.testing.assert_allclose(means, [(gaps[folds == fold] ** 2).mean() for fold in range(3)], rtol=1e-10)
+
+
+def test_forests_that_share_histograms_are_those_grown_alone(matrix):
+    changes = [{"trees": 60}, {"max_depth": 2}, {"min_leaf": 40, "feature_share": 0.25}, {"criterion": "distribution"}]
+    specs = [ForestSpec(replace(SETTINGS, **change), 1) for change in changes]
+    together = grow(matrix, *specs)
+    for number, spec in enumerate(specs):
+        assert_same_rows(together.where(f"forest = {number}").drop("forest"), grow(matrix, spec).drop("forest"))
+
+
 def test_groups_with_one_mode_and_opposite_tails_get_their_own_distributions(spark):
     plays = [[it, 3 if it % 10 < 6 else (-4, 31)[it % 2], 0.0, it % 2, 0.0, 0.0, "RB"] for it in range(400)]
     nodes = grow(matrix_of(spark, plays, folds=1), ForestSpec(ForestSettings(trees=1, feature_share=1.0)))
