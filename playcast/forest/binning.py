@@ -1,7 +1,7 @@
 """Candidate thresholds for every feature, and plays reduced to the bins of their features."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -99,9 +99,12 @@ def pack_plays(matrix: TrainingMatrix, cuts: list[np.ndarray]) -> DataFrame:
     return matrix.rows.select("fold", "yards", "features").mapInArrow(pack, "packed binary")
 
 
-def unpack_plays(values: Sequence[bytes], play_bytes: int) -> np.ndarray:
-    """Runs of packed plays as one row of bytes per play."""
-    return np.frombuffer(b"".join(values), np.uint8).reshape(-1, play_bytes)
+def unpack_plays(values: Iterable[bytes], play_bytes: int) -> np.ndarray:
+    """Runs of packed plays as one row of bytes per play. They are appended as they come, so none is held twice."""
+    plays = bytearray()
+    for value in values:
+        plays += value
+    return np.frombuffer(plays, np.uint8).reshape(-1, play_bytes)
 
 
 def in_runs(rows: np.ndarray, length: int = ROWS_PER_RUN) -> list[np.ndarray]:

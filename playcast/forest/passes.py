@@ -23,7 +23,8 @@ from playcast.sources.small import small_table
 # The splits from the root down, each as its feature, the first bin that goes right, and whether the path does.
 Path = tuple[tuple[int, int, bool], ...]
 
-_HISTOGRAMS_PER_BATCH = 64
+_HISTOGRAMS_PER_BATCH = 16
+_RUNS_PER_BLOCK = 256
 
 
 class OpenNode(NamedTuple):
@@ -149,15 +150,14 @@ class Passes:
                         yield pa.record_batch({"task": np.full(len(pieces), task, np.int32), "packed": pieces})
 
         def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = [piece for batch in batches for piece in batch["packed"].to_pylist()]
+            pieces = (piece.as_py() for batch in batches for piece in batch["packed"])
             block = Block(unpack_plays(pieces, self.layout.packing.play_bytes), self.layout)
             rows_on = self._row_finder(block)
             for _, alike in groupby(tasks[key[0].as_py()], self.histogram_key):
                 first, *others = alike
                 trees = [(node.forest, tree) for node in (first, *others) for tree in node.trees]
                 out, rows = NodeRows(self.cuts, self.schema), rows_on(first.forest, first.path)
-                finish_subtrees(block, rows, first.number, trees, self.splitters, out)
-                yield from out.batches()
+                yield from finish_subtrees(block, rows, first.number, trees, self.splitters, out)
 
         routed = plays.mapInArrow(route, "task int, packed binary").repartitionById(len(tasks), "task")
         return routed.groupBy("task").applyInArrow(finish, NODE_SCHEMA)
@@ -165,7 +165,7 @@ class Passes:
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Callable]]:
         """A partition in blocks, each with a function that finds a forest's rows at the end of a path."""
         values = (value for batch in batches for value in batch["packed"].to_numpy(zero_copy_only=False))
-        for some in batched(values, max(1, self.task_plays // ROWS_PER_RUN)):
+        for some in batched(values, max(1, min(_RUNS_PER_BLOCK, self.task_plays // ROWS_PER_RUN))):
             block = Block(unpack_plays(some, self.layout.packing.play_bytes), self.layout)
             yield block, self._row_finder(block)
 
@@ -180,7 +180,8 @@ class Passes:
                 if place == (forest, path[:depth]):
                     rows = known
                 elif depth == 0:
-                    rows = np.flatnonzero(block.packed[:, FOLD_BYTE] != self.splitters[forest].held_out)
+                    trained_on = block.packed[:, FOLD_BYTE] != self.splitters[forest].held_out
+                    rows = np.flatnonzero(trained_on).astype(np.int32)
                 else:
                     feature, first_right, right = path[depth - 1]
                     rows = rows.compress(block.goes_right(rows, feature, first_right) == right)

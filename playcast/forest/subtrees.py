@@ -13,6 +13,10 @@ from playcast.forest.splitting import Block, Split, Splitter
 # A forest and one of its trees.
 Tree = tuple[int, int]
 
+# How many plays may be split side by side, and how many leaves are held before they are handed on.
+PLAYS_AT_ONCE = 1 << 18
+LEAVES_AT_ONCE = 1 << 11
+
 
 class NodeRows:
     """Collects splits and leaves as rows of the node table."""
@@ -29,6 +33,7 @@ class NodeRows:
         self.leaves += [(*tree, node, outcomes) for tree in trees]
 
     def batches(self) -> Iterator[pa.RecordBatch]:
+        """Hand over the rows collected since the last call."""
         if self.splits:
             yield self._batch(dict(zip(self.schema.names, zip(*self.splits))))
         if self.leaves:
@@ -40,6 +45,7 @@ class NodeRows:
             columns["yards"] = pa.ListArray.from_arrays(offsets, (yard_bin + MIN_YARDS).astype(np.int8))
             columns["counts"] = pa.ListArray.from_arrays(offsets, outcomes[leaf, yard_bin])
             yield self._batch(columns)
+        self.splits, self.leaves = [], []
 
     def _batch(self, columns: dict) -> pa.RecordBatch:
         absent = {field.name: pa.nulls(len(columns["node"]), field.type) for field in self.schema}
@@ -70,9 +76,18 @@ def _agreeing_trees(
     return agreeing
 
 
+def _take_next(pending: list[tuple[_Node, np.ndarray]], most: int) -> list[tuple[_Node, np.ndarray]]:
+    """The newest nodes. Large ones go singly, depth first, so that the trees do not each hold a list of all rows."""
+    taken, plays = [], 0
+    while pending and len(taken) < most and plays < PLAYS_AT_ONCE:
+        taken.append(pending.pop())
+        plays += len(taken[-1][0].rows)
+    return taken[::-1]
+
+
 def finish_subtrees(
     block: Block, rows: np.ndarray, root: int, trees: Sequence[Tree], splitters: Sequence[Splitter], out: NodeRows
-) -> None:
+) -> Iterator[pa.RecordBatch]:
     """Grow the given trees from the node ``root``, which holds the given rows of the block, down to their leaves.
 
     Their forests must have the same fold and criterion. Trees stay together for as long as they choose the same
@@ -90,8 +105,7 @@ def finish_subtrees(
 
     pending = [(top, counter.histograms(block, [rows])[0]) for top in still_open(root, trees, rows)]
     while pending:
-        nodes, histograms = zip(*pending[-counter.nodes_at_once :])
-        del pending[-counter.nodes_at_once :]
+        nodes, histograms = zip(*_take_next(pending, counter.nodes_at_once))
         families = []
         for (index, split), same in _agreeing_trees(nodes, histograms, splitters).items():
             number, _, rows = nodes[index]
@@ -106,3 +120,6 @@ def finish_subtrees(
         counted = counter.histograms(block, [smaller for _, smaller, _ in families])
         for (of_parent, smaller, children), of_smaller in zip(families, counted):
             pending += [(child, of_smaller if child.rows is smaller else of_parent - of_smaller) for child in children]
+        if len(out.leaves) >= LEAVES_AT_ONCE:
+            yield from out.batches()
+    yield from out.batches()

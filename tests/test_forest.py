@@ -1,5 +1,6 @@
 """Forest growth and prediction against brute force, on small made-up tables."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
@@ -11,8 +12,10 @@ from playcast.forest import growth
 from playcast.forest.binning import find_cuts, pack_plays, unpack_plays
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
+from playcast.forest.passes import Passes
 from playcast.forest.prediction import Forecaster
 from playcast.forest.splitting import SPLITTERS, Block, CellLayout, Splitter
+from playcast.forest.subtrees import NodeRows, finish_subtrees
 from playcast.operators.matrix import TrainingMatrix
 from playcast.sources.folders import materialize, new_folder
 from playcast.sources.small import small_table
@@ -118,6 +121,24 @@ def test_histograms_of_shared_bytes_are_exact_for_small_and_large_nodes(criterio
         np.testing.assert_array_equal(histogram, [*(inside.T @ targets[rows]), targets[rows].sum(axis=0)])
 
 
+def test_the_memory_of_a_task_does_not_grow_with_its_trees(spark):
+    block, _ = made_up_block(5_000)
+    cuts = [np.arange(size - 1.0) for size in block.packing.bins]
+    splitters = [Splitter(ForestSpec(ForestSettings(min_leaf=2, max_depth=14)), np.ones(199), block.layout)]
+    out = NodeRows(cuts, Passes(cuts, splitters, 5_000).schema)
+
+    def nodes_and_peak(count):
+        tracemalloc.start()
+        try:
+            batches = finish_subtrees(block, np.arange(5_000), 1, [(0, it) for it in range(count)], splitters, out)
+            return sum(map(len, batches)), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (few, low), (many, high) = nodes_and_peak(12), nodes_and_peak(60)
+    assert many > 3 * few and high < 1.5 * low
+
+
 def test_trees_differ(trees):
     assert len({str(tree.leaves) for tree in trees}) == len(trees)
 
