@@ -24,13 +24,13 @@ from playcast.operators.matrix import TrainingMatrix
 from playcast.session import dropping_used_shuffles
 from playcast.sources.folders import cached, materialize, scratch_folder
 
-# What one task may hold: packed plays, and the histograms of one pass.
-TASK_PLAY_BYTES = 64 << 20
+# What one task may hold: packed plays, and the histograms of one pass. Trees part ways with every level, and a play
+# is shuffled once per distinct path, so the nearer to the root a node fits a task, the fewer copies are sent.
+TASK_PLAY_BYTES = 256 << 20
 TASK_HISTOGRAM_BYTES = 256 << 20
 
-# How many trees a task with all those plays may grow, and how many of them grow side by side.
-TREES_PER_TASK = 256
-TREES_AT_ONCE = 32
+# How many levels, over all its trees, a task with all those plays may grow.
+LEVELS_PER_TASK = 640
 
 # What one pass may hand over to tasks. These bound the shuffle files on disk at any time.
 PASS_BYTES_PER_CORE = 512 << 20
@@ -106,8 +106,15 @@ class _Limits:
             total += families[family] - held
         return len(nodes)
 
+    def _tree_work(self, node: OpenNode) -> int:
+        return node.plays * (1 + self.passes.splitters[node.forest].settings.max_depth - len(node.path))
+
+    def _duration(self, task: Sequence[OpenNode]) -> float:
+        """Trees that start from one node share some of their work."""
+        return sum(self._tree_work(node) * len(node.trees) ** 0.9 for node in task)
+
     def _bytes_if_moved(self, node: OpenNode) -> float:
-        copies = math.ceil(len(node.trees) / TREES_AT_ONCE)
+        copies = math.ceil(self._tree_work(node) * len(node.trees) / (self.task_plays * LEVELS_PER_TASK))
         return node.plays * self.play_bytes * copies if node.plays <= self.task_plays else math.inf
 
     def is_worth_moving(self, node: OpenNode) -> bool:
@@ -124,26 +131,31 @@ class _Limits:
         """Runs of nodes of about equal work, each with a bound on its distinct plays that fits a task.
 
         Nodes on one path go together. Their forests leave out at most one fold each, so two hold the plays of all.
+        The trees of a node are parted only where a task is full, and then by the split that they will draw.
         """
-        share = min(sum(map(_work, nodes)) / (2 * self.cores), self.task_plays * TREES_PER_TASK)
+        total = sum(self._tree_work(node) * len(node.trees) for node in nodes)
+        share = min(total / (2 * self.cores), self.task_plays * LEVELS_PER_TASK)
         task, work, on_path, plays = [], 0, defaultdict(set), 0
         for node in sorted(nodes, key=self.passes.histogram_key):
-            held_out = self.passes.splitters[node.forest].held_out
-            for trees in batched(node.trees, TREES_AT_ONCE):
-                adds_plays = held_out not in on_path[node.path] and len(on_path[node.path]) < 2
+            splitter, waiting = self.passes.splitters[node.forest], np.array(node.trees)
+            waiting = waiting[np.argsort(splitter.passed_over(waiting, node.number), kind="stable")].tolist()
+            while waiting:
+                adds_plays = splitter.held_out not in on_path[node.path] and len(on_path[node.path]) < 2
                 if work >= share or min(plays + adds_plays * node.plays, self.plays) > self.task_plays:
                     yield task, min(plays, self.plays)
                     task, work, on_path, plays, adds_plays = [], 0, defaultdict(set), 0, True
+                fitting = math.ceil((share - work) / self._tree_work(node))
+                trees, waiting = tuple(waiting[:fitting]), waiting[fitting:]
                 task.append(node._replace(trees=trees))
-                on_path[node.path].add(held_out)
-                work, plays = work + _work(task[-1]), plays + adds_plays * node.plays
+                on_path[node.path].add(splitter.held_out)
+                work, plays = work + self._tree_work(node) * len(trees), plays + adds_plays * node.plays
         if task:
             yield task, min(plays, self.plays)
 
     def in_waves(self, nodes: Sequence[OpenNode]) -> Iterator[tuple[list[list[OpenNode]], int]]:
         """The nodes' tasks, heaviest first, in runs that one pass can move, each with the most plays that it sends."""
         wave, sent, subtrees = [], 0, 0
-        for task, plays in sorted(self._in_tasks(nodes), key=lambda pair: -sum(map(_work, pair[0]))):
+        for task, plays in sorted(self._in_tasks(nodes), key=lambda pair: -self._duration(pair[0])):
             if wave and ((sent + plays) * self.play_bytes > self.pass_bytes or subtrees >= PASS_SUBTREES):
                 yield wave, sent
                 wave, sent, subtrees = [], 0, 0
@@ -153,10 +165,6 @@ class _Limits:
             yield wave, sent
 
 
-def _work(node: OpenNode) -> int:
-    return node.plays * len(node.trees)
-
-
 def _children(
     nodes: Sequence[OpenNode], decided: DataFrame, cuts: Sequence[np.ndarray], pass_number: int
 ) -> Iterator[OpenNode]:

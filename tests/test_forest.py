@@ -188,6 +188,26 @@ def test_a_level_takes_one_pass_and_a_task_gets_a_play_once(spark, matrix, monke
     assert len(logged("Counting")) == SETTINGS.max_depth + 1
 
 
+@pytest.mark.parametrize("criterion", CRITERIA)
+def test_millions_of_plays_are_sent_in_no_more_copies_than_thousands(matrix, monkeypatch, criterion):
+    """Counts are scaled up as if every play stood for many, and what is sent is scaled down again."""
+    children, finish, sent = growth._children, Passes.finish_in_tasks, Counter()
+
+    def scaled_children(*arguments):
+        return (child._replace(plays=child.plays * scale) for child in children(*arguments))
+
+    def recorded_finish(passes, plays, tasks):
+        assert all(len(node.path) == 1 for task in tasks for node in task)
+        sent[scale] += sum(node.plays for task in tasks for node in task) // scale
+        return finish(passes, plays, tasks)
+
+    monkeypatch.setattr(growth, "_children", scaled_children)
+    monkeypatch.setattr(Passes, "finish_in_tasks", recorded_finish)
+    for scale in (4, 4_096):
+        grow(matrix, ForestSpec(replace(SETTINGS, trees=200, criterion=criterion)))
+    assert 0 < sent[4_096] <= sent[4]
+
+
 def test_distribution_splits_are_the_best_candidates_on_both_paths_of_growth(matrix):
     yards, _, features = arrays_of(matrix)
     spec = ForestSpec(replace(SETTINGS, trees=1, max_depth=3, feature_share=1.0, criterion="distribution"))
