@@ -307,6 +307,21 @@ def test_forests_that_share_histograms_are_those_grown_alone(matrix):
         assert_same_rows(together.where(f"forest = {number}").drop("forest"), grow(matrix, spec).drop("forest"))
 
 
+def test_trees_are_collected_in_a_fraction_of_their_size(matrix, monkeypatch):
+    nodes = grow(matrix, ForestSpec(replace(SETTINGS, trees=200))).coalesce(1)
+    to_arrow, collected = type(nodes).toArrow, []
+    size = to_arrow(nodes.drop("right_plays", "gain")).nbytes
+
+    def recorded(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(nodes), "toArrow", recorded)
+    with Forecaster(nodes) as forecaster:
+        assert sum(forecaster.predict(matrix.rows).first().pmf) == pytest.approx(1)
+    assert 0 < sum(table.nbytes for table in collected) < size / 4
+
+
 def test_groups_with_one_mode_and_opposite_tails_get_their_own_distributions(spark):
     plays = [[it, 3 if it % 10 < 6 else (-4, 31)[it % 2], 0.0, it % 2, 0.0, 0.0, "RB"] for it in range(400)]
     nodes = grow(matrix_of(spark, plays, folds=1), ForestSpec(ForestSettings(trees=1, feature_share=1.0)))
