@@ -121,3 +121,10 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     assert spread(wide) is wide
     sizes = [row["count"] for row in spread(narrow).groupBy(F.spark_partition_id()).count().collect()]
     assert (len(sizes), sum(sizes)) == (8, 40_000)
+
+
+def test_a_task_reads_a_bounded_share_of_a_large_table_however_few_the_cores(spark, configure):
+    noise = (f"xxhash64(id, {column}) as noise_{column}" for column in range(8))
+    rows = materialize(spark.range(0, 1_000_000, 1, 8).selectExpr(*noise))
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 250_000
