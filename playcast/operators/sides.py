@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.numbers import flag
-from playcast.operators.grouping import join_skewed, summarize_for_join
+from playcast.operators.grouping import join_skewed, summarize_for_join, widen_shuffles_for
 
 CARRIES_BALL = "player_id = rusher_id"
 ON_SIDE = {"offense": "is_on_offense = 1", "defense": "is_on_offense = 0"}
@@ -22,6 +22,7 @@ def side_name() -> Column:
 
 def sole_rushers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The given columns of the rusher row, for each snapshot that has exactly one. Repeats count."""
+    widen_shuffles_for(rows)
     # As one struct the columns are not pruned, so branches of a plan that need different ones share the shuffle.
     values = F.any_value(F.struct(*columns)).alias("_rusher")
     rushers = summarize_for_join(rows.where(CARRIES_BALL), keys, F.count("*").alias("_rows"), values)

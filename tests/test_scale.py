@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playcast.operators import grouping
 from playcast.operators.grouping import join_in_blocks, spread
 from playcast.operators.plays import play_table
 from playcast.plans import cleaning, forecasts, matrices, plays
@@ -128,3 +129,16 @@ def test_a_task_reads_a_bounded_share_of_a_large_table_however_few_the_cores(spa
     rows = materialize(spark.range(0, 1_000_000, 1, 8).selectExpr(*noise))
     configure({"spark.sql.files.minPartitionNum": "1"})
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 250_000
+
+
+@pytest.mark.parametrize("query", [plays.position_means, plays.feed_play_features])
+def test_shuffles_get_more_partitions_as_the_files_grow(spark, tiny_dir, tmp_path, configure, monkeypatch, query):
+    folder = tmp_path / "with a space"
+    folder.symlink_to(tiny_dir)
+    expected = query(spark, tiny_dir).toArrow()
+    monkeypatch.setattr(grouping, "FILE_BYTES_PER_SHUFFLE_PARTITION", 1 << 10)
+    coalescing = "spark.sql.adaptive.coalescePartitions"
+    configure(AS_IF_HUGE | {f"{coalescing}.initialPartitionNum": "2", f"{coalescing}.minPartitionSize": "1"})
+    widened = query(spark, str(folder))
+    assert_same_rows(widened, expected)
+    assert widened.rdd.getNumPartitions() > 8
