@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playcast.forest import growth
+from playcast.forest import growth, subtrees
 from playcast.forest.binning import find_cuts, pack_plays, unpack_plays
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
@@ -139,6 +139,20 @@ def test_the_memory_of_a_task_does_not_grow_with_its_trees(spark):
     assert many > 3 * few and high < 1.5 * low
 
 
+def test_nodes_copied_out_of_their_block_grow_the_same_subtrees(spark, monkeypatch):
+    block, _ = made_up_block(5_000)
+    cuts = [np.arange(size - 1.0) for size in block.packing.bins]
+    splitters = [Splitter(ForestSpec(ForestSettings()), np.ones(199), block.layout)]
+    out = NodeRows(cuts, Passes(cuts, splitters, 5_000).schema)
+
+    def grown(gathered):
+        monkeypatch.setattr(subtrees, "GATHERED_PLAYS", gathered)
+        batches = finish_subtrees(block, np.arange(7, 5_000), 1, [(0, it) for it in range(6)], splitters, out)
+        return {(row["tree"], row["node"]): row for batch in batches for row in batch.to_pylist()}
+
+    assert grown(range(0)) == grown(range(50, 3_000)) == grown(range(10_000))
+
+
 def test_trees_differ(trees):
     assert len({str(tree.leaves) for tree in trees}) == len(trees)
 
