@@ -8,6 +8,7 @@ import pytest
 from playcast.llm import passages, recurring, screening
 from playcast.llm.bounds import longest_possible, may_align
 from playcast.llm.passages import PassageSettings, repeated_passages
+from playcast.sources.folders import list_folder, shared_root
 from tests.llm.corpora import corpus, edited, prose
 from tests.llm.test_passages import embedded
 
@@ -44,6 +45,37 @@ def test_small_tiles_and_buckets_find_what_trying_all_pairs_does(spark, monkeypa
     assert len(screened) > 20 and screened == sorted(repeated_passages(docs).collect())
 
 
+def test_tiles_and_sources_go_in_turns_with_no_spent_table_left(spark, monkeypatch, no_broadcasts):
+    words = prose(720, 60)
+    copies = ([f"own{doc}" if at % 7 == 5 else word for at, word in enumerate(words)] for doc in range(8))
+    docs = corpus(spark, dict(enumerate(map(" ".join, copies)))).coalesce(2)
+    in_tiles, with_both_texts, seats, pairs = screening._in_tiles, passages._with_both_texts, [], []
+
+    def counted_tiles(pieces, folder):
+        assert list_folder(spark, folder) == ["pieces"]
+        purposes = {name.split("-")[0] for name in list_folder(spark, shared_root(spark))}
+        assert not purposes & {"chains", "recurring", "places", "pieces"}
+        for tiles in in_tiles(pieces, folder):
+            seats.append(tiles.count())
+            yield tiles
+
+    def listed_pairs(*arguments):
+        for both in with_both_texts(*arguments):
+            pairs.append(both.select("doc_id", "source_id").collect())
+            yield both
+
+    monkeypatch.setattr(screening, "_in_tiles", counted_tiles)
+    monkeypatch.setattr(screening, "PIECES_PER_BLOCK", 3)
+    monkeypatch.setattr(screening, "SEATS_PER_TURN", 20)
+    monkeypatch.setattr(passages, "_with_both_texts", listed_pairs)
+    monkeypatch.setattr(passages, "SOURCE_BYTES_PER_TURN", 1)
+    found = sorted(repeated_passages(docs).select("doc_id", "source_doc_id", "n_words", "edits").collect())
+    assert found == [(doc, 0, 60, 8) for doc in range(1, 8)]
+    assert max(seats) < sum(seats) and max(map(len, pairs)) < 28
+    by_document = sorted(sum(pairs, []), key=lambda pair: pair.doc_id)
+    assert by_document == [(doc, source) for doc in range(8) for source in range(doc)]
+
+
 @pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(30, 0.7), PassageSettings(60, 0.93)])
 def test_passages_with_the_most_edits_allowed_pass_every_bound(settings, monkeypatch):
     draw, length = np.random.default_rng(2), settings.short_seed_words
