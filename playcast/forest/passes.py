@@ -1,9 +1,10 @@
 """The Spark jobs with which ``growth`` turns open nodes into rows of the node table."""
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from playcast.football import YARD_BINS
 from playcast.forest.binning import FOLD_BYTE, ROWS_PER_RUN, in_runs, unpack_plays
 from playcast.forest.model import NODE_SCHEMA
-from playcast.forest.splitting import Block, Splitter
+from playcast.forest.splitting import Block, CellLayout, Splitter
 from playcast.forest.subtrees import NodeRows, finish_subtrees
 from playcast.sources.small import small_table
 
@@ -25,6 +26,7 @@ Path = tuple[tuple[int, int, bool], ...]
 
 _HISTOGRAMS_PER_BATCH = 16
 _RUNS_PER_BLOCK = 256
+_SHAPE = "<2i"
 
 
 class OpenNode(NamedTuple):
@@ -52,6 +54,34 @@ class OpenNode(NamedTuple):
         return (*above, (feature, first_right, not right))
 
 
+def _neighbouring_bins(counts: np.ndarray, layout: CellLayout) -> list[tuple[np.ndarray, np.ndarray]]:
+    """From the lowest bin up, views of the cells that have a next bin and of those next ones."""
+    histogram = counts[YARD_BINS:].reshape(layout.size, (len(counts) - YARD_BINS) // layout.size)
+    slabs = pairwise(layout.slabs)
+    return [(histogram[own : own + width], histogram[start : start + width]) for (own, _), (start, width) in slabs]
+
+
+def pack_counts(counts: np.ndarray, layout: CellLayout) -> bytes:
+    """A node's counts for a shuffle or a file: each bin by itself, in only the bytes needed, and compressed."""
+    counts = counts.astype("<i8")
+    for own, higher in _neighbouring_bins(counts, layout):
+        own -= higher
+    by_byte = counts.view(np.uint8).reshape(-1, 8).T[: int(counts.max()).bit_length() // 8 + 1]
+    return struct.pack(_SHAPE, *by_byte.shape) + pa.compress(by_byte.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_counts(packed: bytes, layout: CellLayout) -> np.ndarray:
+    """The inverse of ``pack_counts``."""
+    width, length = struct.unpack_from(_SHAPE, packed)
+    by_byte = np.frombuffer(pa.decompress(packed[struct.calcsize(_SHAPE) :], width * length, "zstd"), np.uint8)
+    counts = np.zeros(length, np.int64)
+    for place, part in enumerate(by_byte.reshape(width, length)):
+        counts += part.astype(np.int64) << 8 * place
+    for own, higher in reversed(_neighbouring_bins(counts, layout)):
+        own += higher
+    return counts
+
+
 class Passes:
     """Passes over packed plays for a set of forests. No task holds more than ``task_plays`` plays at once."""
 
@@ -73,7 +103,7 @@ class Passes:
         return self.splitters[node.forest].counts_per_node if self._may_split(node) else YARD_BINS
 
     def count_in_place(self, plays: DataFrame, nodes: Sequence[OpenNode], earlier: Sequence[DataFrame]) -> DataFrame:
-        """``index`` and ``counts`` of each node: its plays per yard bin and, if it may split, its histogram.
+        """``index`` and packed ``counts`` of each node: its plays per yard bin and, if it may split, its histogram.
 
         ``earlier`` are the results of the passes before. The shuffle grows with nodes, not with plays.
         """
@@ -93,16 +123,18 @@ class Passes:
                         if len(total) > YARD_BINS:
                             total[YARD_BINS:] += self.splitters[forest].histograms(block, [rows]).ravel()
             for some in batched(totals, _HISTOGRAMS_PER_BATCH):
-                yield pa.record_batch({"family": some, "counts": [totals[family].tobytes() for family in some]})
+                counts = [pack_counts(totals[family], self.layout) for family in some]
+                yield pa.record_batch({"family": some, "counts": counts})
 
         def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             family = key[0].as_py()
             counted, of_parent = totals = np.zeros((2, lengths[family]), np.int64)
             for batch in batches:
                 for is_parent, part in zip(batch["is_parent"].to_pylist(), batch["counts"]):
-                    totals[int(is_parent)] += np.frombuffer(part.as_buffer(), np.int64, lengths[family])
-            counts = [(of_parent - counted if nodes[index].parent else counted).tobytes() for index in families[family]]
-            yield pa.record_batch({"index": families[family], "counts": counts})
+                    totals[int(is_parent)] += unpack_counts(part.as_py(), self.layout)[: lengths[family]]
+            counts = (of_parent - counted if nodes[index].parent else counted for index in families[family])
+            packed = [pack_counts(own, self.layout) for own in counts]
+            yield pa.record_batch({"index": families[family], "counts": packed})
 
         parts = plays.mapInArrow(count_partition, "family bigint, counts binary").withColumn("is_parent", F.lit(False))
         parents = defaultdict(list)
@@ -121,7 +153,7 @@ class Passes:
         def decide_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, part in zip(batch["index"].to_pylist(), batch["counts"]):
-                    node, counts = nodes[index], np.frombuffer(part.as_buffer(), np.int64)
+                    node, counts = nodes[index], unpack_counts(part.as_py(), self.layout)
                     number, splits = node.number, [None] * len(node.trees)
                     if self._may_split(node):
                         seats = [(0, tree, number) for tree in node.trees]

@@ -12,7 +12,7 @@ from playcast.forest import growth, subtrees
 from playcast.forest.binning import find_cuts, pack_plays, unpack_plays
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
-from playcast.forest.passes import Passes
+from playcast.forest.passes import OpenNode, Passes, pack_counts, unpack_counts
 from playcast.forest.prediction import Forecaster
 from playcast.forest.splitting import SPLITTERS, Block, CellLayout, Splitter
 from playcast.forest.subtrees import NodeRows, finish_subtrees
@@ -222,6 +222,21 @@ def test_millions_of_plays_are_sent_in_no_more_copies_than_thousands(matrix, mon
     assert 0 < sent[4_096] <= sent[4]
 
 
+@pytest.mark.parametrize("criterion", CRITERIA)
+def test_histograms_travel_in_a_fraction_of_their_size_and_come_back_exact(matrix, criterion):
+    cuts = find_cuts(matrix, SETTINGS.max_bins)
+    layout, outcomes = CellLayout(cuts), matrix.outcomes.sum(axis=0)
+    splitter = SPLITTERS[criterion](ForestSpec(SETTINGS), outcomes, layout)
+    packed = pack_plays(matrix, cuts)
+    (root,) = Passes(cuts, [splitter], 600).count_in_place(packed, [OpenNode(0, (0,), 600)], []).collect()
+    assert len(root.counts) < 8 * splitter.counts_per_node / 5
+    plays = unpack_plays((row.packed for row in packed.collect()), layout.packing.play_bytes)
+    counts = np.append(outcomes, splitter.histograms(Block(plays, layout), [np.arange(600)]))
+    np.testing.assert_array_equal(unpack_counts(root.counts, layout), counts)
+    for other in (outcomes, 0 * counts, (2**40 + 1) * counts):
+        np.testing.assert_array_equal(unpack_counts(pack_counts(other, layout), layout), other)
+
+
 def test_distribution_splits_are_the_best_candidates_on_both_paths_of_growth(matrix):
     yards, _, features = arrays_of(matrix)
     spec = ForestSpec(replace(SETTINGS, trees=1, max_depth=3, feature_share=1.0, criterion="distribution"))
