@@ -121,6 +121,20 @@ def test_histograms_of_shared_bytes_are_exact_for_small_and_large_nodes(criterio
         np.testing.assert_array_equal(histogram, [*(inside.T @ targets[rows]), targets[rows].sum(axis=0)])
 
 
+def test_large_nodes_are_counted_from_bytes_that_lie_side_by_side(monkeypatch):
+    block, bins = made_up_block(9_234)
+    bincount, gaps = np.bincount, set()
+
+    def recorded(codes, *others):
+        gaps.add(codes.strides[0] - codes.itemsize)
+        return bincount(codes, *others)
+
+    monkeypatch.setattr(np, "bincount", recorded)
+    (sums,) = block.sums([np.arange(len(bins))])
+    np.testing.assert_array_equal(sums[:-1], (bins[:, block.layout.feature_at] >= block.layout.bin_at).sum(axis=0))
+    assert gaps == {0}
+
+
 def test_the_memory_of_a_task_does_not_grow_with_its_trees(spark):
     block, _ = made_up_block(5_000)
     cuts = [np.arange(size - 1.0) for size in block.packing.bins]
