@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playcast.forest import growth, subtrees
+from playcast.forest import growth, prediction, subtrees
 from playcast.forest.binning import find_cuts, pack_plays, unpack_plays
 from playcast.forest.inspection import describe_trees, rank_features, squared_errors
 from playcast.forest.model import CRITERIA, ForestSettings, ForestSpec
@@ -342,6 +342,22 @@ def test_the_first_trees_of_a_forest_score_like_a_smaller_forest(matrix, nodes,
         np.testing.assert_allclose(means, [(gaps[folds == fold] ** 2).mean() for fold in range(3)], rtol=1e-10)
 
 
+def test_only_plays_with_trees_to_come_have_their_features_stored_between_bundles(matrix, nodes, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(prediction, "materialize", recorded)
+    with Forecaster(nodes, 20_000) as forecaster:
+        assert forecaster.predict(matrix.rows, "fold").count() == 600
+        next_forests = [bundle[0] >> 32 for bundle in forecaster.bundles[1:]]
+    assert max(next_forests) > 0
+    for table, next_forest in zip(stored, next_forests, strict=True):
+        assert {row.fold for row in table.where("features is not null").select("fold").collect()} <= {next_forest}
+
+
 def test_forests_that_share_histograms_are_those_grown_alone(matrix):
     changes = [{"trees": 60}, {"max_depth": 2}, {"min_leaf": 40, "feature_share": 0.25}, {"criterion": "distribution"}]
     specs = [ForestSpec(replace(SETTINGS, **change), 1) for change in changes]
