@@ -216,6 +216,17 @@ def test_a_level_takes_one_pass_and_a_task_gets_a_play_once(spark, matrix, monke
     assert len(logged("Counting")) == SETTINGS.max_depth + 1
 
 
+def test_a_task_gets_fewer_trees_if_they_share_no_counting(matrix):
+    cuts = find_cuts(matrix, SETTINGS.max_bins)
+    splitter = Splitter(ForestSpec(ForestSettings()), np.ones(199), CellLayout(cuts))
+    together = OpenNode(0, tuple(range(800)), 10**6, ((0, 1, False),))
+    alone = [OpenNode(0, (800 + it,), 10**6, ((1, it, False),)) for it in range(800)]
+    tasks = growth._Limits(matrix, Passes(cuts, [splitter], 10**7))._in_tasks([together, *alone])
+    dealt = [[tree for node in task for tree in node.trees] for task, _ in tasks]
+    assert sorted(sum(dealt, [])) == list(range(1_600))
+    assert len(dealt[0]) > 1.5 * len(dealt[-2])
+
+
 @pytest.mark.parametrize("criterion", CRITERIA)
 def test_millions_of_plays_are_sent_in_no_more_copies_than_thousands(matrix, monkeypatch, criterion):
     """Counts are scaled up as if every play stood for many, and what is sent is scaled down again."""
