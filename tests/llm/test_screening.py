@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playcast.llm import passages, recurring, screening
@@ -45,6 +46,25 @@ def test_small_tiles_and_buckets_find_what_trying_all_pairs_does(spark, monkeypa
     assert len(screened) > 20 and screened == sorted(repeated_passages(docs).collect())
 
 
+def test_pieces_are_not_tried_again_for_equal_words_or_for_documents_already_paired(monkeypatch):
+    words, tried = np.arange(2, 82, dtype=np.uint16), []
+    variants = [np.append(words, np.uint16(100 + number)).tobytes() for number in range(40)]
+    # Enough word pairs, but in an order that cannot be aligned.
+    jumbled = words.reshape(-1, 4)[::-1].tobytes()
+    pieces = [(1, False, piece) for piece in variants] + [(2, True, piece) for piece in variants]
+    pieces += [(doc, True, jumbled) for doc in range(3, 30)] + [(29, True, variants[0])]
+    bucket = pa.table(dict(zip(("doc_id", "asks", "words"), zip(*pieces)), tile=[0] * len(pieces)))
+
+    def recorded(ours, *others):
+        tried.append(len(ours))
+        return may_align(ours, *others)
+
+    monkeypatch.setattr(screening, "may_align", recorded)
+    pairs = screening._screen(bucket, PassageSettings()).to_pylist()
+    assert {(pair["doc_id"], pair["source_id"]) for pair in pairs} == {(2, 1), (29, 1)}
+    assert sum(tried) < 100
+
+
 def test_tiles_and_sources_go_in_turns_with_no_spent_table_left(spark, monkeypatch, no_broadcasts):
     words = prose(720, 60)
     copies = ([f"own{doc}" if at % 7 == 5 else word for at, word in enumerate(words)] for doc in range(8))
