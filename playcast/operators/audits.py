validate_plays: shuffle one row per play instead of every player row

Symptom: The audit shuffled five times the size of the tracking table.
Evidence: On 3.96 million rows it wrote and read 278 MB of shuffle: 192 MB in three shuffles that count rows and players, and 55 MB of minima and maxima, mostly for plays whose rows all agree.
Fix: Plays of up to 1,000 rows are counted in one aggregate, larger ones are still spread over tasks, and columns are compared only for plays with several versions. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 812 -> 600 s, shuffle 3.33 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.71 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 71 MB; at 6 GB of input CPU 3164 -> 2011 s, shuffle 20.60 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 4.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 101 MB; with hot keys, at 1 GB of input CPU 1093 -> 964 s, shuffle 4.30 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from playcast.football import PLAYERS_PER_SIDE, UNKNOWN
 from playcast.operators import cleaning
+from playcast.operators.grouping import join_skewed, widen_shuffles_for
 from playcast.operators.lookups import Lookups
 from playcast.operators.sides import CARRIES_BALL
 from playcast.sources import schemas
+from playcast.sources.folders import materialize
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -17,6 +19,9 @@ PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0
 _QUANTILE_ACCURACY = 4_000
 _DISTINCT_SKETCH_BITS = 15
 
+# A play with more rows than this is not gathered in one task. A sound one has 22.
+_OVERSIZED_PLAY_ROWS = 1_000
+
 # For each hand-typed play column, what shows that its cleaning step fell back to the default.
 _FALLBACKS = {
     "stadium_type": f"stadium_type_clean = {UNKNOWN}",
@@ -30,10 +35,27 @@ _FALLBACKS = {
 }
 
 
-def _count_rows(rows: DataFrame) -> DataFrame:
-    """Row counts per play. A 64-bit digest tells a player's rows apart, so the shuffles stay narrow."""
-    digest = ", ".join(f"{name} is null, {name}" for name in schemas.TRACKING)
-    slim = rows.selectExpr("play_id", "player_id", "team", "rusher_id", f"xxhash64({digest}) as digest")
+def _plays_with(versions: DataFrame, condition: str) -> DataFrame:
+    """The ids of the plays that meet an aggregate condition, stored so that a join is planned by their true size."""
+    plays = versions.groupBy("play_id").agg(F.expr(condition).alias("found"))
+    return materialize(plays.where("found").select("play_id"))
+
+
+def _count_in_one_step(slim: DataFrame) -> DataFrame:
+    """Shuffles one row per play and task, but holds a play's players and digests in memory."""
+    counts = (
+        "count(*) as n_rows",
+        "bigint(size(collect_set(player_id))) as n_players",
+        "count(*) - size(collect_set(digest)) as repeated_rows",
+        f"count_if({CARRIES_BALL}) as rusher_rows",
+        "count_if(team = 'home') as home_rows",
+        "count_if(team = 'away') as away_rows",
+    )
+    return slim.groupBy("play_id").agg(*map(F.expr, counts))
+
+
+def _count_across_tasks(slim: DataFrame) -> DataFrame:
+    """Shuffles a play's distinct rows and then its players, so it takes a play of any size."""
     copies = slim.groupBy(slim.columns).count()
     counts = (
         "sum(count) as n_rows",
@@ -46,22 +68,35 @@ def _count_rows(rows: DataFrame) -> DataFrame:
     return copies.groupBy("play_id").agg(*map(F.expr, counts))
 
 
-def _count_uneven_columns(rows: DataFrame) -> DataFrame:
-    versions = rows.selectExpr("play_id", *schemas.PLAY_COLUMNS).distinct()
+def _count_rows(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Row counts per play. A 64-bit digest tells a play's rows apart, so the shuffles stay narrow."""
+    digest = ", ".join(f"{name} is null, {name}" for name in schemas.TRACKING)
+    slim = rows.selectExpr("play_id", "player_id", "team", "rusher_id", f"xxhash64({digest}) as digest")
+    oversized = _plays_with(versions, f"sum(count) > {_OVERSIZED_PLAY_ROWS}")
+    ordinary = _count_in_one_step(join_skewed(slim, oversized, schemas.PLAY_KEY, "left_anti"))
+    return ordinary.unionByName(_count_across_tasks(join_skewed(slim, oversized, schemas.PLAY_KEY, "left_semi")))
+
+
+def _count_uneven_columns(versions: DataFrame) -> DataFrame:
+    """How many play columns differ, for each play that has several versions of them."""
+    differing = join_skewed(versions, _plays_with(versions, "count(*) > 1"), schemas.PLAY_KEY, "left_semi")
     uneven = (
         f"if(min({name}) != max({name}) or count({name}) not in (0, count(*)), 1, 0)" for name in schemas.PLAY_COLUMNS
     )
-    return versions.groupBy("play_id").agg(F.expr(f"{' + '.join(uneven)} as uneven_columns"))
+    return differing.groupBy("play_id").agg(F.expr(f"{' + '.join(uneven)} as uneven_columns"))
 
 
 def audit_plays(tracking: DataFrame) -> DataFrame:
     """Per play: its rows, players, repeats, rushers and sides, and how many play columns its rows disagree on."""
-    rows = cleaning.with_finite_numbers(tracking)
+    widen_shuffles_for(tracking)
+    rows = cleaning.with_finite_numbers(tracking).where("play_id is not null")
+    versions = materialize(rows.groupBy("play_id", *schemas.PLAY_COLUMNS).count())
+    counts = _count_rows(rows, versions).join(_count_uneven_columns(versions), "play_id", "left")
     well_formed = (
         f"n_rows = {2 * PLAYERS_PER_SIDE} and n_players = n_rows and home_rows = {PLAYERS_PER_SIDE}"
         f" and away_rows = {PLAYERS_PER_SIDE} and rusher_rows = 1 and uneven_columns = 0"
     )
-    return _count_rows(rows).join(_count_uneven_columns(rows), "play_id").withColumn("well_formed", F.expr(well_formed))
+    return counts.fillna({"uneven_columns": 0}).withColumn("well_formed", F.expr(well_formed))
 
 
 def unknown_spellings(tracking: DataFrame, lookups: Lookups) -> DataFrame:

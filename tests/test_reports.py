@@ -1,5 +1,6 @@
 """Reports on a few made-up rows, against results worked out by hand, and the tables that queries save."""
 
+from math import nan
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from playcast.cli import named_queries
-from playcast.operators import blending
+from playcast.operators import audits, blending
 from playcast.operators.encoding import Encoder
 from playcast.operators.results import truths
 from playcast.sources.exports import HEADER
 from playcast.sources.inputs import Inputs
 from playcast.sources.tables import StoredTable
-from tests.builders import LINEUP, csv_line, delivery, forecast, play, result, with_player
+from tests.builders import LINEUP, csv_line, delivery, forecast, frame, play, result, with_player
 from tests.compare import TABLES
 
 ROWS = {
@@ -78,6 +79,29 @@ def test_plays_are_audited(report):
     ]
 
 
+@pytest.mark.parametrize("oversized_rows", [0, 22, 1_000])
+def test_odd_plays_are_audited_alike_whatever_their_size(spark, monkeypatch, oversized_rows):
+    monkeypatch.setattr(audits, "_OVERSIZED_PLAY_ROWS", oversized_rows)
+    rows = [
+        *play(None),
+        *play(1, player_id=None, team=None, turf=None),
+        *play(2) * 2,
+        *play(3, x=None, humidity=0.0),
+        play(3, x=nan, humidity=-0.0)[0],
+        play(3, x=1.0, humidity=0.0)[0],
+        *with_player(play(4, turf=""), 5, turf=None, down=2, temperature=nan),
+        *play(5),
+    ]
+    assert sorted(audits.audit_plays(frame(spark, rows)).collect()) == [
+        (1, 22, 0, 0, 0, 0, 0, 0, False),
+        (2, 44, 22, 22, 2, 22, 22, 0, False),
+        (3, 24, 22, 1, 3, 13, 11, 0, False),
+        (4, 22, 22, 0, 1, 11, 11, 3, False),
+        (5, 22, 22, 0, 1, 11, 11, 0, True),
+    ]
+    assert audits.audit_plays(frame(spark, [])).collect() == []
+
+
 def test_a_rusher_is_summarised(report):
     assert report("rusher_summary") == [(0, 4, 4, 20, 5, 3.5, 1, pytest.approx((44 * 5 + 6.25) / 45))]
 

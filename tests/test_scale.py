@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from playcast.operators import grouping
 from playcast.operators.grouping import join_in_blocks, spread
 from playcast.operators.plays import play_table
-from playcast.plans import cleaning, forecasts, matrices, plays
+from playcast.plans import cleaning, forecasts, matrices, plays, quality
 from playcast.plans.common import lookups_of
 from playcast.sources.folders import materialize
 from playcast.sources.inputs import Inputs
 from playcast.sources.schemas import DELIVERY_KEY, PLAY_KEY, TRACKING_FEED
 from playcast.streaming.deliveries import CurrentPlays
-from tests.compare import TABLES, assert_same_rows
+from tests.compare import TABLES, assert_same_rows, stated
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -85,6 +85,17 @@ def test_a_stream_splits_a_hot_delivery_and_keeps_it_whole(spark, hot_dir, confi
     assert "skew=true" in executed[0]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_the_audit_shuffles_by_player_only_for_a_hot_play(spark, tiny_dir, hot_dir, configure, capsys, settings):
+    configure(settings)
+    for folder in (tiny_dir, hot_dir):
+        audit = quality.validate_plays(spark, folder)
+        assert_same_rows(audit, stated("validate_plays", folder))
+        executed = plan_of(audit, capsys).partition("== Initial Plan ==")[0]
+        by_player = re.findall(r"\((\d+)\) Exchange\n.*\n.*hashpartitioning\(.*player_id", plan_of(audit, capsys))
+        assert any(f"Exchange ({node})" in executed for node in by_player) == (folder == hot_dir)
+
+
 @pytest.mark.parametrize("query", [plays.feed_play_features, forecasts.crps_by_situation, plays.pair_teams])
 def test_nothing_that_grows_is_forced_into_a_broadcast_or_a_window(spark, tiny_dir, configure, capsys, query):
     configure(AS_IF_HUGE)
