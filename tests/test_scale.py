@@ -85,6 +85,20 @@ def test_a_stream_splits_a_hot_delivery_and_keeps_it_whole(spark, hot_dir, confi
     assert "skew=true" in executed[0]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_setting_aside_scans_a_micro_batch_once_and_shuffles_it_only_for_many_faults(
+    spark, odd, configure, capsys, monkeypatch, tmp_path, settings
+):
+    odd.feed.write.parquet(str(tmp_path / "landing"))
+    job, planned = CurrentPlays(spark, str(tmp_path / "output"), lookups_of(odd)), []
+    monkeypatch.setattr(job.set_aside, "append", lambda rows, load_id: planned.append(plan_of(rows, capsys)))
+    configure(settings)
+    job.catch_up(str(tmp_path / "landing"))
+    (plan,) = planned
+    assert len(re.findall(r"\(\d+\) InMemoryTableScan", plan)) == 1
+    assert ("hashpartitioning" in plan, "Broadcast" in plan) == (bool(settings), not settings)
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
 def test_the_audit_shuffles_by_player_only_for_a_hot_play(spark, tiny_dir, hot_dir, configure, capsys, settings):
     configure(settings)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playcast.operators.sides import unusable_rows
 from playcast.plans.common import lookups_of
 from playcast.sources import schemas
 from playcast.sources.tables import StoredTable
@@ -80,6 +81,16 @@ def test_neither_an_older_nor_a_broken_delivery_replaces_a_play(arrive, crash, o
     assert job.set_aside.read().groupBy("batch_id", "reason").count().collect() == [(3, "no_rusher", 21)]
 
 
+def test_odd_deliveries_and_empty_files_set_aside_the_same_rows_as_in_a_table(spark, arrive, odd):
+    faulty = [*play(1) * 2, *play(2, rusher_id=None), *play(3, team=None), *play(4)[:11]]
+    rows = delivery(1, [*faulty, *play(None)[1:], *play(5, turf=None), play(5)[7]]) + delivery(None, play(6)[1:])
+    job = arrive(CurrentPlays, [], rows, lookups=lookups_of(odd))
+    expected = unusable_rows(frame(spark, rows, schemas.TRACKING_FEED), schemas.DELIVERY_KEY)
+    assert_same_rows(job.set_aside.read(), expected)
+    assert expected.count() == len(faulty)
+    assert [row.play_id for row in job.result().collect()] == [5]
+
+
 def test_a_revision_moves_a_score_and_a_void_removes_it(spark, arrive, crash):
     published = frame(spark, [forecast(play_id, "m", {0: 1.0}) for play_id in (1, 2)], schemas.MODEL_FORECASTS)
 
