load_csv_by_header: do not rebuild lines that are already in column order

Symptom: Every line was split into fields and joined again before it was checked and parsed, even where that gave back the same line.
Evidence: The stage that checks and parses 660,811 lines took 36 CPU seconds, about two thirds of the query.
Fix: Note once per file whether its header names just the tracking columns in their order, and pass such lines on as they stand. Other layouts are rearranged as before and gain nothing from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1593 -> 1197 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5246 -> 3934 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 24.04 -> 22.44 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1282 -> 1339 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -1,6 +1,7 @@
 """CSV exports whose columns differ in order or number, read by each file's own header.
 
-A line's fields are rearranged into the standard layout and then judged and parsed like any standard line.
+A line's fields are rearranged into the standard layout, unless its file has that already, and then judged and parsed
+like any standard line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,18 @@ def restore_with_headers(lines: DataFrame, path: str) -> None:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header``, its number of fields unless it is broken, and where each tracking column stands."""
+    """Per file: its ``header``, its number of fields unless it is broken, and where each tracking column stands.
+
+    ``is_standard`` says that the header names just the tracking columns, in their order.
+    """
     firsts = _first_lines(lines, "file_path", F.struct("block_start", F.monotonically_increasing_id()))
     header = F.col("header")
     headers = firsts.withColumn("header", F.regexp_replace("first_line", rf"\A{exports.BYTE_ORDER_MARK}", ""))
     named = headers.withColumn("names", F.when(exports.is_well_quoted(header), exports.field_values(header)))
-    places = F.transform(text_array(schemas.TRACKING), lambda name: F.array_position("names", name).cast("int") - 1)
-    return named.withColumns({"width": F.array_size("names"), "places": places}).drop("names")
+    standard = text_array(schemas.TRACKING)
+    places = F.transform(standard, lambda name: F.array_position("names", name).cast("int") - 1)
+    layout = {"width": F.array_size("names"), "places": places, "is_standard": F.col("names").eqNullSafe(standard)}
+    return named.withColumns(layout).drop("names")
 
 
 def judge_by_header(lines: DataFrame) -> DataFrame:
@@ -45,14 +51,16 @@ def judge_by_header(lines: DataFrame) -> DataFrame:
     A file's first line that is not empty is its header. A column takes the first field of exactly its name and is
     null without one; other fields are ignored. A line must have as many fields as its header.
     """
-    line, (bad_shape, _, bad_number) = F.col("line_text"), exports.REJECTIONS
+    line, is_standard = F.col("line_text"), F.col("is_standard")
+    bad_shape, _, bad_number = exports.REJECTIONS
     split = join_skewed(lines, materialize(_layouts(lines)), ["file_path"]).withColumn(
-        "raw", F.when(exports.is_well_quoted(line), exports.raw_fields(line))
+        "raw", F.when(~is_standard & exports.is_well_quoted(line), exports.raw_fields(line))
     )
-    arranged = split.withColumn("record", F.expr("array_join(transform(places, place -> get(raw, place)), ',', '')"))
+    rearranged = F.expr("array_join(transform(places, place -> get(raw, place)), ',', '')")
+    arranged = split.withColumn("record", F.when(is_standard, line).otherwise(rearranged))
     status = (
         F.when(F.expr("line_text in ('', header, first_line)"), exports.SKIPPED)
-        .when(F.expr("coalesce(array_size(raw) != width, true)"), bad_shape)
+        .when(~is_standard & F.expr("coalesce(array_size(raw) != width, true)"), bad_shape)
         .when(F.col("record") == exports.HEADER, bad_number)
         .otherwise(exports.line_status("record"))
     )

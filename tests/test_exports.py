@@ -5,7 +5,9 @@ import math
 import random
 import re
 
-from playcast.jobs.ingest import load_exports
+from pyspark.sql import functions as F
+
+from playcast.jobs.ingest import load_exports, load_exports_by_header
 from playcast.plans.exports import load_csv_by_header, scan_csv
 from playcast.sources import exports, schemas
 from playcast.sources.forecast_files import POINTER, read_forecast_files, write_forecast_files
@@ -120,6 +122,32 @@ def test_files_with_the_standard_header_load_the_same_by_header_as_by_position(s
     assert_same_rows(load_csv_by_header(spark, str(tmp_path)).drop("file_name"), scan_csv(spark, str(tmp_path)))
 
 
+def export_files(spark, folder, files):
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_bytes("\n".join(lines).encode())
+    return exports.read_export_files(spark, str(folder), "\n")
+
+
+def test_plain_lines_in_the_standard_layout_are_not_taken_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "field_values", lambda line: F.split(line, ","))
+    monkeypatch.setattr(exports, "raw_fields", lambda line: F.raise_error(line).cast("array<string>"))
+    lines = export_files(spark, tmp_path / "csv", {"a": [exports.HEADER, csv_line()]})
+    assert [row.yards for row in load_exports_by_header(lines, str(tmp_path / "out")).collect()] == [4]
+
+
+def test_odd_lines_fare_the_same_in_the_standard_layout_as_in_another(spark, tmp_path):
+    header = exports.BYTE_ORDER_MARK + ",".join(f'"{name}"' for name in schemas.TRACKING)
+    lines = [line for line in random_lines(500) if "\n" not in line]
+    standard = [header, *lines, exports.HEADER, "short", csv_line(play_id="NA"), csv_line() + ",1"] * 2
+    files = {"standard": ["", *standard], "wider": ["", *(f"{line},note" for line in standard)]}
+    loaded = load_exports_by_header(export_files(spark, tmp_path / "csv", files), str(tmp_path / "out"))
+    quarantine = StoredTable(spark, str(tmp_path / "out/quarantine")).read()
+    assert {row.reason for row in quarantine.collect()} == set(exports.REJECTIONS)
+    for table in (loaded, quarantine.withColumn("line_text", F.replace("line_text", F.lit(",note")))):
+        assert_same_rows(*(table.where(F.col("file_name") == name).drop("file_name") for name in files))
+
+
 def test_forecast_files_round_trip_and_a_rerun_supersedes_them(spark, tmp_path):
     def forecasts(play_id):
         cdf = [place / 198 for place in range(199)]
