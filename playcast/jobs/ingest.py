load_csv_by_header: write the accepted rows once

Symptom: All parsed lines went to a scratch table, which was read in full for the quarantine and again to be copied into the tracking table.
Evidence: Those two steps read 1,321,622 rows, to pick out 2,794 rejected lines and to write 656,909 rows a second time.
Fix: Write accepted and other lines to separate folders in one pass, without a sort, and rename the accepted folder into the table. The quarantine reads only the other folder. Both tables keep their columns; loading by position shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1593 -> 1197 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5246 -> 3934 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 24.04 -> 22.44 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1282 -> 1339 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,21 +7,49 @@ from playcast.functions.field import has_yard_bin
 from playcast.operators.folds import run_number
 from playcast.operators.grouping import spread
 from playcast.operators.results import current_results, merge_labelled_plays
+from playcast.session import writing_unsorted
 from playcast.sources import exports, headers, schemas
-from playcast.sources.folders import materialize, scratch_folder
-from playcast.sources.tables import MergedTable, StoredTable, store
+from playcast.sources.folders import OwnPaths, list_folder, materialize, scratch_folder
+from playcast.sources.tables import MergedTable, StoredTable, Versions, store
+
+# One write has one schema, and that must be the tracking table's. A line that is not accepted has no tracking values,
+# so on its way to the quarantine it is staged in these text columns.
+_STAGED_IN = {"file_name": "team", "line_text": "player_position", "status": "player_height"}
+
+
+def _staged_lines(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """Every line in the ``columns`` of the tracking table, and whether it is ``accepted``."""
+    accepted = F.col("status") == exports.ACCEPTED
+    parsed = exports.with_typed_row(judged).select(*_STAGED_IN, "row.*")
+    held = {column: F.when(accepted, F.col(column)).otherwise(F.col(name)) for name, column in _STAGED_IN.items()}
+    return parsed.withColumns(held).select(*columns, accepted.alias("accepted"))
+
+
+def _quarantined_lines(staged: DataFrame) -> DataFrame:
+    """``file_name``, ``line_text`` and ``reason`` of the staged lines that were rejected."""
+    others = staged.where("not accepted").select(*(F.col(column).alias(name) for name, column in _STAGED_IN.items()))
+    rejected = others.where(F.col("status").isin(*exports.REJECTIONS) & F.isnotnull("line_text"))
+    return rejected.withColumnRenamed("status", "reason")
 
 
 def _store_judged(judged: DataFrame, columns: list[str], output: str) -> DataFrame:
-    """Check and parse each line once, into a scratch table from which both outputs take their rows and columns."""
-    spark = judged.sparkSession
-    rejected_text = F.when(F.col("status").isin(*exports.REJECTIONS), F.col("line_text")).alias("line_text")
-    parsed = exports.with_typed_row(judged).select("file_name", rejected_text, "status", "row.*")
-    with scratch_folder(spark, "lines") as scratch:
-        parsed = materialize(parsed, scratch)
-        rejected = parsed.where("line_text is not null").selectExpr("file_name", "line_text", "status as reason")
-        store(rejected, f"{output}/quarantine")
-        return store(parsed.where(F.col("status") == exports.ACCEPTED).select(columns), f"{output}/tracking")
+    """Check, parse and write each line once. The folder of the accepted ones is renamed into the tracking table.
+
+    Lines are staged under ``output`` because a rename cannot cross file systems.
+    """
+    spark, tracking = judged.sparkSession, f"{output}/tracking"
+    own = OwnPaths(spark)
+    with scratch_folder(spark, "lines", output) as scratch:
+        accepted_folder = own.claim(f"{scratch}/accepted=true")
+        with writing_unsorted(spark, folders=2):
+            staged = materialize(_staged_lines(judged, columns), scratch, partition_by="accepted")
+        store(_quarantined_lines(staged), f"{output}/quarantine")
+        rows = staged.where("accepted").select(columns)
+        if not list_folder(spark, accepted_folder):
+            return store(rows, tracking)
+        with Versions(spark, tracking).publish() as folder:
+            own.move(accepted_folder, folder)
+        return spark.read.schema(rows.schema).parquet(folder)
 
 
 def load_exports(lines: DataFrame, output: str) -> DataFrame:

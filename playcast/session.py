@@ -64,6 +64,19 @@ def dropping_used_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Have a task keep a file open in each of a few partition folders, instead of sorting its rows by folder."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(key, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``settings`` or from spark-submit."""
     builder = SparkSession.builder.appName("playcast").config(map={**START_SETTINGS, **(settings or {})})

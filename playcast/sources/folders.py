@@ -75,6 +75,16 @@ class OwnPaths:
         self._paths.add(path)
         return path
 
+    def move(self, path: str, target: str) -> None:
+        """Rename a claimed path to one on the same file system that does not exist yet."""
+        if path not in self._paths:
+            raise PermissionError(f"This run did not make {path}")
+        file_system, location = _locate(self.spark, path)
+        _, destination = _locate(self.spark, self.claim(target))
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(location, destination)):
+            raise OSError(f"Could not move {path} to {target}")
+        self._paths.remove(path)
+
     def remove(self, path: str) -> None:
         """Remove the path if it was claimed, and leave it alone if not."""
         if path in self._paths:
@@ -101,15 +111,15 @@ def shared_root(spark: SparkSession) -> str:
     return _local_root()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared root that nothing else uses."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, under ``parent`` or else the shared root."""
+    return f"{(parent or shared_root(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A new shared folder for intermediate tables, removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+    folder = new_folder(spark, purpose, parent)
     try:
         yield folder
     finally:
@@ -117,14 +127,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder, by default a shared one, and read them back.
 
     This cuts the lineage in a way that outlives executors, and tells the planner the true size.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,6 +5,8 @@ import math
 import random
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playcast.jobs.ingest import load_exports, load_exports_by_header
@@ -148,6 +150,35 @@ def test_odd_lines_fare_the_same_in_the_standard_layout_as_in_another(spark, tmp
         assert_same_rows(*(table.where(F.col("file_name") == name).drop("file_name") for name in files))
 
 
+@pytest.mark.parametrize("load", [load_exports, load_exports_by_header])
+def test_accepted_rows_are_written_once_and_with_only_their_own_columns(spark, tmp_path, monkeypatch, load):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        stored = spark.read.parquet(path)
+        written.append(stored.count() if "yards" in stored.columns else 0)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    lines = [exports.HEADER, csv_line(), csv_line(), csv_line(team="NA"), "short"]
+    loaded = load(export_files(spark, tmp_path / "csv", {"a": lines}), str(tmp_path / "out"))
+    assert sum(written) == len(lines)
+    assert [row.team for row in loaded.sort("team").collect()] == [None, "home", "home"]
+    assert_same_rows(StoredTable(spark, str(tmp_path / "out/tracking")).read(), loaded)
+    assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == ["quarantine", "tracking"]
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["short", "short"], [csv_line(), csv_line()]])
+def test_a_load_replaces_both_tables_even_if_it_has_no_rows_for_them(spark, tmp_path, texts):
+    load_exports(archive(spark, {"earlier": [csv_line(), "short"]}), str(tmp_path))
+    loaded = load_exports(archive(spark, {None: texts}), str(tmp_path))
+    tracking, quarantine = (StoredTable(spark, str(tmp_path / name)).read() for name in ("tracking", "quarantine"))
+    assert tracking.dtypes == loaded.dtypes == list(schemas.TRACKING.items())
+    assert tracking.count() == loaded.count() == texts.count(csv_line())
+    rejected = {"file_name": None, "line_text": "short", "reason": "bad_shape"}
+    assert [row.asDict() for row in quarantine.collect()] == [rejected] * texts.count("short")
+
+
 def test_forecast_files_round_trip_and_a_rerun_supersedes_them(spark, tmp_path):
     def forecasts(play_id):
         cdf = [place / 198 for place in range(199)]

@@ -85,6 +85,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_only_it_is_removed(spar
     assert kept.count() == 3
 
 
+def test_only_a_folder_of_this_run_is_moved_and_never_onto_another(spark, tmp_path):
+    own, found, target = folders.OwnPaths(spark), tmp_path / "found", tmp_path / "table/new"
+    made = Path(own.claim(str(tmp_path / "made")))
+    for folder in (found, made):
+        folder.mkdir()
+    with pytest.raises(PermissionError):
+        own.move(str(found), str(target))
+    with pytest.raises(FileExistsError):
+        own.move(str(made), str(found))
+    own.move(str(made), str(target))
+    assert (found.exists(), made.exists(), target.exists()) == (True, False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
